@@ -166,14 +166,39 @@ def run_lookup_layout(spark: SparkSession, base_dir: str) -> DataFrame:
     return lookup_layout(spark, _fact(spark, base_dir), work_dir(spark, "fact_lookup"))
 
 
-def table_statistics(spark: SparkSession, table: str) -> DataFrame:
-    """Compute table and column statistics for the cost-based optimizer; returns them."""
-    spark.sql(f"ANALYZE TABLE {table} COMPUTE STATISTICS FOR ALL COLUMNS")
-    return spark.sql(f"DESCRIBE TABLE EXTENDED {table}")
-
-
 FACT_SQL = "SELECT * FROM fact_crop_yield"
 FACT_WITH_YEAR_SQL = "SELECT *, CAST(time_key // 10000 AS INTEGER) AS year FROM fact_crop_yield"
 REGION_TIME_PROJECTION_SQL = (
     "SELECT region_key, time_key, yield_id, production_tons, yield_per_hectare FROM fact_crop_yield"
 )
+
+
+def column_statistics(spark: SparkSession, fact: DataFrame, table: str, path: str) -> DataFrame:
+    """Save the table, compute optimizer statistics and return them, one row per column.
+
+    ``ANALYZE TABLE`` scans the table once and stores row count, size and, per
+    column, minimum, maximum, null count and distinct count in the catalog,
+    where the cost-based optimizer reads them to order joins.
+    """
+    fact.write.mode("overwrite").option("path", path).format("parquet").saveAsTable(table)
+    spark.sql(f"ANALYZE TABLE {table} COMPUTE STATISTICS FOR ALL COLUMNS")
+    rows = []
+    for c in fact.columns:
+        desc = {r.info_name: r.info_value for r in spark.sql(f"DESCRIBE TABLE EXTENDED {table} `{c}`").collect()}
+        rows.append(
+            (
+                c,
+                desc.get("data_type"),
+                desc.get("min"),
+                desc.get("max"),
+                int(desc["num_nulls"]) if desc.get("num_nulls") not in (None, "NULL") else None,
+                int(desc["distinct_count"]) if desc.get("distinct_count") not in (None, "NULL") else None,
+            )
+        )
+    return spark.createDataFrame(
+        rows, "column_name string, data_type string, min string, max string, num_nulls bigint, distinct_count bigint"
+    )
+
+
+def run_table_statistics(spark: SparkSession, base_dir: str) -> DataFrame:
+    return column_statistics(spark, _fact(spark, base_dir), "fact_analyzed", work_dir(spark, "fact_analyzed"))
