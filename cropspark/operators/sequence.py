@@ -53,8 +53,18 @@ def with_neighbours(
     ends of the group. The result is the same as one window per group.
     """
     df, gkeys = _null_safe_keys(df, group_cols)
-    chunk = [major_col, "_chunk"]
-    rows = df.withColumn("_chunk", F.expr(f"`{minor_col}` div {int(chunk_width)}"))
+    # Chunk keys are never null, so the join back keeps rows with a null year or
+    # id; the flag sorts null years first, as the ordering does.
+    chunk = ["_mn", "_m", "_chunk"]
+    major_type = dict(df.dtypes)[major_col]
+    rows = (
+        df.withColumn("_mn", F.col(major_col).isNull())
+        .withColumn("_m", F.coalesce(F.col(major_col), F.lit(0).cast(major_type)))
+        .withColumn(
+            "_chunk",
+            F.coalesce(F.expr(f"`{minor_col}` div {int(chunk_width)}"), F.lit(-(2**63)).cast("bigint")),
+        )
+    )
 
     order = [F.col(minor_col).asc_nulls_first()] + [F.col(c).asc_nulls_first() for c in tie_cols]
     w = Window.partitionBy(*gkeys, *chunk).orderBy(*order)
@@ -79,9 +89,7 @@ def with_neighbours(
             )
         ).alias("_tail"),
     )
-    ws = Window.partitionBy(*gkeys).orderBy(
-        F.col(major_col).asc_nulls_first(), F.col("_chunk").asc_nulls_first()
-    )
+    ws = Window.partitionBy(*gkeys).orderBy(F.col("_mn").desc(), F.col("_m"), F.col("_chunk"))
     summary = summary.select(
         *gkeys,
         *chunk,
@@ -110,7 +118,7 @@ def with_neighbours(
                 F.try_element_at("_nh", F.col("_rn") + F.lit(k) - F.col("_cnt"))
             ),
         )
-    helper = [*gkeys, "_chunk", "_rn", "_cnt", "_pt", "_nh"]
+    helper = [*gkeys, *chunk, "_rn", "_cnt", "_pt", "_nh"]
     helper += [f"_lag{k}" for k in range(1, before + 1)]
     helper += [f"_lead{k}" for k in range(1, after + 1)]
     return out.drop(*helper)

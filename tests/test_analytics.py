@@ -157,3 +157,15 @@ def test_dashboard_laws(spark, sf_dir):
     assert abs(sum(shares) - 100.0) < 1e-6
     best = [r.percent_of_best for r in dashboard.yield_by_weather(star).collect()]
     assert max(best) == pytest.approx(100.0)
+
+
+def test_neighbours_keep_null_years_and_ids(spark):
+    from cropspark.operators.sequence import with_neighbours
+
+    rows = [("a", None, 5, 1.0), ("a", 2000, None, 2.0), ("a", 2000, 3, 3.0), ("a", 2001, 1, 4.0), (None, 2000, 1, 9.0)]
+    df = spark.createDataFrame(rows, "g string, y int, id long, v double")
+    for width in (1, 1 << 20):
+        out = with_neighbours(df, ["g"], "y", "id", "v", before=1, after=1, chunk_width=width)
+        got = {(r.g, r.v): (r._prev1, r._next1) for r in out.collect()}
+        assert got == {("a", 1.0): (None, 2.0), ("a", 2.0): (1.0, 3.0), ("a", 3.0): (2.0, 4.0),
+                       ("a", 4.0): (3.0, None), (None, 9.0): (None, None)}
