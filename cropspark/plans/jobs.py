@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cropspark.operators import cleaning, relational
-from cropspark.session import work_dir
+from cropspark.session import checkpoint_root, work_dir
 from cropspark.sources import files, jdbc
 from cropspark.sources.files import OBSERVATION_SCHEMA
 from cropspark.sources.tables import read_table, table_path
@@ -141,15 +141,23 @@ def etl_transform(
     area: str = "area",
     temperature: str = "temperature",
     rainfall: str = "rainfall",
+    materialize: bool = True,
 ) -> DataFrame:
     """Apply named cleaning steps in the given order, each fitted on the previous output.
 
     Band columns added by feature engineering are categorical: later text
     imputation and label encoding leave them alone. ``exclude`` names columns
-    (such as keys and load times) that no step touches.
+    (such as keys and load times) that no step touches. With ``materialize``
+    each step's output is checkpointed to the shared checkpoint folder, so the
+    next step's statistics read it once instead of recomputing every earlier
+    step, and a lost executor recomputes at most one step.
     """
+    if materialize:
+        checkpoint_root(df.sparkSession)
     bands: set[str] = set()
-    for name in steps:
+    for i, name in enumerate(steps):
+        if materialize and i > 0:
+            df = df.checkpoint(eager=True)
         skip = tuple(exclude) + tuple(bands)
         if name == "clean_missing":
             df = cleaning.impute_median_mode(df, cleaning.numeric_columns(df, skip), cleaning.text_columns(df, skip))

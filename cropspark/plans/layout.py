@@ -36,7 +36,9 @@ def with_harvest_year(fact: DataFrame) -> DataFrame:
 def partition_by_year(spark: SparkSession, fact: DataFrame, path: str) -> DataFrame:
     """One storage partition per harvest year (null its own); any year works."""
     dated = with_harvest_year(fact)
-    dated.repartition("year").write.mode("overwrite").partitionBy("year").parquet(path)
+    # Rebalance by year: adaptive execution splits the busiest years over several
+    # tasks and merges sparse ones, so one hot value does not make one huge task.
+    dated.hint("rebalance", "year").write.mode("overwrite").partitionBy("year").parquet(path)
     back = spark.read.parquet(path)
     return _restore(back, fact, [F.col("year").cast("int").alias("year")])
 
@@ -47,7 +49,7 @@ def run_partition_by_year(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def partition_by_list(spark: SparkSession, fact: DataFrame, path: str, column: str = "region_key") -> DataFrame:
     """One storage partition per distinct value of ``column`` (null its own)."""
-    fact.repartition(column).write.mode("overwrite").partitionBy(column).parquet(path)
+    fact.hint("rebalance", column).write.mode("overwrite").partitionBy(column).parquet(path)
     return _restore(spark.read.parquet(path), fact)
 
 
@@ -121,7 +123,7 @@ def covering_projection(spark: SparkSession, fact: DataFrame, region: DataFrame,
         if name in PER_YEAR:
             narrow = with_harvest_year(src).select(*cols, "year")
             (
-                narrow.repartition("year")
+                narrow.hint("rebalance", "year")
                 .sortWithinPartitions("year", *order)
                 .write.mode("overwrite")
                 .partitionBy("year")
