@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cropspark.functions.masking import masker_for
+from cropspark.functions.times import utc_date
 
 # Permissions granted by each role.
 ROLE_PERMISSIONS = {
@@ -65,7 +66,7 @@ def audit_entries(requests: DataFrame) -> DataFrame:
         F.col("permission").alias("action"),
         "resource",
         F.col("requested_at").alias("event_time"),
-        F.to_date(F.col("requested_at")).alias("event_date"),
+        utc_date(F.col("requested_at")).alias("event_date"),
     ).dropDuplicates(["request_id"])
 
 

@@ -82,3 +82,18 @@ def test_compliance_report(spark, small_dir):
     (row,) = jobs.run_compliance_report(spark, small_dir).collect()
     assert row.total_policies == 2 and row.policies == ["observation_policy", "sensor_policy"]
     assert row.audit_log_entries > 0
+
+
+def test_event_date_is_utc_whatever_the_session_zone(spark):
+    from cropspark.functions.times import utc_date, utc_iso
+
+    df = spark.createDataFrame([("2026-01-01 23:30:00",)], "t string").select(
+        F.to_timestamp("t").alias("ts"))
+    before = df.select(utc_date(F.col("ts")), utc_iso(F.col("ts"), spark)).first()
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        after = df.select(utc_date(F.col("ts")), utc_iso(F.col("ts"), spark)).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert str(before[0]) == str(after[0]) == "2026-01-01"
+    assert before[1] == after[1] == "2026-01-01T23:30:00Z"
