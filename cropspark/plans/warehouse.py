@@ -179,6 +179,62 @@ def run_refresh_yield_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return refresh_table(spark, yield_summary(star), "yield_summary", work_dir(spark, "yield_summary"))
 
 
+# --- calendar dimension ------------------------------------------------------
+
+# Growing season of each calendar month: kharif June-October, summer April-May,
+# rabi otherwise; the kharif months are the peak season.
+SEASON_BY_MONTH = {
+    1: "rabi", 2: "rabi", 3: "rabi", 4: "summer", 5: "summer", 6: "kharif",
+    7: "kharif", 8: "kharif", 9: "kharif", 10: "kharif", 11: "rabi", 12: "rabi",
+}
+PEAK_SEASONS = ("kharif",)
+
+
+def calendar_dimension(
+    first: Column, last: Column, spark: SparkSession, season_by_month: dict[int, str] = SEASON_BY_MONTH
+) -> DataFrame:
+    """One row per day from ``first`` to ``last`` (date columns of a one-row frame's scope).
+
+    The day sequence is generated by ``sequence`` and exploded, so it is one
+    narrow projection; the season rule is a parameter.
+    """
+    season = F.element_at(
+        F.create_map(*[x for m, name in season_by_month.items() for x in (F.lit(m), F.lit(name))]),
+        F.month("full_date"),
+    )
+    days = spark.range(1).select(F.explode(F.sequence(first, last)).alias("full_date"))
+    return days.select(
+        (F.year("full_date") * 10000 + F.month("full_date") * 100 + F.dayofmonth("full_date")).cast("long").alias("time_key"),
+        "full_date",
+        F.dayofmonth("full_date").alias("day_of_month"),
+        F.month("full_date").alias("month"),
+        F.quarter("full_date").alias("quarter"),
+        F.year("full_date").alias("year"),
+        season.alias("season"),
+        season.isin(*PEAK_SEASONS).alias("is_peak_season"),
+    )
+
+
+def run_calendar_dimension(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The calendar dimension covering every valid harvest date of the fact table."""
+    fact = read_table(spark, base_dir, "fact_crop_yield")
+    dates = fact.select(F.try_to_date(F.col("time_key").cast("string"), "yyyyMMdd").alias("d"))
+    bounds = dates.agg(F.min("d").alias("first"), F.max("d").alias("last")).first()
+    if bounds["first"] is None:
+        return calendar_dimension(F.lit(None).cast("date"), F.lit(None).cast("date"), spark).limit(0)
+    return calendar_dimension(F.lit(bounds["first"]), F.lit(bounds["last"]), spark)
+
+
+CALENDAR_DIMENSION_SQL = """
+WITH b AS (
+  SELECT MIN(TRY_STRPTIME(CAST(time_key AS VARCHAR), '%Y%m%d'))::DATE AS f,
+         MAX(TRY_STRPTIME(CAST(time_key AS VARCHAR), '%Y%m%d'))::DATE AS l
+  FROM fact_crop_yield)
+SELECT time_key, full_date, day_of_month, month, quarter, year, season, is_peak_season
+FROM dim_time, b WHERE full_date BETWEEN b.f AND b.l
+"""
+
+
 # --- building the star from observations -----------------------------------
 
 STAR_NATURAL_KEYS = {
