@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from cropspark.functions.numeric import half_even
 from cropspark.ml import features as fx
 from cropspark.ml import models
-from cropspark.session import work_dir
+from cropspark.session import checkpoint_root, work_dir
 from cropspark.sources.files import OBSERVATION_SCHEMA
 from cropspark.sources.tables import read_table
 from cropspark.streaming.jobs import start_stream
@@ -157,8 +158,43 @@ def training_job(spark: SparkSession, base_dir: str, root: str, trees: models.Tr
     return Training(spark.read.parquet(f"{root}/report"), best, f"{root}/model")
 
 
+def _latest_pointer(spark: SparkSession, base_dir: str) -> str:
+    """Where the path of the latest training run for these tables is recorded."""
+    tag = hashlib.sha1(base_dir.rstrip("/").encode()).hexdigest()[:12]
+    return f"{checkpoint_root(spark)}/cropspark/latest-production-model-{tag}"
+
+
+def record_latest(spark: SparkSession, base_dir: str, root: str) -> None:
+    spark.createDataFrame([(root,)], "value string").coalesce(1).write.mode("overwrite").text(
+        _latest_pointer(spark, base_dir)
+    )
+
+
+def latest_training(spark: SparkSession, base_dir: str) -> str | None:
+    """The output folder of the latest training run on these tables, if any."""
+    try:
+        row = spark.read.text(_latest_pointer(spark, base_dir)).first()
+    except Exception as err:  # no run recorded yet
+        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
+            raise
+        return None
+    return None if row is None else row[0]
+
+
+def train_and_record(spark: SparkSession, base_dir: str) -> str:
+    root = work_dir(spark, "production_model")
+    training_job(spark, base_dir, root)
+    record_latest(spark, base_dir, root)
+    return root
+
+
+def trained_root(spark: SparkSession, base_dir: str) -> str:
+    """The latest saved training run for these tables, training one first if there is none."""
+    return latest_training(spark, base_dir) or train_and_record(spark, base_dir)
+
+
 def run_training_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return training_job(spark, base_dir, work_dir(spark, "production_model")).report
+    return spark.read.parquet(f"{train_and_record(spark, base_dir)}/report")
 
 
 def run_model_report(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -166,7 +202,9 @@ def run_model_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def run_best_model(spark: SparkSession, base_dir: str) -> DataFrame:
-    return run_training_job(spark, base_dir).where("is_best").select("model_name", "r2")
+    """The winner of the latest training run, read from its report: nothing is refitted."""
+    report = spark.read.parquet(f"{trained_root(spark, base_dir)}/report")
+    return report.where("is_best").select("model_name", "r2")
 
 
 # --- scoring ---------------------------------------------------------------
@@ -190,16 +228,15 @@ def score(model: PipelineModel, rows: DataFrame, vocab: fx.Vocabularies) -> Data
 
 
 def run_predict_production(spark: SparkSession, base_dir: str) -> DataFrame:
-    trained = training_job(spark, base_dir, work_dir(spark, "production_model"))
-    model = PipelineModel.load(trained.model_path)
+    """Score the observations with the latest saved model, loaded once."""
+    model = PipelineModel.load(f"{trained_root(spark, base_dir)}/model")
     return score(model, observations(spark, base_dir), vocabularies(spark, base_dir))
 
 
 def run_stream_score_production(spark: SparkSession, base_dir: str) -> DataFrame:
     """Score observation files as they land, with the model loaded once for the query."""
     root = work_dir(spark, "production_scoring")
-    trained = training_job(spark, base_dir, f"{root}/training")
-    model = PipelineModel.load(trained.model_path)
+    model = PipelineModel.load(f"{trained_root(spark, base_dir)}/model")
     stream = stream_files(spark, base_dir, OBSERVATION_SCHEMA, "parquet", "crop_observations.parquet")
     scored = score(model, stream, vocabularies(spark, base_dir))
     start_stream(scored, "parquet", f"{root}/_checkpoint", f"{root}/rows").awaitTermination()
