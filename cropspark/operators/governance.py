@@ -89,6 +89,20 @@ def append_audit(spark: SparkSession, requests: DataFrame, path: str) -> None:
     fresh.write.mode("append").partitionBy("event_date").parquet(path)
 
 
+def audit_stream(spark: SparkSession, requests: DataFrame, path: str, checkpoint: str, trigger: str | None = None):
+    """Append a stream of access requests to the audit table, each request once.
+
+    Every micro-batch goes through ``append_audit``; a batch replayed after a
+    failure is anti-joined with what it already wrote, and the checkpoint makes
+    a restarted stream continue after the last committed batch.
+    """
+    writer = requests.writeStream.foreachBatch(lambda batch, _: append_audit(spark, batch, path)).option(
+        "checkpointLocation", checkpoint
+    )
+    writer = writer.trigger(availableNow=True) if trigger is None else writer.trigger(processingTime=trigger)
+    return writer.start()
+
+
 def compliance_report(spark: SparkSession, policy_names: Sequence[str], audit: DataFrame) -> DataFrame:
     """Registered policy count and names with the number of audit entries."""
     names = list(dict.fromkeys(policy_names))

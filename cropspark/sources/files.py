@@ -154,8 +154,16 @@ def ingest_documents(
     and the rows written as ``table`` (Parquet) and ``csv`` (with a header).
     Returns the staged Parquet table.
     """
-    raw = read_files(spark, path, fmt, None if fmt == "parquet" else schema)
-    conformed = conform(raw, schema)
+    if fmt == "parquet":
+        conformed = conform(read_files(spark, path, fmt), schema)
+    else:
+        # Text formats parse under the declared schema; a record that does not
+        # fit is kept whole in a corrupt-record column and sent to quarantine.
+        bad = "_corrupt_record"
+        with_bad = T.StructType([*schema.fields, T.StructField(bad, T.StringType())])
+        raw = read_files(spark, path, fmt, with_bad, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": bad})
+        parsed = conform(raw.where(F.col(bad).isNull()).drop(bad), schema)
+        conformed = Ingested(parsed.rows, raw.where(F.col(bad).isNotNull()))
     conformed.quarantine.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
     kept = conformed.rows.drop(*drop)
     write_files(kept, f"{out_dir}/table", "parquet", "overwrite")

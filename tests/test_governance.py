@@ -97,3 +97,16 @@ def test_event_date_is_utc_whatever_the_session_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert str(before[0]) == str(after[0]) == "2026-01-01"
     assert before[1] == after[1] == "2026-01-01T23:30:00Z"
+
+
+def test_audit_stream_logs_each_request_once(spark, small_dir, tmp_path):
+    schema = spark.read.parquet(f"{small_dir}/access_requests.parquet").schema
+    stream = spark.readStream.schema(schema).option("pathGlobFilter", "access_requests.parquet").parquet(small_dir)
+    path, ckpt = str(tmp_path / "audit"), str(tmp_path / "ckpt")
+    governance.audit_stream(spark, stream, path, ckpt).awaitTermination()
+    governance.audit_stream(spark, stream, path, ckpt).awaitTermination()
+    # A batch run over the same requests afterwards adds nothing either.
+    governance.append_audit(spark, spark.read.parquet(f"{small_dir}/access_requests.parquet"), path)
+    logged = spark.read.parquet(path)
+    assert logged.count() == logged.select("request_id").distinct().count()
+    assert logged.count() == spark.read.parquet(f"{small_dir}/access_requests.parquet").count()

@@ -70,3 +70,15 @@ def test_etl_job(spark, sf_dir):
     assert out.where(F.col("N").isNull()).count() == 0
     with pytest.raises(ValueError):
         jobs.etl_transform(obs, ["polish"])
+
+
+def test_json_lines_export_with_a_corrupt_line(spark, small_dir, tmp_path):
+    obs = read_table(spark, small_dir, "crop_observations")
+    folder = str(tmp_path / "export")
+    files.write_files(obs, folder, "json", "overwrite")
+    # A made-up broken document: text where a number belongs.
+    (tmp_path / "export" / "extra.json").write_text('{"_id": "x1", "N": "lots", "Crop_Year": 2020}\n')
+    staged = files.ingest_documents(spark, folder, OBSERVATION_SCHEMA, str(tmp_path / "out"), fmt="json")
+    assert staged.count() == obs.count()
+    quarantine = spark.read.parquet(str(tmp_path / "out" / "quarantine"))
+    assert quarantine.count() == 1
