@@ -118,3 +118,21 @@ def test_training_job_saves_a_reloadable_winner(spark, small_dir, tmp_path):
     assert first.exceptAll(again).count() == 0 and first.count() == obs.count()
     unknown = obs.where(~fx.encodable(obs, vocab)).select("_id")
     assert first.join(unknown, "_id").where(F.col("predicted_production").isNotNull()).count() == 0
+
+
+def test_tree_laws(spark, small_dir):
+    prepared = jobs.prepare(spark, small_dir, fit_on=None)
+    labels = prepared.rows.agg(F.min(fx.LABEL), F.max(fx.LABEL), F.avg(fx.LABEL)).first()
+    trees = models.TreeSettings(max_depth=6, forest_depth=5, num_trees=12)
+    tree = models.fit_model("decision_tree", prepared.prep, prepared.rows, trees)
+    assert models.r2(tree, prepared.rows) >= 0
+    scored = tree.transform(prepared.rows).select("features", "prediction")
+    per_features = scored.groupBy(F.col("features").cast("string")).agg(F.countDistinct("prediction").alias("n"))
+    assert per_features.where(F.col("n") > 1).count() == 0
+    forest = models.fit_model("random_forest", prepared.prep, prepared.rows, trees)
+    again = models.fit_model("random_forest", prepared.prep, prepared.rows, trees)
+    a = forest.transform(prepared.rows).select("_id", "prediction")
+    b = again.transform(prepared.rows).select("_id", "prediction")
+    assert a.exceptAll(b).count() == 0
+    low, high = a.agg(F.min("prediction"), F.max("prediction")).first()
+    assert labels[0] <= low <= high <= labels[1]
