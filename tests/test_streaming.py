@@ -80,3 +80,33 @@ def test_stream_job_and_schema_required(spark, small_dir):
         stream_files(spark, small_dir, None)
     assert jobs.stop_streams(spark) == 0
     assert SENSOR_SCHEMA.names[0] == "sensor_id"
+
+
+def test_late_reading_and_restart(spark, tmp_path):
+    import datetime as dt
+
+    # Sensor readings are made up for the test.
+    land = tmp_path / "land"
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+
+    def t(hour):
+        return dt.datetime(2026, 1, 1, hour, 5, tzinfo=dt.timezone.utc)
+
+    first = [("s1", t(10), '{"temperature": 20}', None, "a"), ("s1", t(12), '{"temperature": 22}', None, "a")]
+    late = [("s1", t(8), '{"temperature": 99}', None, "b"), ("s1", t(13), '{"temperature": 24}', None, "b")]
+    spark.createDataFrame(first, SENSOR_SCHEMA).write.mode("append").parquet(str(land))
+
+    def run(watermark):
+        stream = stream_files(spark, str(land), SENSOR_SCHEMA, "parquet")
+        q = jobs.start_stream(jobs.sensor_hourly(stream, watermark), "parquet", ckpt, out)
+        q.awaitTermination()
+
+    run("1 hour")
+    spark.createDataFrame(late, SENSOR_SCHEMA).write.mode("append").parquet(str(land))
+    run("1 hour")
+    rows = spark.read.parquet(out).collect()
+    # Append mode emits a window once the watermark (latest time minus an hour)
+    # has passed its end: after the restart the 10:00 window is final, the 12:00
+    # and 13:00 windows are still open, and the 08:00 reading arrived after the
+    # watermark had passed it, so it is left out.
+    assert [(r.window_start.hour, r.readings) for r in rows] == [(10, 1)]
