@@ -46,6 +46,26 @@ def build_session(
     return builder.getOrCreate()
 
 
+def shuffle_partitions_for(input_bytes: int, target_bytes: int = 256 * 1024 * 1024, cores: int = 1) -> int:
+    """Shuffle partitions so that each holds about ``target_bytes`` of the input.
+
+    At 100 TB and 256 MB per partition this is about 400,000; never fewer than
+    the cores, so every core has work. Adaptive execution then merges partitions
+    that turn out small and splits skewed ones.
+    """
+    return max(cores, -(-int(input_bytes) // int(target_bytes)))
+
+
+def scale_settings(input_bytes: int, cores: int) -> dict[str, str]:
+    """Settings for a job reading ``input_bytes`` on ``cores`` executor cores."""
+    return {
+        "spark.sql.shuffle.partitions": str(shuffle_partitions_for(input_bytes, cores=cores)),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(256 * 1024 * 1024),
+        "spark.sql.files.maxPartitionBytes": str(256 * 1024 * 1024),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(512 * 1024 * 1024),
+    }
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 

@@ -44,3 +44,11 @@ def test_plan_shape(spark, small_dir, query):
     # Per-record windows are partitioned, never one partition over all facts.
     if query in (analytics.yield_trend, analytics.next_yield):
         assert "Window [" in plan and "SinglePartition" not in plan
+
+
+def test_scale_settings():
+    from cropspark.session import scale_settings, shuffle_partitions_for
+
+    assert shuffle_partitions_for(100 * 1024**4) == 409600
+    assert shuffle_partitions_for(1, cores=8) == 8
+    assert scale_settings(10 * 1024**3, 64)["spark.sql.shuffle.partitions"] == "64"
