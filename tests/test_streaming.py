@@ -110,3 +110,19 @@ def test_late_reading_and_restart(spark, tmp_path):
     # and 13:00 windows are still open, and the 08:00 reading arrived after the
     # watermark had passed it, so it is left out.
     assert [(r.window_start.hour, r.readings) for r in rows] == [(10, 1)]
+
+
+def test_window_aggregate_and_declared_parse(spark):
+    from pyspark.sql import types as T
+
+    # Messages are made up for the test.
+    rows = [(b'{"a": 1, "t": "2026-01-01T00:10:00Z"}', "k", 0, 1), (b'{"a": 3, "t": "2026-01-01T00:50:00Z"}', "k", 0, 2),
+            (b'oops', "k", 0, 3)]
+    df = spark.createDataFrame(rows, "value binary, topic string, partition int, offset long")
+    schema = T.StructType([T.StructField("a", T.LongType()), T.StructField("t", T.TimestampType())])
+    parsed = telemetry.parse_json_values(df, schema)
+    assert parsed.columns == ["topic", "partition", "offset", "a", "t"]
+    out = telemetry.window_aggregate(parsed, [], "t", {"a": "sum", "offset": "count"}).collect()
+    assert [(r.a_sum, r.offset_count) for r in out] == [(4, 2)]
+    with pytest.raises(ValueError):
+        telemetry.window_aggregate(parsed, [], "t", {"a": "median"})
