@@ -111,7 +111,7 @@ def run_audit_log(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 AUDIT_LOG_SQL = """
-SELECT request_id, user_id, permission AS action, resource, requested_at AS event_time,
+SELECT request_id, user_id, permission AS action, resource, timezone('UTC', requested_at) AS event_time,
        CAST(timezone('UTC', requested_at) AS DATE) AS event_date
 FROM access_requests
 """

@@ -30,7 +30,8 @@ def _state_sql(where: str) -> str:
 WITH k AS (
   SELECT *, ROW_NUMBER() OVER (PARTITION BY yield_id ORDER BY change_id DESC) AS rn
   FROM yield_changes WHERE {where})
-SELECT yield_id, production_tons, area_hectares, yield_per_hectare, change_id, changed_at
+SELECT yield_id, production_tons, area_hectares, yield_per_hectare, change_id,
+       timezone('UTC', changed_at) AS changed_at
 FROM k WHERE rn = 1 AND op <> 'D'
 """
 
@@ -83,7 +84,7 @@ def run_change_history(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 CHANGE_HISTORY_SQL = """
-SELECT change_id, MIN(changed_at) AS changed_at,
+SELECT change_id, timezone('UTC', MIN(changed_at)) AS changed_at,
        CAST(COUNT(*) FILTER (WHERE op = 'I') AS BIGINT) AS inserts,
        CAST(COUNT(*) FILTER (WHERE op = 'U') AS BIGINT) AS updates,
        CAST(COUNT(*) FILTER (WHERE op = 'D') AS BIGINT) AS deletes,

@@ -19,6 +19,7 @@ from cropspark.operators import cleaning, relational
 from cropspark.session import checkpoint_root, work_dir
 from cropspark.sources import files, jdbc
 from cropspark.sources.files import OBSERVATION_SCHEMA
+from cropspark.plans.layout import FACT_SQL
 from cropspark.sources.tables import read_table, table_path
 
 STORAGE_LEVELS = {
@@ -210,7 +211,8 @@ def run_ingest_observations(spark: SparkSession, base_dir: str) -> DataFrame:
 
 INGEST_OBSERVATIONS_SQL = """
 SELECT State_Name, District_Name, Crop_Type, Crop, N, P, K, pH, rainfall, temperature,
-       Area_in_hectares, Production_in_tons, Crop_Year, source, notes, recorded_at
+       Area_in_hectares, Production_in_tons, Crop_Year, source, notes,
+       timezone('UTC', recorded_at) AS recorded_at
 FROM crop_observations
 """
 
@@ -220,4 +222,4 @@ def run_export_json_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     return files.export_json_lines(spark, fact, work_dir(spark, "fact_json"), "overwrite")
 
 
-EXPORT_JSON_LINES_SQL = "SELECT * FROM fact_crop_yield"
+EXPORT_JSON_LINES_SQL = FACT_SQL

@@ -168,8 +168,13 @@ def run_lookup_layout(spark: SparkSession, base_dir: str) -> DataFrame:
     return lookup_layout(spark, _fact(spark, base_dir), work_dir(spark, "fact_lookup"))
 
 
-FACT_SQL = "SELECT * FROM fact_crop_yield"
-FACT_WITH_YEAR_SQL = "SELECT *, CAST(time_key // 10000 AS INTEGER) AS year FROM fact_crop_yield"
+# Text statements compare naive UTC timestamps, as Spark returns them.
+FACT_COLUMNS_SQL = """
+yield_id, crop_key, region_key, weather_key, time_key, soil_key, production_tons, area_hectares,
+yield_per_hectare, n_content, p_content, k_content, ph_level, rainfall_mm, temperature_celsius,
+timezone('UTC', created_at) AS created_at"""
+FACT_SQL = f"SELECT {FACT_COLUMNS_SQL} FROM fact_crop_yield"
+FACT_WITH_YEAR_SQL = f"SELECT {FACT_COLUMNS_SQL}, CAST(time_key // 10000 AS INTEGER) AS year FROM fact_crop_yield"
 REGION_TIME_PROJECTION_SQL = (
     "SELECT region_key, time_key, yield_id, production_tons, yield_per_hectare FROM fact_crop_yield"
 )
