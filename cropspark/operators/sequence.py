@@ -34,6 +34,34 @@ def _null_safe_keys(df: DataFrame, cols: list[str]) -> tuple[DataFrame, list[str
     return df, keys
 
 
+def _split_hot_chunks(
+    rows: DataFrame, keys: list[str], order: list[str], max_rows: int, fraction: float, seed: int
+) -> DataFrame:
+    """Add ``_sub``: a sub-chunk number that cuts chunks estimated above ``max_rows`` rows.
+
+    A sample of the rows estimates each chunk's size; in every chunk that is too
+    large, every k-th sampled ordering key becomes a boundary, and each row's
+    sub-chunk is the number of boundaries at or below its key. Sub-chunks stay
+    contiguous in the ordering, so the stitching at chunk edges is unchanged.
+    Chunks that are not too large, and rows of chunks the sample missed, get 0.
+    """
+    key = F.struct(*[F.col(c) for c in order])
+    sample = rows.select(*keys, key.alias("_k")).sample(False, fraction, seed)
+    per_chunk = Window.partitionBy(*keys)
+    step = max(1, int(max_rows * fraction))
+    marked = sample.withColumn("_n", F.count(F.lit(1)).over(per_chunk)).where(F.col("_n") > step)
+    bounds = (
+        marked.withColumn("_i", F.row_number().over(per_chunk.orderBy("_k")))
+        .where(F.col("_i") % step == 0)
+        .groupBy(*keys)
+        .agg(F.sort_array(F.collect_list("_k")).alias("_bounds"))
+    )
+    with_bounds = rows.withColumn("_k", key).join(bounds, keys, "left")
+    return with_bounds.withColumn(
+        "_sub", F.coalesce(F.size(F.filter("_bounds", lambda b: b <= F.col("_k"))), F.lit(0))
+    ).drop("_k", "_bounds")
+
+
 def with_neighbours(
     df: DataFrame,
     group_cols: list[str],
@@ -44,6 +72,8 @@ def with_neighbours(
     after: int = 1,
     chunk_width: int = 1 << 20,
     tie_cols: tuple[str, ...] = (),
+    split_hot: bool = True,
+    sample_fraction: float = 0.01,
 ) -> DataFrame:
     """Add ``_prev1.._prev{before}`` and ``_next1.._next{after}`` of ``value_col``.
 
@@ -51,6 +81,11 @@ def with_neighbours(
     each ``group_cols`` group; ``minor_col`` must be integral. ``_prevK`` is the
     value K rows earlier and ``_nextK`` the value K rows later, null past the
     ends of the group. The result is the same as one window per group.
+
+    With ``split_hot``, chunks that a sample shows to hold more than about
+    ``chunk_width`` rows (for instance many copies of one id) are cut further,
+    using a per-row tiebreak so that even identical rows can be spread over
+    several tasks.
     """
     df, gkeys = _null_safe_keys(df, group_cols)
     # Chunk keys are never null, so the join back keeps rows with a null year or
@@ -65,8 +100,16 @@ def with_neighbours(
             F.coalesce(F.expr(f"`{minor_col}` div {int(chunk_width)}"), F.lit(-(2**63)).cast("bigint")),
         )
     )
+    order_cols = [minor_col, *tie_cols]
+    if split_hot:
+        # A per-row tiebreak: rows equal in every ordering column are
+        # interchangeable, so any fixed order among them gives the same values.
+        rows = rows.withColumn("_u", F.monotonically_increasing_id())
+        order_cols.append("_u")
+        rows = _split_hot_chunks(rows, [*gkeys, *chunk], order_cols, chunk_width, sample_fraction, seed=17)
+        chunk = [*chunk, "_sub"]
 
-    order = [F.col(minor_col).asc_nulls_first()] + [F.col(c).asc_nulls_first() for c in tie_cols]
+    order = [F.col(c).asc_nulls_first() for c in order_cols]
     w = Window.partitionBy(*gkeys, *chunk).orderBy(*order)
     w_all = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     rows = rows.withColumn("_rn", F.row_number().over(w)).withColumn(
@@ -89,7 +132,7 @@ def with_neighbours(
             )
         ).alias("_tail"),
     )
-    ws = Window.partitionBy(*gkeys).orderBy(F.col("_mn").desc(), F.col("_m"), F.col("_chunk"))
+    ws = Window.partitionBy(*gkeys).orderBy(F.col("_mn").desc(), *[F.col(c) for c in chunk[1:]])
     summary = summary.select(
         *gkeys,
         *chunk,
@@ -118,7 +161,7 @@ def with_neighbours(
                 F.try_element_at("_nh", F.col("_rn") + F.lit(k) - F.col("_cnt"))
             ),
         )
-    helper = [*gkeys, *chunk, "_rn", "_cnt", "_pt", "_nh"]
+    helper = [*gkeys, *chunk, "_rn", "_cnt", "_pt", "_nh", "_u"]
     helper += [f"_lag{k}" for k in range(1, before + 1)]
     helper += [f"_lead{k}" for k in range(1, after + 1)]
     return out.drop(*helper)

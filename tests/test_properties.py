@@ -82,12 +82,15 @@ def test_masking_equals_python(spark, texts):
         unique_by=lambda r: (r[0], r[1], r[2]),
     ),
     width=st.sampled_from([1, 3, 16, 1 << 20]),
+    fraction=st.sampled_from([0.01, 1.0]),
 )
-def test_chunked_neighbours_equal_pandas_shift(spark, rows, width):
+def test_chunked_neighbours_equal_pandas_shift(spark, rows, width, fraction):
     df = spark.createDataFrame([(g, y, i, float(v)) for g, y, i, v in rows], "g string, y int, id long, v double")
     got = {
         (r.g, r.y, r.id): (r._prev1, r._prev2, r._next1)
-        for r in with_neighbours(df, ["g"], "y", "id", "v", before=2, after=1, chunk_width=width).collect()
+        for r in with_neighbours(
+            df, ["g"], "y", "id", "v", before=2, after=1, chunk_width=width, sample_fraction=fraction
+        ).collect()
     }
     pdf = pd.DataFrame(rows, columns=["g", "y", "id", "v"]).astype({"v": float})
     pdf["gk"] = pdf["g"].fillna("\0")
@@ -97,3 +100,27 @@ def test_chunked_neighbours_equal_pandas_shift(spark, rows, width):
     for r in pdf.itertuples():
         want = tuple(None if pd.isna(x) else x for x in (r.p1, r.p2, r.n1))
         assert got[(r.g, r.y, r.id)] == want
+
+
+@FAST
+@given(
+    copies=st.integers(1, 30),
+    values=st.lists(st.sampled_from([1.0, 2.0, 5.0]), min_size=1, max_size=4),
+    width=st.sampled_from([1, 2, 4]),
+)
+def test_many_copies_of_one_id_are_split_and_exact(spark, copies, values, width):
+    # One id repeated many times, with a few distinct values, between two other ids.
+    rows = [("x", 2000, 1, 9.0)] + [("x", 2000, 5, v) for v in values for _ in range(copies)] + [("x", 2000, 7, 8.0)]
+    df = spark.createDataFrame(rows, "g string, y int, id long, v double").repartition(4)
+    out = with_neighbours(
+        df, ["g"], "y", "id", "v", before=2, after=1, chunk_width=width, tie_cols=("v",), sample_fraction=1.0
+    )
+    got = sorted((r.id, r.v, r._prev1, r._prev2, r._next1) for r in out.collect())
+    ordered = sorted(rows, key=lambda r: (r[2], r[3]))
+    vals = [r[3] for r in ordered]
+    want = sorted(
+        (r[2], r[3], vals[i - 1] if i >= 1 else None, vals[i - 2] if i >= 2 else None,
+         vals[i + 1] if i + 1 < len(vals) else None)
+        for i, r in enumerate(ordered)
+    )
+    assert got == want
