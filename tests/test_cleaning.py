@@ -131,3 +131,23 @@ def test_report_on_observations(spark, sf_dir):
     checks = jobs.run_policy_validation(spark, sf_dir).collect()
     assert {(r.rule, r.column_name) for r in checks} >= {("required_columns", "soil_type")}
     assert not [r for r in checks if r.column_name == "soil_type" and r.rule == "null_tolerance"]
+
+
+def test_completeness_and_report_equal_pandas(spark, odd_dir):
+    obs = jobs.observations(spark, odd_dir)
+    pdf = obs.toPandas()
+    missing = int(pdf.isna().sum().sum())
+    total = pdf.shape[0] * pdf.shape[1]
+    comp = jobs.run_completeness(spark, odd_dir).first()
+    assert (comp.total_cells, comp.missing_cells) == (total, missing)
+    assert comp.completeness_percent == round(100 * (1 - missing / total), 2)
+    rep = jobs.run_quality_report(spark, odd_dir).first()
+    assert rep.columns == list(pdf.columns) and rep.row_count == len(pdf)
+    assert rep.negative_production == int((pdf["Production_in_tons"] < 0).sum())
+    assert rep.negative_area == int((pdf["Area_in_hectares"] < 0).sum())
+    checks = {(r.rule, r.column_name): r for r in jobs.run_policy_validation(spark, odd_dir).collect()}
+    for col, tol in jobs.OBSERVATION_POLICY.null_tolerance.items():
+        if col in pdf.columns:
+            pct = 100 * pdf[col].isna().sum() / len(pdf)
+            assert checks[("null_tolerance", col)].null_percent == pytest.approx(pct)
+            assert checks[("null_tolerance", col)].passed == (pct <= tol)

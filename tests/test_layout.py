@@ -79,3 +79,12 @@ def test_projection_paths_written(spark, small_dir, tmp_path):
     assert sorted(paths) == sorted(layout.ACCESS_PATHS)
     for p in paths.values():
         assert os.path.isdir(_local(p))
+
+
+def test_table_statistics_equal_brute_force(spark, small_dir):
+    stats = {r.column_name: r for r in layout.run_table_statistics(spark, small_dir).collect()}
+    fact = spark.read.parquet(f"{small_dir}/fact_crop_yield.parquet").toPandas()
+    assert set(stats) == set(fact.columns)
+    for c in ["yield_id", "crop_key", "time_key"]:
+        assert stats[c].num_nulls == int(fact[c].isna().sum())
+        assert int(stats[c].min) == int(fact[c].min()) and int(stats[c].max) == int(fact[c].max())

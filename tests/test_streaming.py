@@ -126,3 +126,18 @@ def test_window_aggregate_and_declared_parse(spark):
     assert [(r.a_sum, r.offset_count) for r in out] == [(4, 2)]
     with pytest.raises(ValueError):
         telemetry.window_aggregate(parsed, [], "t", {"a": "median"})
+
+
+def test_topic_records_carry_the_window_rows(spark, small_dir):
+    import json
+
+    stats = jobs.run_stream_window(spark, small_dir)
+    records = telemetry.as_topic_records(stats).collect()
+    rows = {(r.region_key, r.window_start.strftime("%Y-%m-%dT%H:%M:%SZ")): r for r in stats.collect()}
+    for rec in records:
+        v = json.loads(rec.value)
+        assert set(v) == {"region_key", "window_start", "window_end", "station_id_count", "temperature_avg",
+                          "rainfall_mm_sum"}
+        row = rows[(v["region_key"], v["window_start"])]
+        assert rec.key == (None if row.region_key is None else str(row.region_key))
+        assert v["station_id_count"] == row.station_id_count
