@@ -200,6 +200,22 @@ def run_completeness(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.completeness(observations(spark, base_dir))
 
 
+def _completeness_sql() -> str:
+    from cropspark.sources.files import OBSERVATION_SCHEMA
+
+    nulls = " + ".join(f"CAST({c} IS NULL AS BIGINT)" for c in OBSERVATION_SCHEMA.names)
+    n = len(OBSERVATION_SCHEMA.names)
+    return f"""
+WITH s AS (SELECT COUNT(*) * {n} AS total, COALESCE(SUM({nulls}), 0) AS missing FROM crop_observations)
+SELECT CAST(total AS BIGINT) AS total_cells, CAST(missing AS BIGINT) AS missing_cells,
+       CASE WHEN total > 0 THEN ROUND_EVEN(100 * (1 - missing / total), 2) END AS completeness_percent
+FROM s
+"""
+
+
+COMPLETENESS_SQL = _completeness_sql()
+
+
 def run_validity(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.validity(observations(spark, base_dir), production=PRODUCTION, area=AREA)
 

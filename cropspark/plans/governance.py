@@ -68,6 +68,14 @@ def run_mask_columns(spark: SparkSession, base_dir: str) -> DataFrame:
     return governance.mask_columns(users(spark, base_dir), SENSITIVE_COLUMNS)
 
 
+MASK_COLUMNS_SQL = f"""
+WITH e AS ({MASK_EMAIL_SQL}), p AS ({MASK_PHONE_SQL}), t AS ({MASK_TEXT_SQL})
+SELECT u.user_id, u.username, t.full_name, e.email, p.phone, u.role, u.payout_account,
+       timezone('UTC', u.created_at) AS created_at, timezone('UTC', u.revoked_at) AS revoked_at
+FROM app_users u JOIN e USING (user_id) JOIN p USING (user_id) JOIN t USING (user_id)
+"""
+
+
 def run_mask_financial(spark: SparkSession, base_dir: str) -> DataFrame:
     return users(spark, base_dir).select(
         "user_id", masking.mask_financial(F.col("payout_account")).alias("payout_account")
@@ -117,6 +125,13 @@ FROM access_requests
 """
 
 
+COMPLIANCE_REPORT_SQL = """
+SELECT CAST(2 AS INTEGER) AS total_policies, CAST(COUNT(DISTINCT request_id) AS BIGINT) AS audit_log_entries,
+       ['observation_policy', 'sensor_policy'] AS policies
+FROM access_requests
+"""
+
+
 def run_compliance_report(spark: SparkSession, base_dir: str) -> DataFrame:
     audit = audit_log(spark, base_dir, work_dir(spark, "audit_log"))
     return governance.compliance_report(spark, list(REGISTERED_POLICIES), audit)

@@ -49,6 +49,20 @@ def run_ordinal_encode(spark: SparkSession, base_dir: str) -> DataFrame:
     return encoded.select("_id", *fx.CATEGORICAL_FEATURES)
 
 
+ORDINAL_ENCODE_SQL = """
+WITH s AS (SELECT list(n ORDER BY n) AS v FROM (SELECT DISTINCT lower(state_name) AS n FROM dim_region
+                                                 WHERE state_name IS NOT NULL)),
+c AS (SELECT list(n ORDER BY k, n) AS v FROM (SELECT lower(trim(crop_name)) AS n, MIN(crop_key) AS k
+                                               FROM dim_crop WHERE crop_name IS NOT NULL GROUP BY 1))
+SELECT o._id,
+       CAST(list_position(s.v, lower(o.State_Name)) - 1 AS INTEGER) AS State_Name,
+       CAST(list_position(['kharif', 'rabi', 'whole year', 'summer'], lower(o.Crop_Type)) - 1 AS INTEGER)
+         AS Crop_Type,
+       CAST(list_position(c.v, lower(o.Crop)) - 1 AS INTEGER) AS Crop
+FROM crop_observations o, s, c
+"""
+
+
 def unencodable_count(spark: SparkSession, base_dir: str) -> int:
     encoded = run_ordinal_encode(spark, base_dir)
     return encoded.where(F.col("State_Name").isNull() | F.col("Crop_Type").isNull() | F.col("Crop").isNull()).count()

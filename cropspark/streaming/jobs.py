@@ -226,3 +226,88 @@ def run_stream_sensor_hourly(spark: SparkSession, base_dir: str) -> DataFrame:
     root = work_dir(spark, "sensor_hourly")
     write_latest_result(sensor_hourly(sensors(spark, base_dir)), f"{root}/result", f"{root}/_checkpoint").awaitTermination()
     return read_batches(spark, f"{root}/result", latest_only=True)
+
+
+# --- the same results as SQL over the exported tables ------------------------
+
+def _message_fields_sql() -> str:
+    # Only valid JSON text reaches the extraction functions.
+    v = "j"
+
+    def kind(f: str) -> str:
+        return f"json_type(json_extract({v}, '$.{f}'))"
+
+    def text(f: str) -> str:
+        return f"CASE WHEN {kind(f)} = 'VARCHAR' THEN json_extract_string({v}, '$.{f}') END"
+
+    def integer(f: str) -> str:
+        return f"CASE WHEN {kind(f)} IN ('UBIGINT', 'BIGINT') THEN CAST(json_extract({v}, '$.{f}') AS BIGINT) END"
+
+    def number(f: str) -> str:
+        return (
+            f"CASE WHEN {kind(f)} IN ('UBIGINT', 'BIGINT', 'DOUBLE') "
+            f"THEN CAST(json_extract({v}, '$.{f}') AS DOUBLE) END"
+        )
+
+    return f"""
+  SELECT topic, "partition", "offset",
+         {text('station_id')} AS station_id,
+         timezone('UTC', TRY_CAST({text('event_time')} AS TIMESTAMPTZ)) AS event_time,
+         {integer('region_key')} AS region_key,
+         {integer('crop_key')} AS crop_key,
+         {number('temperature')} AS temperature,
+         {number('soil_moisture')} AS soil_moisture,
+         {number('rainfall_mm')} AS rainfall_mm,
+         timezone('UTC', "timestamp") AS broker_time
+  FROM (SELECT *, CASE WHEN json_valid(decode(value)) THEN decode(value) END AS j FROM {{source}})
+  WHERE json_type(j) = 'OBJECT'"""
+
+
+PARSED_MESSAGES_SQL = _message_fields_sql().format(source="field_messages")
+DISTINCT_PARSED_MESSAGES_SQL = _message_fields_sql().format(source="(SELECT DISTINCT * FROM field_messages)")
+
+STREAM_INGEST_MESSAGES_SQL = DISTINCT_PARSED_MESSAGES_SQL
+
+STREAM_FILTER_SQL = f"""
+WITH p AS ({PARSED_MESSAGES_SQL})
+SELECT "partition", "offset", station_id, event_time, region_key, temperature FROM p WHERE temperature > 40
+"""
+
+STREAM_WINDOW_SQL = f"""
+WITH p AS ({DISTINCT_PARSED_MESSAGES_SQL})
+SELECT region_key, time_bucket(INTERVAL 1 HOUR, event_time) AS window_start,
+       time_bucket(INTERVAL 1 HOUR, event_time) + INTERVAL 1 HOUR AS window_end,
+       CAST(COUNT(station_id) AS BIGINT) AS station_id_count, AVG(temperature) AS temperature_avg,
+       SUM(rainfall_mm) AS rainfall_mm_sum
+FROM p WHERE event_time IS NOT NULL
+GROUP BY region_key, time_bucket(INTERVAL 1 HOUR, event_time)
+"""
+
+STREAM_JOIN_SQL = f"""
+WITH p AS ({DISTINCT_PARSED_MESSAGES_SQL})
+SELECT p."partition", p."offset", p.station_id, p.event_time, p.region_key, r.state_name, r.district,
+       p.temperature
+FROM p JOIN dim_region r ON p.region_key = r.region_key
+"""
+
+STREAM_FILES_SQL = """
+SELECT sensor_id, timezone('UTC', reading_time) AS reading_time, readings, metadata, source_file
+FROM sensor_data
+"""
+
+
+def _sensor_temperature_sql() -> str:
+    from cropspark.plans.semistructured import _number_sql
+
+    return _number_sql("temperature")
+
+
+STREAM_SENSOR_HOURLY_SQL = f"""
+WITH r AS (
+  SELECT sensor_id, timezone('UTC', reading_time) AS reading_time, {_sensor_temperature_sql()}
+  FROM sensor_data)
+SELECT sensor_id, time_bucket(INTERVAL 1 HOUR, reading_time) AS window_start,
+       time_bucket(INTERVAL 1 HOUR, reading_time) + INTERVAL 1 HOUR AS window_end,
+       CAST(COUNT(*) AS BIGINT) AS readings, AVG(temperature) AS temperature_avg
+FROM r GROUP BY sensor_id, time_bucket(INTERVAL 1 HOUR, reading_time)
+"""
