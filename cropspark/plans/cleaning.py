@@ -246,6 +246,30 @@ def run_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.quality_report(observations(spark, base_dir), production=PRODUCTION, area=AREA)
 
 
+def _quality_report_sql() -> str:
+    from cropspark.sources.files import OBSERVATION_SCHEMA
+
+    names = OBSERVATION_SCHEMA.names
+    nulls = " + ".join(f"CAST({c} IS NULL AS BIGINT)" for c in names)
+    listed = ", ".join(f"'{c}'" for c in names)
+    return f"""
+WITH s AS (
+  SELECT COUNT(*) AS n, COALESCE(SUM({nulls}), 0) AS missing,
+         COUNT(*) FILTER (WHERE Production_in_tons < 0) AS neg_p,
+         COUNT(*) FILTER (WHERE Area_in_hectares < 0) AS neg_a
+  FROM crop_observations)
+SELECT CAST(n AS BIGINT) AS row_count, CAST({len(names)} AS INTEGER) AS column_count, [{listed}] AS columns,
+       CAST(n * {len(names)} AS BIGINT) AS total_cells, CAST(missing AS BIGINT) AS missing_cells,
+       CASE WHEN n > 0 THEN ROUND_EVEN(100 * (1 - missing / (n * {len(names)})), 2) END AS completeness_percent,
+       CAST(neg_p AS BIGINT) AS negative_production, CAST(neg_a AS BIGINT) AS negative_area,
+       neg_p = 0 AND neg_a = 0 AS is_valid
+FROM s
+"""
+
+
+QUALITY_REPORT_SQL = _quality_report_sql()
+
+
 OBSERVATION_POLICY = quality.Policy(
     name="observation_policy",
     description="Observations must carry the fields the yield model needs",
@@ -261,5 +285,27 @@ SENSOR_POLICY = quality.Policy(
 REGISTERED_POLICIES = {p.name: p for p in (OBSERVATION_POLICY, SENSOR_POLICY)}
 
 
+def _policy_sql() -> str:
+    from cropspark.sources.files import OBSERVATION_SCHEMA
+
+    p = OBSERVATION_POLICY
+    parts = [
+        f"SELECT '{p.name}' AS policy_name, 'required_columns' AS rule, '{c}' AS column_name, "
+        f"CAST(NULL AS DOUBLE) AS null_percent, {str(c in OBSERVATION_SCHEMA.names).upper()} AS passed"
+        for c in p.required_columns
+    ]
+    for c, tol in p.null_tolerance.items():
+        if c in OBSERVATION_SCHEMA.names:
+            pct = f"100.0 * COUNT(*) FILTER (WHERE {c} IS NULL) / COUNT(*)"
+            parts.append(
+                f"SELECT '{p.name}', 'null_tolerance', '{c}', {pct}, "
+                f"COALESCE(NOT ({pct} > {float(tol)}), TRUE) FROM crop_observations"
+            )
+    return "\nUNION ALL\n".join(parts)
+
+
+POLICY_VALIDATION_SQL = _policy_sql()
+
+
 def run_policy_validation(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.policy_validation(spark, observations(spark, base_dir), REGISTERED_POLICIES, "observation_policy")

@@ -129,6 +129,18 @@ def run_batch_job(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+BATCH_JOB_SQL = """
+SELECT c.crop_name,
+       CAST(SUM(f.production_tons) AS DECIMAL(20,2)) AS production_tons_sum,
+       CAST(SUM(f.yield_per_hectare) AS DOUBLE) / COUNT(f.yield_per_hectare) AS yield_per_hectare_avg,
+       CAST(COUNT(*) AS BIGINT) AS records,
+       CAST(f.time_key // 10000 AS INTEGER) AS year
+FROM fact_crop_yield f JOIN dim_crop c ON f.crop_key = c.crop_key
+WHERE f.time_key IS NOT NULL
+GROUP BY c.crop_name, CAST(f.time_key // 10000 AS INTEGER)
+"""
+
+
 # --- named cleaning steps --------------------------------------------------
 
 ETL_STEPS = ("clean_missing", "normalize", "feature_engineering", "encode_categorical", "outlier_detection")

@@ -17,6 +17,7 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cropspark.sources.files import Ingested, conform
@@ -104,6 +105,12 @@ def read_workbooks(spark: SparkSession, folder: str, schema: T.StructType) -> In
         .load(folder)
         .select("path", "content")
     )
-    text = files.mapInPandas(parse, text_schema)
-    conformed = conform(text.drop("source_file"), schema)
-    return conformed
+    text = files.mapInPandas(parse, text_schema).drop("source_file")
+    # Workbooks hold every number as a double: whole numbers may read "2022.0".
+    integral = [f.name for f in schema.fields if isinstance(f.dataType, T.IntegralType)]
+    for c in integral:
+        as_double = F.col(c).try_cast("double")
+        text = text.withColumn(
+            c, F.when(as_double == F.floor(as_double), F.floor(as_double).cast("string")).otherwise(F.col(c))
+        )
+    return conform(text, schema)
