@@ -13,6 +13,7 @@ import uuid
 from dataclasses import dataclass
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -86,22 +87,31 @@ KEY_VIOLATIONS_SQL = _key_violations_sql()
 def orphan_keys(fact: DataFrame, dims: dict[str, DataFrame], foreign_keys: dict[str, str], dim_keys: dict[str, str]) -> DataFrame:
     """Non-null foreign-key values of the fact with no parent row, and their row counts.
 
-    The fact is first reduced to (value, rows) per key column, so the anti-join
-    only sees distinct key values.
+    One scan of the fact turns every row into (key column, value) pairs, which
+    are counted per value (partially, before the shuffle); the counts are
+    anti-joined with the union of the dimensions' keys, so only distinct key
+    values take part in the join.
     """
-    parts = []
-    for fk, dim_name in foreign_keys.items():
-        pk = dim_keys[dim_name]
-        used = fact.where(F.col(fk).isNotNull()).groupBy(fk).agg(F.count(F.lit(1)).alias("fact_rows"))
-        parents = dims[dim_name].select(F.col(pk).alias(fk)).distinct()
-        parts.append(
-            used.join(parents, fk, "left_anti").select(
-                F.lit(fk).alias("key_column"),
-                F.col(fk).cast("long").alias("key_value"),
-                F.col("fact_rows").cast("long"),
-            )
-        )
-    return reduce(DataFrame.unionByName, parts)
+    pairs = F.array(
+        *[F.struct(F.lit(fk).alias("key_column"), F.col(fk).cast("long").alias("key_value")) for fk in foreign_keys]
+    )
+    used = (
+        fact.select(F.explode(pairs).alias("p"))
+        .select("p.*")
+        .where(F.col("key_value").isNotNull())
+        .groupBy("key_column", "key_value")
+        .agg(F.count(F.lit(1)).alias("fact_rows"))
+    )
+    parents = reduce(
+        DataFrame.unionByName,
+        [
+            dims[dim].select(F.lit(fk).alias("key_column"), F.col(dim_keys[dim]).cast("long").alias("key_value"))
+            for fk, dim in foreign_keys.items()
+        ],
+    ).distinct()
+    return used.join(parents, ["key_column", "key_value"], "left_anti").select(
+        "key_column", "key_value", F.col("fact_rows").cast("long")
+    )
 
 
 def run_orphan_keys(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -279,6 +289,9 @@ def build_star(observations: DataFrame) -> tuple[DataFrame, dict[str, DataFrame]
 
 def write_star(spark: SparkSession, observations: DataFrame, root: str) -> BuiltStar:
     """Build, write and check a star: five dimensions, the fact and two reports."""
+    # The input feeds five dimensions and the fact: keep it once on the
+    # executors (memory, spilling to disk) instead of reading it six times.
+    observations = observations.persist(StorageLevel.MEMORY_AND_DISK)
     fact, dims = build_star(observations)
     for name, dim in dims.items():
         dim.write.mode("overwrite").parquet(f"{root}/{name}")
@@ -291,6 +304,7 @@ def write_star(spark: SparkSession, observations: DataFrame, root: str) -> Built
     fks = {k: f"dim_{n}" for n, (k, _) in STAR_NATURAL_KEYS.items()} | {"time_key": "dim_time"}
     orphans = orphan_keys(stored_fact, stored, fks, dim_keys)
     orphans.write.mode("overwrite").parquet(f"{root}/report_orphan_keys")
+    observations.unpersist()
     return BuiltStar(
         fact=stored_fact,
         dims=stored,
