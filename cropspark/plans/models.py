@@ -241,6 +241,11 @@ def score(model: PipelineModel, rows: DataFrame, vocab: fx.Vocabularies) -> Data
     )
 
 
+def unscorable_rows(rows: DataFrame, vocab: fx.Vocabularies) -> int:
+    """Rows that cannot be scored because a category is outside the vocabularies."""
+    return rows.where(~fx.encodable(rows, vocab)).count()
+
+
 def run_predict_production(spark: SparkSession, base_dir: str) -> DataFrame:
     """Score the observations with the latest saved model, loaded once."""
     model = PipelineModel.load(f"{trained_root(spark, base_dir)}/model")

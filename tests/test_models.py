@@ -136,3 +136,18 @@ def test_tree_laws(spark, small_dir):
     assert a.exceptAll(b).count() == 0
     low, high = a.agg(F.min("prediction"), F.max("prediction")).first()
     assert labels[0] <= low <= high <= labels[1]
+
+
+def test_unscorable_rows_are_counted(spark, small_dir):
+    vocab = jobs.vocabularies(spark, small_dir)
+    obs = jobs.observations(spark, small_dir)
+    n = jobs.unscorable_rows(obs, vocab)
+    lowered = obs.select(*[F.lower(c).alias(c) for c in fx.CATEGORICAL_FEATURES]).collect()
+    want = sum(
+        1
+        for r in lowered
+        if (r.State_Name is not None and r.State_Name not in vocab.states)
+        or (r.Crop_Type is not None and r.Crop_Type not in vocab.seasons)
+        or (r.Crop is not None and r.Crop not in vocab.crops)
+    )
+    assert n == want
