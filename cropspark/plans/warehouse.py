@@ -24,11 +24,18 @@ from cropspark.session import work_dir
 from cropspark.sources.tables import FACT_FOREIGN_KEYS, STAR_KEYS, Star, read_table
 
 
-def surrogate_key(*cols: str) -> Column:
-    """Hash key of a natural key; equal keys (nulls equal to nulls) hash equally."""
+def surrogate_key(*cols: str, floating: tuple[str, ...] = ()) -> Column:
+    """Hash key of a natural key; equal keys (nulls equal to nulls) hash equally.
+
+    Columns named in ``floating`` are doubles: -0.0 and 0.0 are equal keys, and
+    so are all NaNs, so both are brought to one bit pattern before hashing.
+    """
     parts = []
     for c in cols:
-        parts += [F.col(c).isNull(), F.col(c)]
+        value = F.col(c)
+        if c in floating:
+            value = F.when(F.isnan(value), F.lit(float("nan"))).otherwise(value + F.lit(0.0))
+        parts += [F.col(c).isNull(), value]
     return F.xxhash64(*parts)
 
 
@@ -265,8 +272,9 @@ class BuiltStar:
 
 def build_star(observations: DataFrame) -> tuple[DataFrame, dict[str, DataFrame]]:
     """Flat observations to a fact table and five dimensions keyed by surrogate keys."""
+    floating = tuple(f.name for f in observations.schema.fields if f.dataType.typeName() in ("double", "float"))
     keyed = observations.withColumns(
-        {key: surrogate_key(*cols) for key, cols in (v for v in STAR_NATURAL_KEYS.values())}
+        {key: surrogate_key(*cols, floating=floating) for key, cols in STAR_NATURAL_KEYS.values()}
     ).withColumn("time_key", surrogate_key("Crop_Year"))
     dims = {
         f"dim_{name}": keyed.select(key, *cols).distinct() for name, (key, cols) in STAR_NATURAL_KEYS.items()

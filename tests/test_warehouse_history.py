@@ -90,3 +90,9 @@ def test_insert_then_delete(spark):
     assert history.state_before_change(log, 2).count() == 1
     hist = history.change_history(log).collect()
     assert [(r.inserts, r.deletes, r.total_rows) for r in hist] == [(1, 0, 1), (0, 1, 1)]
+
+
+def test_surrogate_keys_treat_signed_zero_and_nan_as_equal(spark):
+    df = spark.createDataFrame([(0.0,), (-0.0,), (float("nan"),), (None,), (1.5,)], "t double")
+    keys = [r[0] for r in df.select(warehouse.surrogate_key("t", floating=("t",))).collect()]
+    assert keys[0] == keys[1] and len(set(keys)) == 4
