@@ -169,3 +169,20 @@ def test_neighbours_keep_null_years_and_ids(spark):
         got = {(r.g, r.v): (r._prev1, r._next1) for r in out.collect()}
         assert got == {("a", 1.0): (None, 2.0), ("a", 2.0): (1.0, 3.0), ("a", 3.0): (2.0, 4.0),
                        ("a", 4.0): (3.0, None), (None, 9.0): (None, None)}
+
+
+def test_hot_chunks_are_cut_to_bounded_pieces(spark):
+    from pyspark.sql import functions as F
+
+    from cropspark.operators.sequence import _split_hot_chunks
+
+    # A third of the rows are copies of one id; the rest are spread out.
+    hot = spark.range(3000).select(F.lit("g").alias("g"), F.lit(7).cast("long").alias("id"))
+    rest = spark.range(6000).select(F.lit("g").alias("g"), (F.col("id") + 100).alias("id"))
+    rows = hot.unionByName(rest).withColumn("_u", F.monotonically_increasing_id()).withColumn(
+        "_chunk", F.expr("id div 1000")
+    )
+    cut = _split_hot_chunks(rows, ["g", "_chunk"], ["id", "_u"], max_rows=500, fraction=0.2, seed=3)
+    sizes = [r[0] for r in cut.groupBy("g", "_chunk", "_sub").count().select("count").collect()]
+    assert sum(sizes) == 9000
+    assert max(sizes) < 1000  # without cutting, the chunk holding the hot id has 3,900 rows
