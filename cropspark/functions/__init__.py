@@ -1,0 +1 @@
+"""Column expressions: numbers, bands, masking, semi-structured values and times."""

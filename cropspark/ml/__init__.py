@@ -1,0 +1 @@
+"""Production models: split, feature preparation and the candidate regressors."""

@@ -1,0 +1 @@
+"""Reusable DataFrame operators that the named jobs are built from."""

@@ -1,0 +1 @@
+"""Structured Streaming sources, transformations and exactly-once sinks."""
