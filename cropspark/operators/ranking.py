@@ -41,12 +41,14 @@ def ranked_values(hist: DataFrame, weight_col: str | None = None) -> DataFrame:
     parts = local.groupBy("pid", "name").agg(F.sum("weight").alias("part_weight"))
     earlier = Window.partitionBy("name").orderBy("pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = parts.select(
-        "pid",
-        "name",
+        F.col("pid").alias("_pid"),
+        F.col("name").alias("_name"),
         F.coalesce(F.sum("part_weight").over(earlier), F.lit(0)).alias("offset"),
         F.sum("part_weight").over(Window.partitionBy("name")).alias("total"),
     )
-    cum = local.join(F.broadcast(offsets), ["pid", "name"])
+    # Null-safe on the name: a null group is a group of its own.
+    on = (F.col("pid") == F.col("_pid")) & F.col("name").eqNullSafe(F.col("_name"))
+    cum = local.join(F.broadcast(offsets), on).drop("_pid", "_name")
     last = F.col("offset") + F.col("cum_local") - 1
     return cum.select(
         "name",
@@ -135,3 +137,46 @@ def sorted_positions(df: DataFrame, cols: list[str]) -> DataFrame:
     distinct = df.select(F.explode(pairs).alias("kv")).select("kv.name", "kv.value").distinct()
     ranked = ranked_values(distinct)
     return ranked.select("name", "value", F.col("first").alias("code"))
+
+
+def group_quantiles(df: DataFrame, group: str, value: str, probs: list[float]) -> DataFrame:
+    """Exact interpolated quantiles of ``value`` per group, as a DataFrame.
+
+    Same method as ``exact_quantiles`` with the group as the histogram's name,
+    but the values at the wanted ranks are picked and interpolated by Spark, so
+    any number of groups works and nothing passes through the driver. Returns
+    ``group, q0, q1, ...`` for the probabilities in order; null groups are kept
+    under a null key.
+    """
+    hist = (
+        df.select(F.col(group).alias("name"), F.col(value).cast("double").alias("value"))
+        .where(F.col("value").isNotNull())
+        .groupBy("name", "value")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    ranked = ranked_values(hist, "n")
+
+    def holds(rank):
+        return (F.col("first") <= rank) & (rank <= F.col("last"))
+
+    ks = [F.lit(p) * (F.col("total") - 1) for p in probs]
+    picks = ranked.where(_any([holds(F.floor(k)) | holds(F.ceil(k)) for k in ks]))
+    aggs = []
+    for i, k in enumerate(ks):
+        aggs += [
+            F.max_by("value", holds(F.floor(k))).alias(f"a{i}"),
+            F.max_by("value", holds(F.ceil(k))).alias(f"b{i}"),
+            F.first(k - F.floor(k)).alias(f"f{i}"),
+        ]
+    q = picks.groupBy("name").agg(*aggs)
+    out = q.select(
+        "name",
+        *[
+            F.when(F.col(f"f{i}") == 0, F.col(f"a{i}"))
+            .when(F.col(f"f{i}") == 0.5, (F.col(f"a{i}") + F.col(f"b{i}")) / 2)
+            .otherwise(F.col(f"a{i}") + F.col(f"f{i}") * (F.col(f"b{i}") - F.col(f"a{i}")))
+            .alias(f"q{i}")
+            for i in range(len(probs))
+        ],
+    )
+    return out.withColumnRenamed("name", group)

@@ -124,3 +124,23 @@ def test_many_copies_of_one_id_are_split_and_exact(spark, copies, values, width)
         for i, r in enumerate(ordered)
     )
     assert got == want
+
+
+@FAST
+@given(
+    rows=st.lists(st.tuples(st.sampled_from(["a", "b", None]), st.one_of(st.none(), st.integers(0, 20).map(float))),
+                  min_size=1, max_size=60),
+)
+def test_group_quantiles_equal_numpy(spark, rows):
+    from cropspark.operators.ranking import group_quantiles
+
+    df = spark.createDataFrame(rows, "g string, x double").repartition(3)
+    got = {r.g: (r.q0, r.q1, r.q2) for r in group_quantiles(df, "g", "x", [0.25, 0.5, 0.9]).collect()}
+    want = {}
+    for g in {r[0] for r in rows}:
+        xs = [x for k, x in rows if k == g and x is not None]
+        if xs:
+            want[g] = tuple(np.quantile(xs, [0.25, 0.5, 0.9]))
+    assert set(got) == set(want)
+    for g, qs in want.items():
+        assert np.allclose(got[g], qs)
