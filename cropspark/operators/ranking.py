@@ -5,8 +5,8 @@ among a column's values. A global window (``Window.orderBy(value)``) would move
 every value into one task. Instead the (column, value, weight) histogram is
 range-partitioned by (column, value), each partition accumulates its own running
 weight, and each partition's offset is the total weight of the partitions before
-it. The offsets table has one row per (partition, column), so it is bounded by
-the shuffle-partition count and is broadcast safely.
+it. The offsets table has one row per (partition, group), small next to the
+rows it is joined to.
 """
 
 from __future__ import annotations
@@ -46,9 +46,12 @@ def ranked_values(hist: DataFrame, weight_col: str | None = None) -> DataFrame:
         F.coalesce(F.sum("part_weight").over(earlier), F.lit(0)).alias("offset"),
         F.sum("part_weight").over(Window.partitionBy("name")).alias("total"),
     )
-    # Null-safe on the name: a null group is a group of its own.
+    # Null-safe on the name: a null group is a group of its own. The offsets
+    # have one row per (partition, group); with few groups Spark broadcasts
+    # them, with many it shuffles only them, as the rows are already
+    # partitioned by (partition, group).
     on = (F.col("pid") == F.col("_pid")) & F.col("name").eqNullSafe(F.col("_name"))
-    cum = local.join(F.broadcast(offsets), on).drop("_pid", "_name")
+    cum = local.join(offsets, on).drop("_pid", "_name")
     last = F.col("offset") + F.col("cum_local") - 1
     return cum.select(
         "name",
