@@ -105,8 +105,14 @@ def write_latest_result(df: DataFrame, path: str, checkpoint: str, trigger: str
     return _trigger(writer, trigger).start()
 
 
-def read_batches(spark: SparkSession, path: str, latest_only: bool = False) -> DataFrame:
-    df = spark.read.parquet(path)
+def read_batches(spark: SparkSession, path: str, latest_only: bool = False, schema=None) -> DataFrame:
+    """Rows written by ``write_batches`` / ``write_latest_result``; empty (with ``schema``) before any batch."""
+    try:
+        df = spark.read.parquet(path)
+    except Exception as err:  # no batch has been written yet
+        if schema is None or ("PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err)):
+            raise
+        return spark.createDataFrame([], schema)
     if latest_only:
         last = df.agg(F.max("batch")).first()[0]
         df = df.where(F.col("batch") == last)
