@@ -317,3 +317,76 @@ SELECT sensor_id, time_bucket(INTERVAL 1 HOUR, reading_time) AS window_start,
        CAST(COUNT(*) AS BIGINT) AS readings, AVG(temperature) AS temperature_avg
 FROM r GROUP BY sensor_id, time_bucket(INTERVAL 1 HOUR, reading_time)
 """
+
+
+# --- gaps between a sensor's readings, found continuously ----------------------
+
+GAP_OUTPUT = "sensor_id string, gap_start_us long, gap_end_us long"
+GAP_STATE = "last_us long, pending array<long>"
+
+
+def _gap_step(gap_us: int):
+    """Per-sensor state step: order readings once the watermark has passed them."""
+    import pandas as pd
+
+    def step(key, batches, state):
+        (sensor,) = key
+        if state.exists:
+            last, pending = state.get
+            pending = list(pending or [])
+        else:
+            last, pending = None, []
+        if not state.hasTimedOut:
+            for batch in batches:
+                pending.extend(int(t) for t in batch["t"].dropna())
+        watermark_us = state.getCurrentWatermarkMs() * 1000
+        ready = sorted(t for t in pending if t <= watermark_us)
+        pending = [t for t in pending if t > watermark_us]
+        if last is not None:
+            # Readings older than the last ordered one came after the watermark
+            # passed them and cannot be placed any more.
+            ready = [t for t in ready if t >= last]
+        starts, ends = [], []
+        for t in ready:
+            if last is not None and t - last > gap_us:
+                starts.append(last)
+                ends.append(t)
+            last = t
+        state.update((last, pending))
+        if pending:
+            state.setTimeoutTimestamp(min(pending) // 1000 + 1)
+        yield pd.DataFrame({"sensor_id": [sensor] * len(starts), "gap_start_us": starts, "gap_end_us": ends})
+
+    return step
+
+
+def sensor_gaps_stream(readings: DataFrame, gap_minutes: int = 60, lateness: str = "3 days") -> DataFrame:
+    """Gaps longer than ``gap_minutes`` between consecutive readings of each sensor, as a stream.
+
+    Readings may arrive out of time order by up to ``lateness``. Each sensor's
+    not-yet-final readings are kept in state; once the event-time watermark has
+    passed them they are put in order and the gaps among them are emitted, so
+    every gap is emitted once, when it can no longer change. State per sensor
+    holds only the readings inside the lateness window.
+    """
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
+    rows = readings.select("sensor_id", "reading_time", F.unix_micros("reading_time").alias("t")).withWatermark(
+        "reading_time", lateness
+    )
+    gaps = rows.groupBy("sensor_id").applyInPandasWithState(
+        _gap_step(gap_minutes * 60_000_000), GAP_OUTPUT, GAP_STATE, "append", GroupStateTimeout.EventTimeTimeout
+    )
+    return gaps.select(
+        "sensor_id",
+        F.timestamp_micros("gap_start_us").alias("gap_start"),
+        F.timestamp_micros("gap_end_us").alias("gap_end"),
+        ((F.col("gap_end_us") - F.col("gap_start_us")) / F.lit(60_000_000.0)).alias("gap_minutes"),
+    )
+
+
+def run_stream_sensor_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    root = work_dir(spark, "sensor_gaps")
+    q = start_stream(sensor_gaps_stream(sensors(spark, base_dir)), "parquet", f"{root}/_checkpoint", f"{root}/rows")
+    q.awaitTermination()
+    return spark.read.parquet(f"{root}/rows")

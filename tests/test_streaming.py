@@ -141,3 +141,19 @@ def test_topic_records_carry_the_window_rows(spark, small_dir):
         row = rows[(v["region_key"], v["window_start"])]
         assert rec.key == (None if row.region_key is None else str(row.region_key))
         assert v["station_id_count"] == row.station_id_count
+
+
+def test_sensor_gaps_stream_equals_batch_for_final_gaps(spark, base):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from cropspark.plans import semistructured
+
+    got = jobs.run_stream_sensor_gaps(spark, base)
+    raw = read_table(spark, base, "sensor_data")
+    cut = raw.agg(F.max("reading_time")).first()[0] - dt.timedelta(days=3)
+    want = semistructured.sensor_gaps(raw).where(F.col("gap_end") <= F.lit(cut))
+    # Gaps ending within the lateness window of the newest reading are not final yet.
+    assert _ms(got.where(F.col("gap_end") <= F.lit(cut))) == _ms(want)
+    assert got.where(F.col("gap_end") > F.lit(cut)).count() <= semistructured.sensor_gaps(raw).count() - want.count()
