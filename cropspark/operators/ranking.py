@@ -11,8 +11,6 @@ rows it is joined to.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -77,51 +75,15 @@ def exact_quantiles(df: DataFrame, cols: list[str], probs: list[float]) -> dict[
     For each column and probability p, with n non-null values sorted, the
     quantile sits at 0-based position k = p * (n - 1); a fractional k
     interpolates between its neighbours (the median of an even count is the
-    mean of the two middle values). All-null columns give None. Only the
-    values at the wanted ranks reach the driver.
+    mean of the two middle values). All-null columns give None. The columns are
+    ranked together as groups of one long (column, value) table, and only one
+    row per column reaches the driver.
     """
     if not cols:
         return {}
-    hist = long_numeric(df, cols).groupBy("name", "value").agg(F.count(F.lit(1)).alias("n"))
-    ranked = ranked_values(hist, "n")
-    conds = []
-    for p in probs:
-        k = F.lit(p) * (F.col("total") - 1)
-        for rank in (F.floor(k), F.ceil(k)):
-            conds.append((F.col("first") <= rank) & (rank <= F.col("last")))
-    picked = ranked.where(_any(conds))
-    rows = picked.select("name", "value", "first", "last", "total").collect()
-    by_name: dict[str, list] = {}
-    for r in rows:
-        by_name.setdefault(r["name"], []).append(r)
-    out: dict[str, list[float | None]] = {}
-    for c in cols:
-        found = by_name.get(c, [])
-        if not found:
-            out[c] = [None] * len(probs)
-            continue
-        total = found[0]["total"]
-
-        def at(rank: int) -> float:
-            for r in found:
-                if r["first"] <= rank <= r["last"]:
-                    return r["value"]
-            raise ValueError(f"rank {rank} of {c} not found")
-
-        values = []
-        for p in probs:
-            k = p * (total - 1)
-            lo, hi = math.floor(k), math.ceil(k)
-            a, b = at(lo), at(hi)
-            frac = k - lo
-            if lo == hi or a == b:
-                values.append(a)
-            elif frac == 0.5:
-                values.append((a + b) / 2)
-            else:
-                values.append(a + frac * (b - a))
-        out[c] = values
-    return out
+    rows = group_quantiles(long_numeric(df, cols), "name", "value", probs).collect()
+    found = {r["name"]: [r[f"q{i}"] for i in range(len(probs))] for r in rows}
+    return {c: found.get(c, [None] * len(probs)) for c in cols}
 
 
 def _any(conds):
