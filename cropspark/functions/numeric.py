@@ -16,9 +16,15 @@ def col_of(c: str | Column) -> Column:
 
 
 def exact_mean(c: str | Column) -> Column:
-    """Mean of the non-null values; null when there are none."""
+    """Mean of the non-null values; null when there are none.
+
+    Adding a zero of the widest decimal type makes Spark sum decimal inputs at
+    38 digits (doubles stay doubles), so the exact sum cannot overflow however
+    many rows a group has.
+    """
     c = col_of(c)
-    return F.try_divide(F.sum(c).cast("double"), F.count(c).cast("double"))
+    total = F.sum(c + F.lit(0).cast("decimal(38,0)"))
+    return F.try_divide(total.cast("double"), F.count(c).cast("double"))
 
 
 def percent_of(part: str | Column, whole: str | Column) -> Column:
