@@ -7,7 +7,6 @@ pulls one slice; writes honour the save mode and batch their inserts.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def read_jdbc(
@@ -21,20 +20,17 @@ def read_jdbc(
 ) -> DataFrame:
     """Read a table (or ``(query) alias``) split into ranges of ``partition_column``.
 
-    Without ``bounds`` the column's minimum and maximum are read first with one
-    small query. Rows outside the bounds still land in the first or last range.
+    Without ``bounds`` the column's minimum and maximum are asked of the
+    database first, in one query it answers itself (one row comes back). Rows
+    outside the bounds still land in the first or last range.
     """
     opts = {"url": url, "dbtable": table, **(options or {})}
     if partition_column:
         if bounds is None:
-            b = (
-                spark.read.format("jdbc")
-                .options(**opts)
-                .load()
-                .agg(F.min(partition_column), F.max(partition_column))
-                .first()
-            )
-            bounds = (b[0] or 0, b[1] or 0)
+            probe = f"(SELECT MIN({partition_column}) AS lo, MAX({partition_column}) AS hi FROM {table}) bounds"
+            b = spark.read.format("jdbc").options(**{**opts, "dbtable": probe}).load().first()
+            # By position: databases differ in the case of returned column names.
+            bounds = (int(b[0] or 0), int(b[1] or 0))
         opts.update(
             partitionColumn=partition_column,
             lowerBound=str(bounds[0]),
