@@ -34,6 +34,10 @@ def _null_safe_keys(df: DataFrame, cols: list[str]) -> tuple[DataFrame, list[str
     return df, keys
 
 
+# Largest number of sampled cut points that is joined to the rows by broadcast.
+MAX_BROADCAST_CUTS = 1_000_000
+
+
 def _split_hot_chunks(
     rows: DataFrame, keys: list[str], order: list[str], max_rows: int, fraction: float, seed: int
 ) -> DataFrame:
@@ -44,6 +48,11 @@ def _split_hot_chunks(
     sub-chunk is the number of boundaries at or below its key. Sub-chunks stay
     contiguous in the ordering, so the stitching at chunk edges is unchanged.
     Chunks that are not too large, and rows of chunks the sample missed, get 0.
+
+    The cut points are joined to the rows before their one shuffle: by
+    broadcast when there are at most ``MAX_BROADCAST_CUTS`` of them (counted
+    first), by a shuffled join beyond that; with no oversized chunk there is no
+    join at all.
     """
     key = F.struct(*[F.col(c) for c in order])
     sample = rows.select(*keys, key.alias("_k")).sample(False, fraction, seed)
@@ -55,8 +64,14 @@ def _split_hot_chunks(
         .where(F.col("_i") % step == 0)
         .groupBy(*keys)
         .agg(F.sort_array(F.collect_list("_k")).alias("_bounds"))
+        .persist()
     )
-    with_bounds = rows.withColumn("_k", key).join(bounds, keys, "left")
+    cuts = bounds.agg(F.sum(F.size("_bounds"))).first()[0] or 0
+    if cuts == 0:
+        bounds.unpersist()
+        return rows.withColumn("_sub", F.lit(0))
+    side = F.broadcast(bounds) if cuts <= MAX_BROADCAST_CUTS else bounds
+    with_bounds = rows.withColumn("_k", key).join(side, keys, "left")
     return with_bounds.withColumn(
         "_sub", F.coalesce(F.size(F.filter("_bounds", lambda b: b <= F.col("_k"))), F.lit(0))
     ).drop("_k", "_bounds")
