@@ -29,6 +29,7 @@ from cropspark.functions.bands import (
     safe_ratio,
 )
 from cropspark.operators.ranking import exact_quantiles, sorted_positions
+from cropspark.session import checkpoint_root
 
 UNKNOWN = "Unknown"
 
@@ -219,7 +220,11 @@ def label_encode(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
     if not cols:
         return df
     filled = df.withColumns({c: F.coalesce(F.col(c), F.lit(MISSING_LABEL)) for c in cols})
-    codes = sorted_positions(filled, cols)
+    # Fitting the encoder is computing the code table once; it is checkpointed
+    # (one small table in the shared folder) so that the per-column joins below
+    # read it instead of recomputing the ranks each.
+    checkpoint_root(df.sparkSession)
+    codes = sorted_positions(filled, cols).checkpoint(eager=True)
     out = filled
     for i, c in enumerate(cols):
         table = codes.where(F.col("name") == c).select(
