@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cropspark.functions import semistructured as sx
+from cropspark.plans.semistructured import number_field_sql
 from cropspark.session import work_dir
 from cropspark.sources.tables import read_table
 from cropspark.streaming import telemetry
@@ -302,15 +303,9 @@ FROM sensor_data
 """
 
 
-def _sensor_temperature_sql() -> str:
-    from cropspark.plans.semistructured import _number_sql
-
-    return _number_sql("temperature")
-
-
 STREAM_SENSOR_HOURLY_SQL = f"""
 WITH r AS (
-  SELECT sensor_id, timezone('UTC', reading_time) AS reading_time, {_sensor_temperature_sql()}
+  SELECT sensor_id, timezone('UTC', reading_time) AS reading_time, {number_field_sql("temperature")}
   FROM sensor_data)
 SELECT sensor_id, time_bucket(INTERVAL 1 HOUR, reading_time) AS window_start,
        time_bucket(INTERVAL 1 HOUR, reading_time) + INTERVAL 1 HOUR AS window_end,
