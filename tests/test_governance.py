@@ -110,3 +110,20 @@ def test_audit_stream_logs_each_request_once(spark, small_dir, tmp_path):
     logged = spark.read.parquet(path)
     assert logged.count() == logged.select("request_id").distinct().count()
     assert logged.count() == spark.read.parquet(f"{small_dir}/access_requests.parquet").count()
+
+
+def test_access_decisions_on_a_stream_equal_batch(spark, small_dir, tmp_path):
+    requests_path = f"{small_dir}/access_requests.parquet"
+    batch_requests = spark.read.parquet(requests_path)
+    stream = spark.readStream.schema(batch_requests.schema).option(
+        "pathGlobFilter", "access_requests.parquet"
+    ).parquet(small_dir)
+    users = jobs.users(spark, small_dir)
+    decided = governance.access_decisions(spark, stream, users)
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    decided.writeStream.format("parquet").option("path", out).option("checkpointLocation", ckpt).trigger(
+        availableNow=True
+    ).start().awaitTermination()
+    got = spark.read.parquet(out)
+    want = governance.access_decisions(spark, batch_requests, users)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
