@@ -22,6 +22,7 @@ def changes(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def run_as_of_timestamp(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The yield table as it stood at the start of September 2025."""
     return history.state_as_of(changes(spark, base_dir), AS_OF)
 
 
@@ -40,6 +41,7 @@ AS_OF_TIMESTAMP_SQL = _state_sql("changed_at <= TIMESTAMPTZ '2025-09-01 00:00:00
 
 
 def run_as_of_offset(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The yield table thirty days (43,200 minutes) before the start of 2026."""
     return history.state_minutes_ago(changes(spark, base_dir), NOW, OFFSET_MINUTES)
 
 
@@ -49,6 +51,7 @@ AS_OF_OFFSET_SQL = _state_sql(
 
 
 def run_before_change(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The yield table just before the first change made on or after September 2025."""
     log = changes(spark, base_dir)
     return history.state_before_change(log, history.first_change_since(log, BEFORE))
 
@@ -67,6 +70,7 @@ def snapshot_copy(spark: SparkSession, log: DataFrame, name: str, path: str) ->
 
 
 def run_snapshot_copy(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Save the current yield table as the catalog table ``yield_snapshot``."""
     return snapshot_copy(spark, changes(spark, base_dir), "yield_snapshot", work_dir(spark, "yield_snapshot"))
 
 
@@ -80,6 +84,7 @@ FROM k WHERE rn = 1 AND op <> 'D'
 
 
 def run_change_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Inserts, updates and deletes of every change to the yield table."""
     return history.change_history(changes(spark, base_dir))
 
 
