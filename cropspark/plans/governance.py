@@ -19,6 +19,7 @@ def users(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def run_mask_email(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Users with the local part of their email masked."""
     return users(spark, base_dir).select("user_id", masking.mask_email(F.col("email")).alias("email"))
 
 
@@ -40,6 +41,7 @@ FROM p
 
 
 def run_mask_phone(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Users with all but the last four characters of their phone starred."""
     return users(spark, base_dir).select("user_id", masking.mask_phone(F.col("phone")).alias("phone"))
 
 
@@ -52,6 +54,7 @@ FROM app_users
 
 
 def run_mask_text(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Users with their full name masked to its first and last characters."""
     return users(spark, base_dir).select("user_id", masking.mask_text(F.col("full_name")).alias("full_name"))
 
 
@@ -65,6 +68,7 @@ FROM app_users
 
 
 def run_mask_columns(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All user columns, the sensitive ones masked by the rule their name selects."""
     return governance.mask_columns(users(spark, base_dir), SENSITIVE_COLUMNS)
 
 
@@ -77,6 +81,7 @@ FROM app_users u JOIN e USING (user_id) JOIN p USING (user_id) JOIN t USING (use
 
 
 def run_mask_financial(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Users with only the last four characters of the payout account shown."""
     return users(spark, base_dir).select(
         "user_id", masking.mask_financial(F.col("payout_account")).alias("payout_account")
     )
@@ -90,6 +95,7 @@ FROM app_users
 
 
 def run_access_decisions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether each access request is granted by the user's role."""
     return governance.access_decisions(spark, read_table(spark, base_dir, "access_requests"), users(spark, base_dir))
 
 
@@ -115,6 +121,7 @@ def audit_log(spark: SparkSession, base_dir: str, path: str) -> DataFrame:
 
 
 def run_audit_log(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every access request appended once to a day-partitioned audit table."""
     return audit_log(spark, base_dir, work_dir(spark, "audit_log"))
 
 
@@ -133,5 +140,6 @@ FROM access_requests
 
 
 def run_compliance_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Registered policies and the number of audit entries."""
     audit = audit_log(spark, base_dir, work_dir(spark, "audit_log"))
     return governance.compliance_report(spark, list(REGISTERED_POLICIES), audit)

@@ -44,6 +44,7 @@ def partition_by_year(spark: SparkSession, fact: DataFrame, path: str) -> DataFr
 
 
 def run_partition_by_year(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the fact table with one folder per harvest year and read it back."""
     return partition_by_year(spark, _fact(spark, base_dir), work_dir(spark, "fact_by_year"))
 
 
@@ -54,6 +55,7 @@ def partition_by_list(spark: SparkSession, fact: DataFrame, path: str, column: s
 
 
 def run_partition_by_list(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the fact table with one folder per region key and read it back."""
     return partition_by_list(spark, _fact(spark, base_dir), work_dir(spark, "fact_by_region"))
 
 
@@ -73,6 +75,7 @@ def bucket_by_hash(
 
 
 def run_bucket_by_hash(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Save the fact table as a catalog table in 64 buckets of yield_id."""
     return bucket_by_hash(spark, _fact(spark, base_dir), "fact_bucketed", work_dir(spark, "fact_bucketed"))
 
 
@@ -93,6 +96,7 @@ def cluster_table(
 
 
 def run_cluster_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rewrite the fact table clustered by crop and harvest date."""
     return cluster_table(spark, _fact(spark, base_dir), work_dir(spark, "fact_clustered"), ["crop_key", "time_key"])
 
 
@@ -137,6 +141,7 @@ def covering_projection(spark: SparkSession, fact: DataFrame, region: DataFrame,
 
 
 def run_covering_projection(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the six narrow sorted copies; return the region and date one."""
     paths = covering_projection(
         spark, _fact(spark, base_dir), read_table(spark, base_dir, "dim_region"), work_dir(spark, "projections")
     )
@@ -165,6 +170,7 @@ def lookup_layout(
 
 
 def run_lookup_layout(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the fact table sorted by yield_id with a Bloom filter on it."""
     return lookup_layout(spark, _fact(spark, base_dir), work_dir(spark, "fact_lookup"))
 
 
@@ -208,4 +214,5 @@ def column_statistics(spark: SparkSession, fact: DataFrame, table: str, path: st
 
 
 def run_table_statistics(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Optimizer statistics of every fact column."""
     return column_statistics(spark, _fact(spark, base_dir), "fact_analyzed", work_dir(spark, "fact_analyzed"))
