@@ -38,6 +38,7 @@ def _as_double(df: DataFrame) -> DataFrame:
 
 
 def run_impute_median_mode(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Observations with numeric nulls at the exact median and text nulls at the mode."""
     obs = observations(spark, base_dir).select(*OBSERVATION_COLUMNS)
     return _as_double(cleaning.impute_median_mode(obs, OBSERVATION_NUMERIC, OBSERVATION_TEXT))
 
@@ -74,11 +75,13 @@ IMPUTE_MEDIAN_MODE_SQL = _median_mode_sql()
 
 
 def run_fill_nulls_approx(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Observations with numeric nulls at an approximate median and text nulls as Unknown."""
     obs = observations(spark, base_dir).select(*OBSERVATION_COLUMNS)
     return cleaning.fill_nulls_approx(obs, OBSERVATION_NUMERIC, OBSERVATION_TEXT)
 
 
 def run_minmax_scale(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Observations with every numeric column rescaled to 0..1."""
     obs = observations(spark, base_dir).select(*OBSERVATION_COLUMNS)
     return _as_double(cleaning.minmax_scale(obs, OBSERVATION_NUMERIC))
 
@@ -108,6 +111,7 @@ MINMAX_SCALE_SQL = _minmax_sql()
 
 
 def run_derive_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Yield per hectare and right-closed temperature and rainfall bands per observation."""
     obs = observations(spark, base_dir)
     out = cleaning.derive_features(obs, production=PRODUCTION, area=AREA)
     return out.select("_id", "yield_per_hectare", "temp_category", "rainfall_category")
@@ -130,6 +134,7 @@ FROM crop_observations
 
 
 def run_derive_features_open(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Yield per hectare and the left-closed, open-topped temperature band per observation."""
     obs = observations(spark, base_dir)
     out = cleaning.derive_features_open(obs, production=PRODUCTION, area=AREA)
     return out.select("_id", "yield_per_hectare", "temp_category")
@@ -150,6 +155,7 @@ LABEL_COLUMNS = ["State_Name", "District_Name", "Crop_Type", "Crop", "source"]
 
 
 def run_label_encode(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Observation categories replaced by their sorted positions."""
     obs = observations(spark, base_dir).select("_id", *LABEL_COLUMNS)
     return cleaning.label_encode(obs, LABEL_COLUMNS)
 
@@ -166,6 +172,7 @@ LABEL_ENCODE_SQL = _label_sql()
 
 
 def run_clip_outliers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Observations with numeric values capped to the interquartile fences."""
     obs = observations(spark, base_dir).select(*OBSERVATION_COLUMNS)
     return _as_double(cleaning.clip_outliers(obs, OBSERVATION_NUMERIC))
 
@@ -197,6 +204,7 @@ CLIP_OUTLIERS_SQL = _clip_sql()
 
 
 def run_completeness(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cells, null cells and percent filled of the observation table."""
     return quality.completeness(observations(spark, base_dir))
 
 
@@ -217,6 +225,7 @@ COMPLETENESS_SQL = _completeness_sql()
 
 
 def run_validity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Negative production and area counts of the observation table."""
     return quality.validity(observations(spark, base_dir), production=PRODUCTION, area=AREA)
 
 
@@ -230,6 +239,7 @@ FROM crop_observations
 
 
 def run_uniqueness(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How unique yield_id is in the fact table."""
     return quality.uniqueness(read_table(spark, base_dir, "fact_crop_yield"), "yield_id")
 
 
@@ -243,6 +253,7 @@ FROM fact_crop_yield
 
 
 def run_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One-row quality report of the observation table."""
     return quality.quality_report(observations(spark, base_dir), production=PRODUCTION, area=AREA)
 
 
@@ -308,4 +319,5 @@ POLICY_VALIDATION_SQL = _policy_sql()
 
 
 def run_policy_validation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The observation table checked against the observation policy."""
     return quality.policy_validation(spark, observations(spark, base_dir), REGISTERED_POLICIES, "observation_policy")
