@@ -33,18 +33,21 @@ def vocabularies(spark: SparkSession, base_dir: str) -> fx.Vocabularies:
 # --- split and preparation steps --------------------------------------------
 
 def run_train_test_split(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each observation's side of the seeded 70/30 split, written partitioned by side."""
     out = work_dir(spark, "split")
     fx.train_test_split(observations(spark, base_dir)).write.mode("overwrite").partitionBy("split").parquet(out)
     return spark.read.parquet(out).select("_id", "split")
 
 
 def run_feature_impute(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Model features with nulls filled from the training rows."""
     obs = fx.train_test_split(observations(spark, base_dir))
     prep = fx.fit_preparation(obs.where(F.col("split") == "train"), vocabularies(spark, base_dir))
     return fx.impute_only(obs, prep).select("_id", "split", *fx.NUMERIC_FEATURES, *fx.CATEGORICAL_FEATURES)
 
 
 def run_ordinal_encode(spark: SparkSession, base_dir: str) -> DataFrame:
+    """State, season and crop as positions in the fixed vocabularies."""
     encoded = fx.ordinal_encode(observations(spark, base_dir), vocabularies(spark, base_dir))
     return encoded.select("_id", *fx.CATEGORICAL_FEATURES)
 
@@ -69,6 +72,7 @@ def unencodable_count(spark: SparkSession, base_dir: str) -> int:
 
 
 def run_standardize(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Numeric model features scaled by training mean and population deviation."""
     obs = fx.train_test_split(observations(spark, base_dir))
     scaled = fx.standardize(obs, obs.where(F.col("split") == "train"))
     return scaled.select("_id", "split", *fx.NUMERIC_FEATURES)
@@ -99,6 +103,7 @@ def feature_table(prepared: Prepared) -> DataFrame:
 
 
 def run_prepare_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Usable rows as ten prepared features and a label; saves the preparation."""
     prepared = prepare(spark, base_dir)
     root = work_dir(spark, "prepared_features")
     PipelineModel(stages=prepared.prep.stages()).write().overwrite().save(f"{root}/preparation")
@@ -115,18 +120,22 @@ def _coefficients(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 
 def run_linear_regression(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Least-squares coefficients on all usable rows."""
     return _coefficients(spark, base_dir, "linear_regression")
 
 
 def run_ridge(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ridge coefficients (strength one) on all usable rows."""
     return _coefficients(spark, base_dir, "ridge")
 
 
 def run_lasso(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lasso coefficients (strength one) on all usable rows."""
     return _coefficients(spark, base_dir, "lasso")
 
 
 def run_elastic_net(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Elastic-net coefficients (strength one, equal mix) on all usable rows."""
     return _coefficients(spark, base_dir, "elastic_net")
 
 
@@ -137,10 +146,12 @@ def _tree_predictions(spark: SparkSession, base_dir: str, name: str) -> DataFram
 
 
 def run_decision_tree(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Regression-tree predictions for every usable row."""
     return _tree_predictions(spark, base_dir, "decision_tree")
 
 
 def run_random_forest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hundred-tree forest predictions for every usable row."""
     return _tree_predictions(spark, base_dir, "random_forest")
 
 
