@@ -35,9 +35,9 @@ from pyspark.sql.window import Window
 from cropspark.sources.tables import read_table
 
 PIVOTS, PIVOT_SAMPLE = 128, 2_000
-CANDIDATES = 0.15
+CANDIDATES = 0.3
 #: Blocks with fewer candidates than this are ranked whole.
-LEAST_CANDIDATES = 400
+LEAST_CANDIDATES = 500
 BLOCK_ROWS, QUERY_ROWS = 16_384, 4_096
 NEIGHBOURS = 20
 #: Every so many ids are queries.
@@ -70,9 +70,27 @@ def _matrix(rows: pa.Table | pa.RecordBatch, width: int) -> tuple[np.ndarray, np
     return ids[order], vectors[order]
 
 
-def _pack(rows: pa.Table, pivots: np.ndarray) -> pa.Table:
-    """One row with a block's ids, vectors and inverted files."""
+def _first_copies(vectors: np.ndarray, most: int) -> np.ndarray:
+    """Which rows are among the first ``most`` of their equals."""
+    _, same = np.unique(vectors, axis=0, return_inverse=True)
+    order = np.argsort(same.ravel(), kind="stable")
+    starts = np.flatnonzero(np.diff(same.ravel()[order], prepend=-1))
+    place = np.arange(len(order)) - np.repeat(starts, np.diff(starts, append=len(order)))
+    kept = np.zeros(len(order), bool)
+    kept[order[place < most]] = True
+    return kept
+
+
+def _pack(rows: pa.Table, pivots: np.ndarray, most_copies: int | None = None) -> pa.Table:
+    """One row with a block's ids, vectors and inverted files.
+
+    Equal vectors rank by id, so with ``most_copies`` one above the wanted neighbours
+    the others can never be among them, and do not crowd out other candidates.
+    """
     ids, vectors = _matrix(rows, pivots.shape[1])
+    if most_copies:
+        kept = _first_copies(vectors, most_copies)
+        ids, vectors = ids[kept], vectors[kept]
     packed = [ids.tobytes(), vectors.tobytes(), pivot_places(vectors, pivots).tobytes()]
     return pa.table({"block": rows["block"].slice(0, 1), **{n: pa.array([v], pa.binary()) for n, v in zip(("ids", "vectors", "places"), packed)}})
 
@@ -114,15 +132,15 @@ def nearest(queries: DataFrame, vectors: DataFrame, neighbours: int = NEIGHBOURS
     distinct = dict.fromkeys(tuple(row.embedding) for row in sample if len(row.embedding) == width)
     pivots = np.array(list(distinct)[:PIVOTS]).reshape(-1, width)
 
-    def packed(rows: DataFrame, size: int) -> tuple[DataFrame, int]:
+    def packed(rows: DataFrame, size: int, most_copies: int | None) -> tuple[DataFrame, int]:
         fitting = rows.where(F.size("embedding") == width)
         blocks = -(-fitting.count() // size) or 1
         numbered = fitting.withColumn("block", F.pmod(F.xxhash64("vec_id", F.lit(1)), F.lit(blocks)))
         schema = "block long, ids binary, vectors binary, places binary"
-        return numbered.groupBy("block").applyInArrow(lambda block: _pack(block, pivots), schema), blocks
+        return numbered.groupBy("block").applyInArrow(lambda block: _pack(block, pivots, most_copies), schema), blocks
 
-    index, _ = packed(vectors, BLOCK_ROWS)
-    asked, packs = packed(queries, QUERY_ROWS)
+    index, _ = packed(vectors, BLOCK_ROWS, neighbours + 1)
+    asked, packs = packed(queries, QUERY_ROWS, None)
     asked = asked.select(F.col("block").alias("pack"), *(F.col(name).alias(f"query_{name}") for name in ("ids", "vectors", "places")))
     # Each block is sent to each pack of queries.
     met = index.withColumn("pack", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(packs - 1).cast("long")))).join(asked, "pack")
