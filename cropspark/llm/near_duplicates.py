@@ -32,6 +32,7 @@ from hashlib import blake2b
 from zlib import crc32
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,6 +45,9 @@ SAMPLED = 2
 SKETCHES = 32
 MIN_SIMILARITY = 0.8
 
+#: Marks for ids whose texts are compared (half a megabyte).
+ID_BUCKETS = 1 << 22
+
 #: Half width of the first band; wider ones follow only where it cannot decide.
 BAND = 16
 #: Pairs aligned side by side, and array cells handled at once.
@@ -210,6 +214,24 @@ def connected(links: DataFrame, path: str) -> DataFrame:
         links = smaller.union(lowest.select("node", F.col("low").alias("to"))).distinct()
 
 
+def _only_likely(texts: DataFrame, needed: DataFrame) -> DataFrame:
+    """``texts`` without most of the rows that are not in ``needed``, so that a join shuffles few of them.
+
+    Marks the hash buckets of the needed ids, at most ``ID_BUCKETS``, and lets their rows pass.
+    """
+    bucket = F.pmod(F.xxhash64("doc_id"), F.lit(ID_BUCKETS))
+    marked = np.zeros(ID_BUCKETS, bool)
+    marked[needed.select(bucket.alias("bucket")).distinct().toPandas()["bucket"].to_numpy(np.int64)] = True
+    packed = np.packbits(marked)
+
+    @F.pandas_udf("boolean")
+    def is_marked(buckets: pd.Series) -> pd.Series:
+        numbers = buckets.to_numpy()
+        return pd.Series((packed[numbers >> 3] >> (7 - (numbers & 7)) & 1).astype(bool))
+
+    return texts.where(is_marked(bucket))
+
+
 def duplicate_classes(docs: DataFrame) -> DataFrame:
     """doc_id and class_id of every document; class_id is the smallest doc_id of its class."""
     spark, path = docs.sparkSession, work_dir(docs.sparkSession, "near-duplicates")
@@ -222,7 +244,8 @@ def duplicate_classes(docs: DataFrame) -> DataFrame:
     candidate_pairs(distinct).write.parquet(f"{path}/pairs")
     pairs = spark.read.parquet(f"{path}/pairs")
     needed = pairs.select(F.explode(F.array("node", "to")).alias("doc_id")).distinct()
-    texts.join(needed, "doc_id", "left_semi").dropDuplicates(["doc_id"]).write.parquet(f"{path}/texts")
+    likely = _only_likely(texts, needed)
+    likely.join(needed, "doc_id", "left_semi").dropDuplicates(["doc_id"]).write.parquet(f"{path}/texts")
     words = spark.read.parquet(f"{path}/texts")
     for column in ("node", "to"):
         pairs = pairs.join(words.select(F.col("doc_id").alias(column), F.col("text").alias(f"{column}_text")), column)
