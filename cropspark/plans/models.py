@@ -17,7 +17,7 @@ from cropspark.session import checkpoint_root, work_dir
 from cropspark.sources.files import OBSERVATION_SCHEMA
 from cropspark.sources.tables import read_table
 from cropspark.streaming.jobs import start_stream
-from cropspark.streaming.sources import stream_files
+from cropspark.streaming.sources import stream_table
 
 AREA = "Area_in_hectares"
 
@@ -267,7 +267,7 @@ def run_stream_score_production(spark: SparkSession, base_dir: str) -> DataFrame
     """Score observation files as they land, with the model loaded once for the query."""
     root = work_dir(spark, "production_scoring")
     model = PipelineModel.load(f"{trained_root(spark, base_dir)}/model")
-    stream = stream_files(spark, base_dir, OBSERVATION_SCHEMA, "parquet", "crop_observations.parquet")
+    stream = stream_table(spark, base_dir, "crop_observations", OBSERVATION_SCHEMA)
     scored = score(model, stream, vocabularies(spark, base_dir))
     start_stream(scored, "parquet", f"{root}/_checkpoint", f"{root}/rows").awaitTermination()
     return spark.read.parquet(f"{root}/rows")

@@ -20,7 +20,7 @@ from cropspark.plans.semistructured import number_field_sql
 from cropspark.session import work_dir
 from cropspark.sources.tables import read_table
 from cropspark.streaming import telemetry
-from cropspark.streaming.sources import SENSOR_SCHEMA, stream_files, stream_message_files
+from cropspark.streaming.sources import MESSAGE_SCHEMA, SENSOR_SCHEMA, stream_table
 
 OUTPUT_MODES = ("append", "update", "complete")
 
@@ -120,8 +120,12 @@ def read_batches(spark: SparkSession, path: str, latest_only: bool = False, sche
     return df.drop("batch")
 
 
-def publish_to_kafka(records: DataFrame, bootstrap_servers: str, topic: str, checkpoint: str, output_mode: str = "append") -> StreamingQuery:
-    """Publish (key, value) text records to a topic (needs the Kafka connector)."""
+def publish_to_kafka(records: DataFrame, bootstrap_servers: str, topic: str, checkpoint: str, output_mode: str = "update") -> StreamingQuery:
+    """Publish (key, value) text records to a topic (needs the Kafka connector).
+
+    Records of windows without a watermark change while messages come in; update mode
+    publishes each change under the window's key. Append mode needs a watermark.
+    """
     return start_stream(
         records.select(F.col("key").cast("string"), F.col("value").cast("string")),
         "kafka",
@@ -133,18 +137,18 @@ def publish_to_kafka(records: DataFrame, bootstrap_servers: str, topic: str, che
 
 # --- jobs over the exported topic and sensor landings -----------------------
 
-MESSAGES_GLOB = "field_messages.parquet"
-SENSORS_GLOB = "sensor_data.parquet"
-DEDUP_WATERMARK = "1 day"
-
-
 def messages(spark: SparkSession, base_dir: str) -> DataFrame:
-    return stream_message_files(spark, base_dir, MESSAGES_GLOB)
+    return stream_table(spark, base_dir, "field_messages", MESSAGE_SCHEMA)
+
 
+def ingest_messages(spark: SparkSession, source: DataFrame, root: str, watermark: str | None = None) -> StreamingQuery:
+    """Parse distinct messages into typed rows and a quarantine, resuming from the checkpoint.
 
-def ingest_messages(spark: SparkSession, source: DataFrame, root: str) -> StreamingQuery:
-    """Parse distinct messages into typed rows and a quarantine, resuming from the checkpoint."""
-    distinct = telemetry.distinct_messages(source, DEDUP_WATERMARK)
+    Every message is kept however late its file lands, so the state remembers the key of
+    every message. A ``watermark`` on the broker's time bounds the state, at the price of
+    dropping messages that come later than that.
+    """
+    distinct = telemetry.distinct_messages(source, watermark)
     outputs = {
         "rows": lambda b: telemetry.parse_messages(b)[0],
         "quarantine": lambda b: telemetry.parse_messages(b)[1],
@@ -167,7 +171,7 @@ def run_stream_filter(spark: SparkSession, base_dir: str, threshold: float = 40.
 
 
 def region_window_stream(spark: SparkSession, base_dir: str, watermark: str | None = None) -> DataFrame:
-    parsed, _ = telemetry.parse_messages(telemetry.distinct_messages(messages(spark, base_dir), DEDUP_WATERMARK))
+    parsed, _ = telemetry.parse_messages(telemetry.distinct_messages(messages(spark, base_dir)))
     return telemetry.hourly_region_stats(parsed, watermark)
 
 
@@ -184,7 +188,7 @@ def run_stream_kafka_records(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def run_stream_join(spark: SparkSession, base_dir: str) -> DataFrame:
     root = work_dir(spark, "telemetry_regions")
-    parsed, _ = telemetry.parse_messages(telemetry.distinct_messages(messages(spark, base_dir), DEDUP_WATERMARK))
+    parsed, _ = telemetry.parse_messages(telemetry.distinct_messages(messages(spark, base_dir)))
     enriched = telemetry.enrich_with_region(parsed, read_table(spark, base_dir, "dim_region"))
     start_stream(enriched, "parquet", f"{root}/_checkpoint", f"{root}/rows").awaitTermination()
     return spark.read.parquet(f"{root}/rows")
@@ -202,7 +206,7 @@ def run_stream_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def sensors(spark: SparkSession, base_dir: str) -> DataFrame:
-    return stream_files(spark, base_dir, SENSOR_SCHEMA, "parquet", SENSORS_GLOB)
+    return stream_table(spark, base_dir, "sensor_data", SENSOR_SCHEMA)
 
 
 def run_stream_files(spark: SparkSession, base_dir: str) -> DataFrame:

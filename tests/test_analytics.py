@@ -18,8 +18,6 @@ CASES = [
     (analytics.run_next_yield, analytics.NEXT_YIELD_SQL),
     (analytics.run_crop_ranking, analytics.CROP_RANKING_SQL),
     (analytics.run_running_production, analytics.RUNNING_PRODUCTION_SQL),
-    (analytics.run_weather_impact, analytics.WEATHER_IMPACT_SQL),
-    (analytics.run_soil_fertility, analytics.SOIL_FERTILITY_SQL),
     (analytics.run_top_crops_best_district, analytics.TOP_CROPS_BEST_DISTRICT_SQL),
     (dashboard.run_headline_stats, dashboard.HEADLINE_STATS_SQL),
     (dashboard.run_category_share, dashboard.CATEGORY_SHARE_SQL),
@@ -186,3 +184,37 @@ def test_hot_chunks_are_cut_to_bounded_pieces(spark):
     sizes = [r[0] for r in cut.groupBy("g", "_chunk", "_sub").count().select("count").collect()]
     assert sum(sizes) == 9000
     assert max(sizes) < 1000  # without cutting, the chunk holding the hot id has 3,900 rows
+
+
+def _small_star(spark):
+    fact = spark.createDataFrame(
+        [(1, 1, 1, Decimal(2)), (1, 1, 1, Decimal(4)), (1, 2, 1, Decimal(9)), (2, 1, 2, Decimal(5)), (3, 1, 1, Decimal(7))],
+        "weather_key long, crop_key long, soil_key long, yield_per_hectare decimal(10,2)",
+    )
+    crop = spark.createDataFrame([(1, "Rice"), (2, "Maize")], "crop_key long, crop_name string")
+    weather = spark.createDataFrame(
+        [(1, "Sunny", 30, 10), (2, "Sunny", 20, 0), (3, None, 10, 5)],
+        "weather_key long, weather_condition string, temperature_celsius int, rainfall_mm int",
+    )
+    soil = spark.createDataFrame(
+        [(1, "Clay", 7, 10, 20, 30), (2, "Loam", 6, 11, 19, 30)],
+        "soil_key long, soil_type string, ph_level int, nitrogen_content int, phosphorus_content int, potassium_content int",
+    )
+    return Star(fact, crop, None, weather, None, soil)
+
+
+def test_weather_impact_example(spark):
+    rows = analytics.weather_impact(_small_star(spark)).collect()
+    # Means 3, 9 and 5 of the sunny groups; their mean is 17/3. Weather without a condition is left out.
+    got = [(r.temperature_celsius, r.crop_name, r.avg_yield, round(r.deviation_from_avg, 6)) for r in rows]
+    assert got == [(20, "Rice", 5.0, -0.666667), (30, "Maize", 9.0, 3.333333), (30, "Rice", 3.0, -2.666667)]
+
+
+def test_soil_fertility_example(spark):
+    rows = analytics.soil_fertility(_small_star(spark)).collect()
+    got = [(r.crop_name, r.soil_type, round(r.avg_yield, 6), r.sample_count, r.min_n, r.max_n, r.min_p, r.max_p) for r in rows]
+    assert got == [
+        ("Maize", "Clay", 9.0, 1, 10, 10, 20, 20),
+        ("Rice", "Loam", 5.0, 1, 10, 11, 19, 20),
+        ("Rice", "Clay", 4.333333, 3, 10, 11, 19, 20),
+    ]

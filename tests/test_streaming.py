@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cropspark.sources.tables import read_table
 from cropspark.streaming import jobs, telemetry
 from cropspark.streaming.sources import SENSOR_SCHEMA, stream_files
+from tests.conftest import rows_multiset
 
 
 def _ms(df):
@@ -43,7 +44,8 @@ def test_filter_window_join_equal_batch(spark, base):
     assert _ms(jobs.run_stream_filter(spark, base)) == _ms(telemetry.hot_messages(parsed_all))
     parsed, _ = telemetry.parse_messages(raw.dropDuplicates(["topic", "partition", "offset"]))
     stats = jobs.run_stream_window(spark, base)
-    assert _ms(stats) == _ms(telemetry.hourly_region_stats(parsed))
+    # The last digit of a floating mean depends on the order in which rows are added up.
+    assert rows_multiset(stats.collect()) == rows_multiset(telemetry.hourly_region_stats(parsed).collect())
     region = read_table(spark, base, "dim_region")
     assert _ms(jobs.run_stream_join(spark, base)) == _ms(telemetry.enrich_with_region(parsed, region))
     records = jobs.run_stream_kafka_records(spark, base)
@@ -157,3 +159,29 @@ def test_sensor_gaps_stream_equals_batch_for_final_gaps(spark, base):
     # Gaps ending within the lateness window of the newest reading are not final yet.
     assert _ms(got.where(F.col("gap_end") <= F.lit(cut))) == _ms(want)
     assert got.where(F.col("gap_end") > F.lit(cut)).count() <= semistructured.sensor_gaps(raw).count() - want.count()
+
+
+def test_messages_that_land_late_are_kept(spark, small_dir, tmp_path):
+    # The table is a folder of part files, the newer half of the messages landing first.
+    raw = _batch_messages(spark, small_dir)
+    middle = raw.selectExpr("percentile_approx(unix_micros(timestamp), 0.5) AS m").first().m
+    newer = F.unix_micros("timestamp") >= middle
+    table, root = str(tmp_path / "field_messages.parquet"), str(tmp_path / "rows")
+    for half in (newer, ~newer):
+        raw.where(half).repartition(3).write.mode("append").parquet(table)
+        jobs.ingest_messages(spark, jobs.messages(spark, str(tmp_path)), root).awaitTermination()
+    want, quarantine = telemetry.parse_messages(raw.dropDuplicates(["topic", "partition", "offset"]))
+    assert _ms(jobs.read_batches(spark, f"{root}/rows")) == _ms(want)
+    assert jobs.read_batches(spark, f"{root}/quarantine").count() == quarantine.count()
+
+
+def test_streamed_csv_reads_like_batch_csv(spark, tmp_path):
+    from cropspark.sources.files import read_files, write_files
+
+    # Values made up to hold every character that CSV has to quote.
+    rows = [("a,b", 'say "x"'), ("two\nlines", " blank "), (None, "z")]
+    df = spark.createDataFrame(rows, "a string, b string")
+    write_files(df, str(tmp_path / "in"), "csv")
+    stream = stream_files(spark, str(tmp_path / "in"), df.schema, "csv")
+    jobs.start_stream(stream, "parquet", str(tmp_path / "c"), str(tmp_path / "out")).awaitTermination()
+    assert _ms(spark.read.parquet(str(tmp_path / "out"))) == _ms(read_files(spark, str(tmp_path / "in"), "csv", df.schema))
