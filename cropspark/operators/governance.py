@@ -75,12 +75,13 @@ def append_audit(spark: SparkSession, requests: DataFrame, path: str) -> None:
 
     The table is partitioned by event_date. New rows are anti-joined with the
     logged rows on (event_date, request_id), so a rerun of the same batch, or a
-    stream batch replayed after a failure, logs nothing twice; the join on the
-    partition column lets Spark read only the dates present in the batch.
+    stream batch replayed after a failure, logs nothing twice. Only the partitions
+    of the days in the batch are read.
     """
     entries = audit_entries(requests)
+    days = [row.event_date for row in entries.select("event_date").distinct().collect()]
     try:
-        logged = spark.read.parquet(path).select("event_date", "request_id")
+        logged = spark.read.parquet(path).where(F.col("event_date").isin(days)).select("event_date", "request_id")
         fresh = entries.join(logged, ["event_date", "request_id"], "left_anti")
     except Exception as err:  # a missing table means nothing is logged yet
         if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):

@@ -228,6 +228,8 @@ def seasonal_production(star: Star) -> DataFrame:
     wide = joined.groupBy("crop_name").pivot("season").agg(F.sum("production_tons"))
     seasons = [c for c in wide.columns if c != "crop_name"]
     zero = F.lit(0).cast("decimal(20,2)")
+    if not seasons:  # no harvest meets a season: there is nothing to unpivot
+        return wide.select(F.lit(None).cast("string").alias("season"), "crop_name", zero.alias("production")).limit(0)
     long = wide.unpivot("crop_name", [F.col(f"`{s}`").alias(s) for s in seasons], "season", "production")
     return long.select(
         "season", "crop_name", F.coalesce(F.col("production"), zero).cast("decimal(20,2)").alias("production")

@@ -218,3 +218,11 @@ def test_soil_fertility_example(spark):
         ("Rice", "Loam", 5.0, 1, 10, 11, 19, 20),
         ("Rice", "Clay", 4.333333, 3, 10, 11, 19, 20),
     ]
+
+
+def test_seasonal_production_of_an_empty_fact(spark, small_dir):
+    from dataclasses import replace
+
+    star = Star.load(spark, small_dir)
+    empty = dashboard.seasonal_production(replace(star, fact=star.fact.limit(0)))
+    assert empty.columns == ["season", "crop_name", "production"] and empty.count() == 0
