@@ -34,7 +34,10 @@ def percent_of(part: str | Column, whole: str | Column) -> Column:
 
 
 def half_even(c: str | Column, scale: int = 2) -> Column:
-    """Round half to even, as Python's ``round`` does for the shown figures."""
+    """Round half to even the number as it is written: 2.665 gives 2.66 and 2.675 gives 2.68.
+
+    Python's ``round`` looks at the binary value, a little below 2.675, and gives 2.67.
+    """
     return F.bround(col_of(c), scale)
 
 

@@ -7,7 +7,8 @@ ordering (one year, and a range of ``chunk_width`` ids within it). Each chunk is
 windowed on its own; the few rows a chunk needs from its neighbours (the last
 ``before`` rows of earlier chunks and the first ``after`` rows of later ones) are
 taken from a small per-chunk summary and joined back on the chunk key, which is
-the key the main rows are already partitioned by.
+the key the main rows are already partitioned by. The windowed rows are stored once
+in the checkpoint folder, and both the summary and the result are read from there.
 """
 
 from __future__ import annotations
@@ -15,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cropspark.session import checkpoint_root
+
 
 def _null_safe_keys(df: DataFrame, cols: list[str]) -> tuple[DataFrame, list[str]]:
     """Add non-null stand-ins for possibly-null grouping columns.
@@ -34,10 +37,6 @@ def _null_safe_keys(df: DataFrame, cols: list[str]) -> tuple[DataFrame, list[str
     return df, keys
 
 
-# Largest number of sampled cut points that is joined to the rows by broadcast.
-MAX_BROADCAST_CUTS = 1_000_000
-
-
 def _split_hot_chunks(
     rows: DataFrame, keys: list[str], order: list[str], max_rows: int, fraction: float, seed: int
 ) -> DataFrame:
@@ -49,10 +48,8 @@ def _split_hot_chunks(
     contiguous in the ordering, so the stitching at chunk edges is unchanged.
     Chunks that are not too large, and rows of chunks the sample missed, get 0.
 
-    The cut points are joined to the rows before their one shuffle: by
-    broadcast when there are at most ``MAX_BROADCAST_CUTS`` of them (counted
-    first), by a shuffled join beyond that; with no oversized chunk there is no
-    join at all.
+    The cut points are kept before they are joined to the rows, so Spark knows
+    their size when it picks the join; with no oversized chunk there is no join.
     """
     key = F.struct(*[F.col(c) for c in order])
     sample = rows.select(*keys, key.alias("_k")).sample(False, fraction, seed)
@@ -66,12 +63,10 @@ def _split_hot_chunks(
         .agg(F.sort_array(F.collect_list("_k")).alias("_bounds"))
         .persist()
     )
-    cuts = bounds.agg(F.sum(F.size("_bounds"))).first()[0] or 0
-    if cuts == 0:
+    if bounds.count() == 0:
         bounds.unpersist()
         return rows.withColumn("_sub", F.lit(0))
-    side = F.broadcast(bounds) if cuts <= MAX_BROADCAST_CUTS else bounds
-    with_bounds = rows.withColumn("_k", key).join(side, keys, "left")
+    with_bounds = rows.withColumn("_k", key).join(bounds, keys, "left")
     return with_bounds.withColumn(
         "_sub", F.coalesce(F.size(F.filter("_bounds", lambda b: b <= F.col("_k"))), F.lit(0))
     ).drop("_k", "_bounds")
@@ -86,6 +81,7 @@ def with_neighbours(
     before: int = 2,
     after: int = 1,
     chunk_width: int = 1 << 20,
+    chunk_rows: int = 1 << 20,
     tie_cols: tuple[str, ...] = (),
     split_hot: bool = True,
     sample_fraction: float = 0.01,
@@ -98,7 +94,7 @@ def with_neighbours(
     ends of the group. The result is the same as one window per group.
 
     With ``split_hot``, chunks that a sample shows to hold more than about
-    ``chunk_width`` rows (for instance many copies of one id) are cut further,
+    ``chunk_rows`` rows (for instance many copies of one id) are cut further,
     using a per-row tiebreak so that even identical rows can be spread over
     several tasks.
     """
@@ -121,7 +117,7 @@ def with_neighbours(
         # interchangeable, so any fixed order among them gives the same values.
         rows = rows.withColumn("_u", F.monotonically_increasing_id())
         order_cols.append("_u")
-        rows = _split_hot_chunks(rows, [*gkeys, *chunk], order_cols, chunk_width, sample_fraction, seed=17)
+        rows = _split_hot_chunks(rows, [*gkeys, *chunk], order_cols, chunk_rows, sample_fraction, seed=17)
         chunk = [*chunk, "_sub"]
 
     order = [F.col(c).asc_nulls_first() for c in order_cols]
@@ -135,6 +131,9 @@ def with_neighbours(
     for k in range(1, after + 1):
         rows = rows.withColumn(f"_lead{k}", F.lead(value_col, k).over(w))
 
+    checkpoint_root(df.sparkSession)
+    rows = rows.checkpoint()
+
     # Per chunk: its first `after` and last `before` values, in order.
     edge = rows.filter((F.col("_rn") <= after) | (F.col("_rn") > F.col("_cnt") - before))
     summary = edge.groupBy(*gkeys, *chunk).agg(

@@ -62,9 +62,18 @@ def run_partition_by_list(spark: SparkSession, base_dir: str) -> DataFrame:
 def bucket_by_hash(
     spark: SparkSession, fact: DataFrame, table: str, path: str, column: str = "yield_id", buckets: int = 64
 ) -> DataFrame:
-    """Save as a catalog table hashed into ``buckets`` buckets by ``column``."""
+    """Save as a catalog table hashed into ``buckets`` buckets by ``column``.
+
+    Rows are dealt by bucket before they are written, so a bucket is about one file
+    and not one for every writing task; adaptive execution splits large buckets over
+    several tasks. Choose ``buckets`` so that one task can read a whole bucket.
+    """
+    bucket = F.pmod(F.hash(column), F.lit(buckets))
     (
-        fact.write.mode("overwrite")
+        fact.withColumn("_bucket", bucket)
+        .hint("rebalance", "_bucket")
+        .drop("_bucket")
+        .write.mode("overwrite")
         .bucketBy(buckets, column)
         .sortBy(column)
         .option("path", path)
@@ -114,20 +123,28 @@ DESCENDING = {"production_by_year"}
 
 
 def covering_projection(spark: SparkSession, fact: DataFrame, region: DataFrame, root: str) -> dict[str, str]:
-    """Write the six narrow sorted copies under ``root``; returns their paths."""
+    """Write the six narrow sorted copies under ``root``; returns their paths.
+
+    Every copy has one row per fact row: facts without a region keep null state and
+    district, and a region key that stands twice counts once (its smallest names).
+    Files hold ranges of the sort keys that do not overlap, per year where the path
+    is by year; ties are ordered by yield_id, so many rows of one key spread over files.
+    """
+    names = region.groupBy("region_key").agg(F.min(F.struct("state_name", "district")).alias("_names"))
     paths = {}
     for name, (keys, included) in ACCESS_PATHS.items():
         src = fact
         if name == "state_district":
-            src = fact.join(region.select("region_key", "state_name", "district"), "region_key")
+            src = fact.join(names, "region_key", "left").select(fact["*"], "_names.*")
         cols = list(dict.fromkeys([*keys, *included]))
         desc = name in DESCENDING
         order = [F.col(k).desc_nulls_last() if desc else F.col(k).asc_nulls_first() for k in keys]
+        order.append(F.col("yield_id").asc_nulls_first())
         path = f"{root}/{name}"
         if name in PER_YEAR:
             narrow = with_harvest_year(src).select(*cols, "year")
             (
-                narrow.hint("rebalance", "year")
+                narrow.repartitionByRange("year", *order)
                 .sortWithinPartitions("year", *order)
                 .write.mode("overwrite")
                 .partitionBy("year")

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cropspark.functions.numeric import half_even
@@ -30,6 +30,16 @@ def vocabularies(spark: SparkSession, base_dir: str) -> fx.Vocabularies:
     return fx.vocabularies_from_dimensions(read_table(spark, base_dir, "dim_region"), read_table(spark, base_dir, "dim_crop"))
 
 
+def _store_counted(spark: SparkSession, rows: DataFrame, left_out: Column, root: str) -> DataFrame:
+    """Write ``rows`` and, counted in the same pass, how many of them ``left_out`` holds for."""
+    counts = Observation()
+    seen = [F.count(F.lit(1)).alias("total_rows"), F.count_if(left_out).alias("left_out_rows")]
+    rows.observe(counts, *seen).write.parquet(f"{root}/rows")
+    found = (counts.get["total_rows"], counts.get["left_out_rows"])
+    spark.createDataFrame([found], "total_rows long, left_out_rows long").write.parquet(f"{root}/counts")
+    return spark.read.parquet(f"{root}/rows")
+
+
 # --- split and preparation steps --------------------------------------------
 
 def run_train_test_split(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -47,9 +57,17 @@ def run_feature_impute(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def run_ordinal_encode(spark: SparkSession, base_dir: str) -> DataFrame:
-    """State, season and crop as positions in the fixed vocabularies."""
+    """State, season and crop as positions in the fixed vocabularies.
+
+    Rows with a null or unknown category are counted in the table ``counts`` beside the result.
+    """
     encoded = fx.ordinal_encode(observations(spark, base_dir), vocabularies(spark, base_dir))
-    return encoded.select("_id", *fx.CATEGORICAL_FEATURES)
+    codes = encoded.select("_id", *fx.CATEGORICAL_FEATURES)
+    return _store_counted(spark, codes, _unencodable(), work_dir(spark, "ordinal_codes"))
+
+
+def _unencodable() -> Column:
+    return F.col("State_Name").isNull() | F.col("Crop_Type").isNull() | F.col("Crop").isNull()
 
 
 ORDINAL_ENCODE_SQL = """
@@ -66,11 +84,6 @@ FROM crop_observations o, s, c
 """
 
 
-def unencodable_count(spark: SparkSession, base_dir: str) -> int:
-    encoded = run_ordinal_encode(spark, base_dir)
-    return encoded.where(F.col("State_Name").isNull() | F.col("Crop_Type").isNull() | F.col("Crop").isNull()).count()
-
-
 def run_standardize(spark: SparkSession, base_dir: str) -> DataFrame:
     """Numeric model features scaled by training mean and population deviation."""
     obs = fx.train_test_split(observations(spark, base_dir))
@@ -257,10 +270,20 @@ def unscorable_rows(rows: DataFrame, vocab: fx.Vocabularies) -> int:
     return rows.where(~fx.encodable(rows, vocab)).count()
 
 
+def predict_production(spark: SparkSession, base_dir: str, model_path: str, root: str) -> DataFrame:
+    """Score the observations with the model saved at ``model_path``; fails if there is none.
+
+    Writes the predictions to ``rows`` under ``root`` and to ``counts`` how many rows could not be scored.
+    """
+    model = PipelineModel.load(model_path)
+    scored = score(model, observations(spark, base_dir), vocabularies(spark, base_dir))
+    return _store_counted(spark, scored, F.col("predicted_production").isNull(), root)
+
+
 def run_predict_production(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Score the observations with the latest saved model, loaded once."""
-    model = PipelineModel.load(f"{trained_root(spark, base_dir)}/model")
-    return score(model, observations(spark, base_dir), vocabularies(spark, base_dir))
+    """Score the observations with the latest saved model, training one only where none was ever saved."""
+    model_path = f"{trained_root(spark, base_dir)}/model"
+    return predict_production(spark, base_dir, model_path, work_dir(spark, "predictions"))
 
 
 def run_stream_score_production(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -329,15 +329,23 @@ def run_build_star(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # --- normalized warehouse --------------------------------------------------
 
+def one_row_per_key(dim: DataFrame, key: str) -> DataFrame:
+    """The smallest row of every key that is not null."""
+    rest = [c for c in dim.columns if c != key]
+    rows = dim.where(F.col(key).isNotNull()).groupBy(key).agg(F.min(F.struct(*rest)).alias("_row"))
+    return rows.select(key, "_row.*").select(*dim.columns)
+
+
 def build_normalized(star: Star) -> dict[str, DataFrame]:
     """Split the star's dimensions into hierarchies and re-key the fact.
 
     Crop: category -> sub-category (category and growing season) -> crop.
-    Region: climate zone; state -> district. Soil: soil type -> soil profile.
-    Each level's key hashes its full parent path, so equal names under
-    different parents stay apart.
+    Region: climate zone; state -> district. Soil: soil type -> subtype (one soil
+    profile). Each level's key hashes its full parent path, so equal names under
+    different parents stay apart. The fact points to the lowest levels and to the
+    crop's sub-category. Each level has one row per key, so joining it adds no facts.
     """
-    crop = star.crop
+    crop = one_row_per_key(star.crop, "crop_key")
     category = crop.select(surrogate_key("crop_category").alias("category_key"), F.col("crop_category").alias("category_name")).distinct()
     sub = crop.select(
         surrogate_key("crop_category", "growing_season").alias("sub_category_key"),
@@ -352,7 +360,7 @@ def build_normalized(star: Star) -> dict[str, DataFrame]:
         "crop_name",
         "expected_yield_per_hectare",
     )
-    region = star.region
+    region = one_row_per_key(star.region, "region_key")
     zone = region.select(surrogate_key("climate_zone").alias("climate_zone_key"), F.col("climate_zone").alias("climate_zone_name")).distinct()
     state = region.select(surrogate_key("state_name").alias("state_key"), "state_name").distinct()
     district = region.select(
@@ -364,9 +372,10 @@ def build_normalized(star: Star) -> dict[str, DataFrame]:
         "longitude",
         surrogate_key("climate_zone").alias("climate_zone_key"),
     )
-    soil_type = star.soil.select(surrogate_key("soil_type").alias("soil_type_key"), F.col("soil_type").alias("soil_type_name")).distinct()
-    soil = star.soil.select(
-        "soil_key",
+    profiles = one_row_per_key(star.soil, "soil_key")
+    soil_type = profiles.select(surrogate_key("soil_type").alias("soil_type_key"), F.col("soil_type").alias("soil_type_name")).distinct()
+    soil = profiles.select(
+        F.col("soil_key").alias("soil_subtype_key"),
         "soil_id",
         surrogate_key("soil_type").alias("soil_type_key"),
         "ph_level",
@@ -375,13 +384,14 @@ def build_normalized(star: Star) -> dict[str, DataFrame]:
         "potassium_content",
         "organic_matter_percent",
     )
-    fact = star.fact.select(
+    fact = star.fact.join(crop_level.select("crop_key", "sub_category_key"), "crop_key", "left").select(
         "yield_id",
         "crop_key",
+        "sub_category_key",
         F.col("region_key").alias("district_key"),
         "weather_key",
         "time_key",
-        "soil_key",
+        F.col("soil_key").alias("soil_subtype_key"),
         "production_tons",
         "area_hectares",
         "yield_per_hectare",
@@ -395,9 +405,9 @@ def build_normalized(star: Star) -> dict[str, DataFrame]:
         "dim_region_state": state,
         "dim_region_district": district,
         "dim_soil_type": soil_type,
-        "dim_soil": soil,
-        "dim_weather": star.weather,
-        "dim_time": star.time,
+        "dim_soil_subtype": soil,
+        "dim_weather": one_row_per_key(star.weather, "weather_key"),
+        "dim_time": one_row_per_key(star.time, "time_key"),
         "fact_crop_yield": fact,
     }
 

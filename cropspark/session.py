@@ -69,12 +69,14 @@ def scale_settings(input_bytes: int, cores: int) -> dict[str, str]:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster the setting is required. A single-machine session (``local``
+    Outputs stay there after the session ends, so a later session finds, for
+    example, a saved model. On a cluster the setting is required. A single-machine session (``local``
     master) without it gets a private temporary folder, since there the driver's
     disk is the only disk.
     """
     sc = spark.sparkContext
-    root = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
+    # Spark's own checkpoint folder lies below the configured one, under a new name in every session.
+    root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root and sc.master.startswith("local"):
         root = tempfile.mkdtemp(prefix="cropspark-")
         sc.setCheckpointDir(root)

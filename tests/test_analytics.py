@@ -16,6 +16,7 @@ CASES = [
     (analytics.run_yield_by_region, analytics.YIELD_BY_REGION_SQL),
     (analytics.run_yield_trend, analytics.YIELD_TREND_SQL),
     (analytics.run_next_yield, analytics.NEXT_YIELD_SQL),
+    (analytics.run_yield_trend_by_year, analytics.YIELD_TREND_BY_YEAR_SQL),
     (analytics.run_crop_ranking, analytics.CROP_RANKING_SQL),
     (analytics.run_running_production, analytics.RUNNING_PRODUCTION_SQL),
     (analytics.run_top_crops_best_district, analytics.TOP_CROPS_BEST_DISTRICT_SQL),

@@ -70,6 +70,8 @@ def test_bucketed_scan_needs_no_shuffle(spark, small_dir):
     layout.run_bucket_by_hash(spark, small_dir)
     plan = spark.table("fact_bucketed").groupBy("yield_id").count()._jdf.queryExecution().executedPlan().toString()
     assert "Exchange hashpartitioning" not in plan
+    files = {r[0] for r in spark.table("fact_bucketed").select(F.input_file_name()).distinct().collect()}
+    assert len(files) <= 64
 
 
 def test_projection_paths_written(spark, small_dir, tmp_path):
@@ -81,6 +83,22 @@ def test_projection_paths_written(spark, small_dir, tmp_path):
         assert os.path.isdir(_local(p))
 
 
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_projections_have_one_row_per_fact_in_sorted_files(spark, which, request, tmp_path):
+    base = request.getfixturevalue(which)
+    fact = spark.read.parquet(f"{base}/fact_crop_yield.parquet")
+    region = spark.read.parquet(f"{base}/dim_region.parquet")
+    n = fact.count()
+    for name, path in layout.covering_projection(spark, fact, region, str(tmp_path)).items():
+        copy = spark.read.parquet(path)
+        assert copy.count() == n, name
+        # Within a year's folder or the whole copy, no file starts before another one ends.
+        key, by = layout.ACCESS_PATHS[name][0][0], ["year"] if name in layout.PER_YEAR else []
+        files = copy.where(F.col(key).isNotNull()).groupBy(*by, F.input_file_name().alias("f")).agg(F.min(key).alias("lo"), F.max(key).alias("hi"))
+        ranges = sorted((tuple(r[b] or 0 for b in by), r.lo, r.hi) for r in files.collect())
+        assert all(a[0] != b[0] or a[2] <= b[1] for a, b in zip(ranges, ranges[1:])), name
+
+
 def test_table_statistics_equal_brute_force(spark, small_dir):
     stats = {r.column_name: r for r in layout.run_table_statistics(spark, small_dir).collect()}
     fact = spark.read.parquet(f"{small_dir}/fact_crop_yield.parquet").toPandas()

@@ -99,7 +99,7 @@ def test_rounding_of_shown_figures(spark):
     df = spark.createDataFrame([("x", 1.004, 0.1), ("y", 2.675, 0.0), ("z", None, 1.0)],
                                "_id string, p double, Area_in_hectares double")
     got = {r._id: (r.production, r.yield_per_hectare) for r in jobs.predict_yield(df, "p").collect()}
-    assert got["x"] == (1.0, 10.0) and got["y"][1] is None and got["z"] == (None, None)
+    assert got["x"] == (1.0, 10.0) and got["y"] == (2.68, None) and got["z"] == (None, None)
 
 
 def test_training_job_saves_a_reloadable_winner(spark, small_dir, tmp_path):

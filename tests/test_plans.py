@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 
 import pytest
 
@@ -56,7 +55,7 @@ def test_scale_settings():
     assert scale_settings(10 * 1024**3, 64)["spark.sql.shuffle.partitions"] == "64"
 
 
-def test_cut_chunks_still_shuffle_rows_once(spark):
+def test_neighbouring_rows_are_computed_once(spark):
     from pyspark.sql import functions as F
 
     from cropspark.operators.sequence import with_neighbours
@@ -64,10 +63,9 @@ def test_cut_chunks_still_shuffle_rows_once(spark):
     df = spark.range(2000).select(
         F.lit("g").alias("g"), F.lit(2000).alias("y"), (F.col("id") % 7).alias("id"), F.col("id").cast("double").alias("v")
     )
-    out = with_neighbours(df, ["g"], "y", "id", "v", before=1, after=1, chunk_width=100, sample_fraction=1.0)
-    plan = re.sub(r"#\d+L?", "", _plan(out))
-    # The cut points are broadcast to the rows before their shuffle, so the
-    # rows are shuffled once, by (chunk, sub-chunk), for the window.
-    assert "BroadcastHashJoin [_chunk], [_chunk], LeftOuter" in plan
-    assert "Exchange hashpartitioning(_chunk, _sub" in plan
-    assert "SortMergeJoin" not in plan
+    out = with_neighbours(df, ["g"], "y", "id", "v", before=1, after=1, chunk_width=100, chunk_rows=100, sample_fraction=1.0)
+    plan = _plan(out)
+    # The windowed rows are stored. Neither the input nor the windows come again, and the
+    # two shuffles left are of the chunks' summary, not of the rows.
+    assert "Range (" not in plan and "row_number" not in plan
+    assert plan.count("Exchange hashpartitioning") == 2

@@ -89,7 +89,7 @@ def test_chunked_neighbours_equal_pandas_shift(spark, rows, width, fraction):
     got = {
         (r.g, r.y, r.id): (r._prev1, r._prev2, r._next1)
         for r in with_neighbours(
-            df, ["g"], "y", "id", "v", before=2, after=1, chunk_width=width, sample_fraction=fraction
+            df, ["g"], "y", "id", "v", before=2, after=1, chunk_width=width, chunk_rows=width, sample_fraction=fraction
         ).collect()
     }
     pdf = pd.DataFrame(rows, columns=["g", "y", "id", "v"]).astype({"v": float})
@@ -113,7 +113,7 @@ def test_many_copies_of_one_id_are_split_and_exact(spark, copies, values, width)
     rows = [("x", 2000, 1, 9.0)] + [("x", 2000, 5, v) for v in values for _ in range(copies)] + [("x", 2000, 7, 8.0)]
     df = spark.createDataFrame(rows, "g string, y int, id long, v double").repartition(4)
     out = with_neighbours(
-        df, ["g"], "y", "id", "v", before=2, after=1, chunk_width=width, tie_cols=("v",), sample_fraction=1.0
+        df, ["g"], "y", "id", "v", before=2, after=1, chunk_width=width, chunk_rows=width, tie_cols=("v",), sample_fraction=1.0
     )
     got = sorted((r.id, r.v, r._prev1, r._prev2, r._next1) for r in out.collect())
     ordered = sorted(rows, key=lambda r: (r[2], r[3]))

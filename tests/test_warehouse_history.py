@@ -78,6 +78,19 @@ def test_normalized_keeps_facts(spark, small_dir):
     assert out.count() == read_table(spark, small_dir, "fact_crop_yield").count()
 
 
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_normalized_fact_joins_its_levels_without_gaining_rows(spark, which, request):
+    tables = warehouse.build_normalized(Star.load(spark, request.getfixturevalue(which)))
+    fact = tables["fact_crop_yield"]
+    n = fact.count()
+    levels = {"dim_crop": "crop_key", "dim_crop_sub_category": "sub_category_key", "dim_region_district": "district_key",
+              "dim_soil_subtype": "soil_subtype_key", "dim_weather": "weather_key", "dim_time": "time_key"}
+    for name, key in levels.items():
+        joined = fact.select(key).join(tables[name].withColumn("_found", F.lit(1)), key, "left")
+        assert joined.count() == n, name
+        assert joined.where("_found = 1").count() > 0, name
+
+
 def test_insert_then_delete(spark):
     t10 = dt.datetime(2025, 1, 1, 10, tzinfo=dt.timezone.utc)
     t11 = dt.datetime(2025, 1, 1, 11, tzinfo=dt.timezone.utc)
