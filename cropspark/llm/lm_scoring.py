@@ -6,16 +6,16 @@ is the mean log of its words' scores: low for text unlike the rest. A document's
 never vouch for themselves.
 
 This is a join of exploded pairs with a table of pair counts, partitioned by the hash of
-the pair, and a sum by document. Pairs are moved in packed arrays instead of single rows:
-each carries its hash, its document, how often it stands there, and what knowing it
-changes in the score. So the counting, the join and the sum share one shuffle, a dozen
-bytes for each pair.
+the pair, and a sum by document. Pairs are moved in packed arrays instead of single rows,
+so the counting, the join and the sum share one shuffle.
 
-Word counts are kept in two rows of ``WORD_BUCKETS`` buckets by hash, which bounds what every
-task gets. A word's count is the lower one of its two buckets: exact unless it shares both
-with other words, and never too low. Pairs that make
-up more than one in ``FREQUENT`` of all pairs are at most that many; they are counted
-beforehand and sent to every task, so no part of the shuffle fills with one pair.
+Words are counted exactly, by their 64-bit hash, in a stored table that grows with the
+corpus. Words that make up more than one in ``COMMON`` of all words are fewer than that;
+every task gets them with their counts, and pairs name them by their place among them.
+Rarer words keep their hash, and what their counts change in a document's score is added
+by a join with the stored table. Pairs that make up more than one in ``FREQUENT`` of all
+pairs are at most that many; they are counted beforehand and sent to every task, so no
+part of the shuffle fills with one pair.
 
 Defined cases: null and empty texts have no words and the score is null. The first word of
 a text counts by its share. Repeated rows, and rows that share a doc_id, are one document
@@ -36,19 +36,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
+from cropspark.session import work_dir
 from cropspark.sources.tables import read_table
 
 BACKOFF = 0.4
-WORD_BUCKETS, PAIR_BUCKETS = 1 << 21, 1 << 20
-#: Tables of counts and their sizes.
-TABLES = {"words": 2 * WORD_BUCKETS, "pairs": PAIR_BUCKETS}
-#: Rows in which a table of counts is added up.
+COMMON = (1 << 20) - 1
+#: Stands for a rarer word where common words have their place.
+RARE = COMMON
+#: Comes before the first word of a text; no place among the common words.
+START = np.full(1, 2**64 - 1, np.uint64)
+PAIR_BUCKETS = 1 << 20
+#: Rows in which the table of pair counts is added up.
 SLICES = 32
 FREQUENT = 5_000
 #: Pairs in one part of the shuffle, about 30 MB.
 PART_PAIRS = 2_000_000
-#: Fixed-point steps in which a pair's change of the score is sent.
-STEPS = 1_000
 
 
 def word_hashes(text: str) -> np.ndarray:
@@ -56,83 +58,114 @@ def word_hashes(text: str) -> np.ndarray:
     return np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
 
 
-def pair_hashes(words: np.ndarray) -> np.ndarray:
-    mixed = words[:-1] * np.uint64(0x9E3779B97F4A7C15) ^ (words[1:] + (words[:-1] >> np.uint64(7)))
+def pair_hashes(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    mixed = first * np.uint64(0x9E3779B97F4A7C15) ^ (second + (first >> np.uint64(7)))
     mixed = (mixed ^ (mixed >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
     return mixed ^ (mixed >> np.uint64(27))
 
 
-def _bucket(hashes: np.ndarray, buckets: int) -> np.ndarray:
-    return (hashes % np.uint64(buckets)).astype(np.int64)
+def _text_pairs(texts: pa.Array) -> np.ndarray:
+    words = [word_hashes(text.as_py() or "") for text in texts]
+    return np.concatenate([pair_hashes(text[:-1], text[1:]) for text in words])
 
 
-def _word_buckets(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A word's bucket in either row."""
-    return _bucket(hashes, WORD_BUCKETS), _bucket(hashes >> np.uint64(33), WORD_BUCKETS) + WORD_BUCKETS
+def _bucket(hashes: np.ndarray) -> np.ndarray:
+    return (hashes % np.uint64(PAIR_BUCKETS)).astype(np.int64)
 
 
-def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A task's counts of words and pairs by bucket, in slices."""
-    tables = {name: np.zeros(size, np.int64) for name, size in TABLES.items()}
-    for batch in batches:
-        texts = [word_hashes(text.as_py() or "") for text in batch.column(0)]
-        for buckets in _word_buckets(np.concatenate(texts)):
-            tables["words"] += np.bincount(buckets, minlength=TABLES["words"])
-        pairs = np.concatenate([pair_hashes(words) for words in texts])
-        tables["pairs"] += np.bincount(_bucket(pairs, PAIR_BUCKETS), minlength=PAIR_BUCKETS)
-    rows = [(name, i, part.tobytes()) for name, table in tables.items() for i, part in enumerate(np.split(table, SLICES))]
-    yield pa.RecordBatch.from_arrays([pa.array(column) for column in zip(*rows)], ["name", "slice", "counts"])
+def _counted(hashes: np.ndarray, name: str) -> pa.RecordBatch:
+    found, counts = np.unique(hashes, return_counts=True)
+    return pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(counts)], [name, "count"])
 
 
-def _added(rows: pa.Table) -> pa.Table:
-    total = sum(np.frombuffer(counts.as_py(), np.int64) for counts in rows["counts"])
-    return pa.table({"name": rows["name"].slice(0, 1), "slice": rows["slice"].slice(0, 1), "counts": pa.array([total.tobytes()], pa.binary())})
+def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield _counted(np.concatenate([word_hashes(text.as_py() or "") for text in batch.column(0)]), "word")
 
 
-@dataclass(frozen=True)
-class CorpusCounts:
-    """Logs of word counts by bucket, the number of words, and frequent pairs with their counts."""
-
-    log_words: np.ndarray
-    words: int
-    frequent: np.ndarray = field(default_factory=lambda: np.zeros(0, np.uint64))
-    frequent_counts: np.ndarray = field(default_factory=lambda: np.zeros(0, np.int64))
+def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A task's counts of pairs by bucket, in slices."""
+    table = np.zeros(PAIR_BUCKETS, np.int64)
+    for batch in batches:
+        table += np.bincount(_bucket(_text_pairs(batch.column(0))), minlength=PAIR_BUCKETS)
+    slices = [part.tobytes() for part in np.split(table, SLICES)]
+    yield pa.RecordBatch.from_arrays([pa.array(range(SLICES), pa.int64()), pa.array(slices)], ["slice", "counts"])
 
-    def shares(self, words: np.ndarray) -> np.ndarray:
-        """Log of the backed-off score of each word."""
-        return math.log(BACKOFF / max(1, self.words)) + self.log_counts(words)
 
-    def log_counts(self, words: np.ndarray) -> np.ndarray:
-        return np.minimum(*(self.log_words[buckets] for buckets in _word_buckets(words)))
+def _added(rows: pa.Table) -> pa.Table:
+    total = sum(np.frombuffer(counts.as_py(), np.int64) for counts in rows["counts"])
+    return pa.table({"slice": rows["slice"].slice(0, 1), "counts": pa.array([total.tobytes()], pa.binary())})
 
 
 def _frequent_pairs(batches: Iterator[pa.RecordBatch], buckets: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Counts of the pairs that fall into full buckets."""
     for batch in batches:
-        pairs = np.concatenate([pair_hashes(word_hashes(text.as_py() or "")) for text in batch.column(0)])
-        found, counts = np.unique(pairs[buckets[_bucket(pairs, PAIR_BUCKETS)]], return_counts=True)
-        yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(counts)], ["pair", "count"])
+        pairs = _text_pairs(batch.column(0))
+        yield _counted(pairs[buckets[_bucket(pairs)]], "pair")
 
 
-def count_corpus(docs: DataFrame) -> CorpusCounts:
-    """Counts over every text; what reaches the driver is bounded by the numbers of buckets."""
-    tallied = docs.select("text").mapInArrow(_tally, "name string, slice long, counts binary")
-    slices = tallied.groupBy("name", "slice").applyInArrow(_added, "name string, slice long, counts binary").collect()
-    tables = {name: np.zeros(size, np.int64) for name, size in TABLES.items()}
-    for row in slices:
-        np.split(tables[row.name], SLICES)[row.slice][:] = np.frombuffer(row.counts, np.int64)
-    logs = np.log(np.maximum(tables["words"], 1)).astype(np.float32)
-    words, least = int(tables["words"].sum()) // 2, max(2, int(tables["pairs"].sum()) // FREQUENT)
-    full = partial(_frequent_pairs, buckets=tables["pairs"] > least)
-    counted = docs.select("text").mapInArrow(full, "pair long, count long").groupBy("pair").agg(F.sum("count").alias("count"))
-    frequent = counted.where(F.col("count") > least).orderBy("pair").collect()  # at most FREQUENT rows
-    pairs = np.array([row.pair for row in frequent], np.int64).view(np.uint64)
-    order = np.argsort(pairs)
-    return CorpusCounts(logs, words, pairs[order], np.array([row["count"] for row in frequent], np.int64)[order])
+@dataclass(frozen=True)
+class CorpusCounts:
+    """The number of words, the folder with the count of each, and common words and frequent pairs by hash."""
 
+    words: int
+    stored: str
+    common: np.ndarray
+    #: Logs of the common words' counts, and 0 at ``RARE``.
+    logs: np.ndarray
+    frequent: np.ndarray = field(default_factory=lambda: np.zeros(0, np.uint64))
+    frequent_counts: np.ndarray = field(default_factory=lambda: np.zeros(0, np.int64))
 
-POSTED = {"pairs": np.uint64, "owners": np.int32, "times": np.int32, "changes": np.int16}
-ALONE = {"sizes": np.int64, "scores": np.float64}
+    @property
+    def log_share(self) -> float:
+        """Log of the backed-off score of a word that occurs once."""
+        return math.log(BACKOFF / max(1, self.words))
+
+    def places(self, words: np.ndarray) -> np.ndarray:
+        """Each word's place among the common ones, or ``RARE``."""
+        if not len(self.common):
+            return np.full(len(words), RARE)
+        places = np.minimum(np.searchsorted(self.common, words), len(self.common) - 1)
+        return np.where(self.common[places] == words, places, RARE)
+
+
+def _by_hash(rows: DataFrame, name: str) -> tuple[np.ndarray, np.ndarray]:
+    """The rows' hashes in order, and their counts."""
+    found = rows.select(name, "count").toPandas()
+    hashes = found[name].to_numpy(np.int64).view(np.uint64)
+    order = np.argsort(hashes)
+    return hashes[order], found["count"].to_numpy(np.int64)[order]
+
+
+def count_corpus(docs: DataFrame, common: int = COMMON) -> CorpusCounts:
+    """Counts over every text; the driver gets at most ``common`` words and ``FREQUENT`` pairs."""
+    spark, stored = docs.sparkSession, work_dir(docs.sparkSession, "word-counts")
+    texts = docs.select("text")
+    counted = texts.mapInArrow(_word_counts, "word long, count long").groupBy("word").agg(F.sum("count").alias("count"))
+    counted.write.parquet(stored)
+    counted = spark.read.parquet(stored)
+    words = counted.agg(F.sum("count")).first()[0] or 0
+    hashes, counts = _by_hash(counted.where(F.col("count") > words // common), "word")
+    logs = np.zeros(RARE + 1)
+    logs[: len(counts)] = np.log(counts)
+    slices = texts.mapInArrow(_tally, "slice long, counts binary").groupBy("slice").applyInArrow(_added, "slice long, counts binary")
+    table = np.zeros((SLICES, PAIR_BUCKETS // SLICES), np.int64)
+    for row in slices.collect():
+        table[row.slice] = np.frombuffer(row.counts, np.int64)
+    table = table.ravel()
+    least = max(2, int(table.sum()) // FREQUENT)
+    full = partial(_frequent_pairs, buckets=table > least)
+    pairs = texts.mapInArrow(full, "pair long, count long").groupBy("pair").agg(F.sum("count").alias("count"))
+    return CorpusCounts(words, stored, hashes, logs, *_by_hash(pairs.where(F.col("count") > least), "pair"))
+
+
+#: What is sent of a part's pairs: their words' places in 40 bits, their document, and how often they stand there.
+POSTED = {"low": np.uint32, "high": np.uint8, "docs": np.int64, "times": np.int32}
+#: Hashes of the pairs' rarer words, in the order of the pairs.
+HASHES = {"firsts": np.uint64, "seconds": np.uint64}
+#: What documents score without the pairs sent.
+ALONE = {"ids": np.int64, "sizes": np.int64, "scores": np.float64}
+PACKED = {**POSTED, **HASHES, **ALONE}
 
 
 def _post_pairs(batches: Iterator[pa.RecordBatch], counts: CorpusCounts, parts: int) -> Iterator[pa.RecordBatch]:
@@ -140,26 +173,31 @@ def _post_pairs(batches: Iterator[pa.RecordBatch], counts: CorpusCounts, parts:
     for batch in batches:
         ids = np.asarray(batch.column(0).to_pylist(), np.int64)
         sizes, scores = np.zeros(len(ids), np.int64), np.zeros(len(ids))
-        posted = [tuple(np.zeros(0, kind) for kind in POSTED.values())]
+        posted = [(START[:0], START[:0], START[:0], ids[:0], ids[:0], ids[:0], ids[:0])]
         for number, text in enumerate(batch.column(1)):
             words = word_hashes(text.as_py() or "")
             if not len(words):
                 continue
-            backed_off = counts.shares(words)
-            sizes[number], scores[number] = len(words), backed_off.sum()
-            pairs, first, times = np.unique(pair_hashes(words), return_index=True, return_counts=True)
-            # What a known pair scores besides the log of its count, less the backed-off score.
-            change = -counts.log_counts(words[first]) - backed_off[first + 1]
-            places = np.minimum(np.searchsorted(counts.frequent, pairs), max(0, len(counts.frequent) - 1))
-            frequent = counts.frequent[places] == pairs if len(counts.frequent) else np.zeros(len(pairs), bool)
-            others = counts.frequent_counts[places[frequent]] - times[frequent]
-            gains = times[frequent] * (np.log(np.maximum(others, 1)) + change[frequent])
-            scores[number] += gains[others > 0].sum()
-            rest = ~frequent
-            owner = np.full(np.count_nonzero(rest), number, np.int32)
-            posted.append((pairs[rest], owner, times[rest].astype(np.int32), np.rint(change[rest] * STEPS).astype(np.int16)))
-        columns = [np.concatenate(column) for column in zip(*posted)]
-        part = (columns[0] >> np.uint64(20)) % np.uint64(parts)
+            sizes[number], words = len(words), np.concatenate([START, words])
+            places = counts.places(words)
+            logs = counts.logs[places]
+            scores[number] = sizes[number] * counts.log_share + logs[1:].sum()
+            pairs, at, times = np.unique(pair_hashes(words[:-1], words[1:]), return_index=True, return_counts=True)
+            first, second = places[at], places[at + 1]
+            both = (first != RARE) & (second != RARE)
+            known = np.minimum(np.searchsorted(counts.frequent, pairs), max(0, len(counts.frequent) - 1))
+            frequent = both & (counts.frequent[known] == pairs) if len(counts.frequent) else np.zeros(len(pairs), bool)
+            others = counts.frequent_counts[known[frequent]] - times[frequent]
+            change = counts.log_share + logs[at[frequent]] + logs[at[frequent] + 1]
+            scores[number] += (times[frequent] * (np.log(np.maximum(others, 1)) - change))[others > 0].sum()
+            # A common first word's score is complete.
+            rest = ~frequent & ((at > 0) | (second == RARE))
+            at = at[rest]
+            posted.append((pairs[rest], words[at], words[at + 1], first[rest], second[rest], np.full(len(at), ids[number]), times[rest]))
+        pairs, firsts, seconds, first, second, docs, times = (np.concatenate(column) for column in zip(*posted))
+        codes = first << 20 | second
+        columns = [column.astype(kind) for column, kind in zip((codes & 0xFFFFFFFF, codes >> 32, docs, times), POSTED.values())]
+        part = (pairs >> np.uint64(20)) % np.uint64(parts)
         order = np.argsort(part, kind="stable")
         ends = np.searchsorted(part[order], np.arange(parts + 1, dtype=np.uint64))
         home = int(ids[0]) % parts if len(ids) else 0
@@ -167,43 +205,70 @@ def _post_pairs(batches: Iterator[pa.RecordBatch], counts: CorpusCounts, parts:
         for number in range(parts):
             chosen = order[ends[number] : ends[number + 1]]
             if number == home or len(chosen):
-                alone = (sizes.tobytes(), scores.tobytes()) if number == home else (b"", b"")
-                rows.append((number, ids.tobytes(), *(column[chosen].tobytes() for column in columns), *alone))
-        yield pa.RecordBatch.from_arrays([pa.array(column) for column in zip(*rows)], ["part", "ids", *POSTED, *ALONE])
+                hashes = firsts[chosen[first[chosen] == RARE]], seconds[chosen[second[chosen] == RARE]]
+                alone = (ids, sizes, scores) if number == home else (ids[:0],) * 3
+                rows.append((number, *(column.tobytes() for column in (*(column[chosen] for column in columns), *hashes, *alone))))
+        yield pa.RecordBatch.from_arrays([pa.array(column) for column in zip(*rows)], ["part", *PACKED])
 
 
-def _join_counts(rows: pa.Table) -> pa.Table:
-    """Count a part's pairs over all documents, and add up by document what the known ones change."""
-    packed = rows.to_pylist()
-    pairs, owners, times, changes = (np.concatenate([np.frombuffer(row[name], kind) for row in packed]) for name, kind in POSTED.items())
+def _in_other_documents(pairs: np.ndarray, times: np.ndarray) -> np.ndarray:
+    """How often each pair stands in the other documents."""
     order = np.argsort(pairs, kind="stable")
     starts = np.flatnonzero(np.diff(pairs[order], prepend=~pairs[order[:1]]))
     others = np.zeros(len(pairs), np.int64)
     if len(pairs):
         totals = np.add.reduceat(times[order].astype(np.int64), starts)
         others[order] = np.repeat(totals, np.diff(starts, append=len(pairs)))
-    others -= times
-    gains = np.where(others > 0, times * (np.log(np.maximum(others, 1)) + changes / STEPS), 0.0)
-    found, at = [], 0
-    for row in packed:
-        ids, sizes, scores = (np.frombuffer(row[name], kind) for name, kind in {"ids": np.int64, **ALONE}.items())
-        end = at + len(row["pairs"]) // 8
-        total = np.bincount(owners[at:end], gains[at:end], minlength=len(ids))
-        if len(sizes):
-            found.append((ids, sizes, scores + total))
-        else:
-            found.append((ids[total != 0], np.zeros(np.count_nonzero(total), np.int64), total[total != 0]))
-        at = end
-    return pa.table(dict(zip(("doc_id", "n_words", "log_score"), map(np.concatenate, zip(*found)))))
+    return others - times
+
+
+def _join_counts(rows: pa.Table, counts: CorpusCounts) -> pa.Table:
+    """Count a part's pairs over all documents, and add up by document what the known ones change.
+
+    Rows with a word say how many times the log of its count belongs to the document's score.
+    """
+    sent = {name: np.concatenate([np.frombuffer(row.as_py(), kind) for row in rows[name]]) for name, kind in PACKED.items()}
+    docs, times = sent["docs"], sent["times"]
+    codes = sent["high"].astype(np.int64) << 32 | sent["low"]
+    first, second = codes >> 20, codes & RARE
+    firsts, seconds = first.astype(np.uint64), second.astype(np.uint64)
+    firsts[first == RARE], seconds[second == RARE] = sent["firsts"], sent["seconds"]
+    others = _in_other_documents(pair_hashes(firsts, seconds), times)
+    known = (others > 0) & ~((first == RARE) & (firsts == START))
+    change = np.log(others[known]) - counts.log_share - counts.logs[first[known]] - counts.logs[second[known]]
+    changed, owners = np.unique(docs[known], return_inverse=True)
+    gains = np.bincount(owners, times[known] * change, minlength=len(changed))
+    # A rarer word counts where it is scored by its share, and where a known pair begins with it.
+    shares, begins = ~known & (second == RARE), known & (first == RARE)
+    words = np.concatenate([seconds[shares], firsts[begins]]).view(np.int64)
+    signed = np.concatenate([times[shares], -times[begins]]).astype(np.int64)
+    sums = len(sent["ids"]) + len(changed)
+    return pa.table({
+        "doc_id": np.concatenate([sent["ids"], changed, docs[shares], docs[begins]]),
+        "n_words": np.concatenate([sent["sizes"], np.zeros(len(changed) + len(words), np.int64)]),
+        "log_score": np.concatenate([sent["scores"], gains, np.zeros(len(words))]),
+        "word": pa.array(np.concatenate([np.zeros(sums, np.int64), words]), mask=np.arange(sums + len(words)) < sums),
+        "times": np.concatenate([np.zeros(sums, np.int64), signed]),
+    })
 
 
 def score_documents(docs: DataFrame, counts: CorpusCounts) -> DataFrame:
     """doc_id, n_words and score (mean log score of a word) of every document."""
+    spark, path = docs.sparkSession, work_dir(docs.sparkSession, "scores")
     parts = max(1, counts.words // PART_PAIRS)
-    schema = ", ".join(["part long, ids binary", *(f"{name} binary" for name in (*POSTED, *ALONE))])
+    schema = ", ".join(["part long", *(f"{name} binary" for name in PACKED)])
     posted = docs.select("doc_id", "text").mapInArrow(partial(_post_pairs, counts=counts, parts=parts), schema)
-    joined = posted.groupBy("part").applyInArrow(_join_counts, "doc_id long, n_words long, log_score double")
-    summed = joined.groupBy("doc_id").agg(F.sum("n_words").alias("n_words"), F.sum("log_score").alias("log_score"))
+
+    def join_counts(rows: pa.Table) -> pa.Table:
+        return _join_counts(rows, counts)
+
+    joined = posted.groupBy("part").applyInArrow(join_counts, "doc_id long, n_words long, log_score double, word long, times long")
+    joined.write.parquet(path)
+    joined = spark.read.parquet(path)
+    rarer = joined.where("word is not null").join(spark.read.parquet(counts.stored), "word")
+    rarer = rarer.select("doc_id", "n_words", (F.col("times") * F.log("count")).alias("log_score"))
+    scores = joined.where("word is null").select("doc_id", "n_words", "log_score").union(rarer)
+    summed = scores.groupBy("doc_id").agg(F.sum("n_words").alias("n_words"), F.sum("log_score").alias("log_score"))
     return summed.select("doc_id", "n_words", F.try_divide("log_score", "n_words").alias("score"))
 
 
