@@ -6,13 +6,18 @@ hashes them in the order in which they stand in the text. Two texts share a sket
 only if they have the same passages in the same order, so sketches follow edit
 similarity, where plain MinHash sees only which passages occur.
 
-Texts that share a sketch are compared with the smallest and the largest id among
-those that share it, never all with all, so a group of a thousand copies costs two
-comparisons a member and sketch at most. Every comparison aligns the two word
-sequences in a band around the diagonal and counts the words to insert, delete or
-replace. A pair is linked if at least ``MIN_SIMILARITY`` of the longer text stands
-unchanged. Linked documents form a class; exact copies are joined to it first, by a
-digest of their text, and cost no comparison.
+Texts that share a sketch are first compared with the smallest and the largest id among
+those that share it, so a group of a thousand copies costs two comparisons a member and
+sketch at most. Every comparison aligns the two word sequences in a band around the
+diagonal and counts the words to insert, delete or replace. A pair is linked if at least
+``MIN_SIMILARITY`` of the longer text stands unchanged. Linked documents form a class;
+exact copies are joined to it first, by a digest of their text, and cost no comparison.
+
+Where texts of several classes still share a sketch, as those with a common passage do,
+every pair of them from different classes is looked at. Each text has a profile, its
+number of words in each of ``PROFILE`` hash buckets. Profiles that are further apart than
+the allowed changes can bring them rule a pair out for certain; all others are aligned.
+So each pair that shares a sketch ends up in one class or is known not to be linked.
 
 Two texts with a share J of common k-mers share one sketch with a chance near J**2:
 with 32 sketches a pair with one word in 50 changed (J about 0.8) is missed less than
@@ -48,6 +53,11 @@ MIN_SIMILARITY = 0.8
 #: Marks for ids whose texts are compared (half a megabyte).
 ID_BUCKETS = 1 << 22
 
+#: Buckets of a text's profile, one byte each.
+PROFILE = 128
+#: Members of a group whose profiles are compared in one go, and rows in one part of the shuffle.
+BLOCK, PART_ROWS = 1 << 10, 200_000
+
 #: Half width of the first band; wider ones follow only where it cannot decide.
 BAND = 16
 #: Pairs aligned side by side, and array cells handled at once.
@@ -104,14 +114,25 @@ def order_sketches(words: np.ndarray) -> np.ndarray:
     return sketches
 
 
+def profile(words: np.ndarray) -> bytes:
+    """Words in each bucket, up to 255; cutting higher counts never sets two profiles further apart."""
+    return np.minimum(np.bincount(words % PROFILE, minlength=PROFILE), 255).astype(np.uint8).tobytes()
+
+
+SKETCHED = "doc_id long, digest binary, sketches array<long>, n_words long, profile binary"
+
+
 def _sketch_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts = [value.as_py() for value in batch.column(1)]
         digests = pa.array([blake2b(text.encode(), digest_size=16).digest() for text in texts], pa.binary())
-        sketches = [order_sketches(word_numbers(text)).view(np.int64) for text in texts]
+        words = [word_numbers(text) for text in texts]
+        sketches = [order_sketches(numbers).view(np.int64) for numbers in words]
         offsets = pa.array(np.arange(0, len(texts) * SKETCHES + 1, SKETCHES), pa.int32())
         lists = pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(sketches)))
-        yield pa.RecordBatch.from_arrays([batch.column(0), digests, lists], ["doc_id", "digest", "sketches"])
+        sizes, profiles = pa.array([len(numbers) for numbers in words], pa.int64()), pa.array(map(profile, words), pa.binary())
+        names = ["doc_id", "digest", "sketches", "n_words", "profile"]
+        yield pa.RecordBatch.from_arrays([batch.column(0), digests, lists, sizes, profiles], names)
 
 
 def aligned_distances(pairs: list[tuple[np.ndarray, np.ndarray]], band: int) -> np.ndarray:
@@ -148,10 +169,14 @@ def aligned_distances(pairs: list[tuple[np.ndarray, np.ndarray]], band: int) ->
     return found
 
 
+def allowed_changes(longest: np.ndarray) -> np.ndarray:
+    return np.floor(longest * (1 - MIN_SIMILARITY) + 1e-9).astype(int)
+
+
 def linked(pairs: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
     """For each pair of word sequences, whether at least ``MIN_SIMILARITY`` of the longer one is unchanged."""
     longest = np.array([max(len(a), len(b)) for a, b in pairs])
-    allowed = np.floor(longest * (1 - MIN_SIMILARITY) + 1e-9).astype(int)
+    allowed = allowed_changes(longest)
     result = np.zeros(len(pairs), bool)
     undecided = []
     for i, (a, b) in enumerate(pairs):
@@ -189,6 +214,49 @@ def candidate_pairs(sketched: DataFrame) -> DataFrame:
     return pairs.select(F.greatest("doc_id", "end").alias("node"), F.least("doc_id", "end").alias("to")).distinct()
 
 
+def _close_profiles(rows: pa.Table) -> pa.Table:
+    """Pairs (node, to) of different classes whose profiles do not rule out a link, among members of the same two blocks."""
+    names = ("sketch", "low", "high", "block", "doc_id", "class_id", "n_words")
+    sketch, low, high, block, ids, classes, sizes = (rows[name].to_numpy() for name in names)
+    profiles = np.frombuffer(b"".join(rows["profile"].to_pylist()), np.uint8).reshape(-1, PROFILE)
+    order = np.lexsort((block, high, low, sketch))
+    new = np.any([np.diff(column[order]) != 0 for column in (sketch, low, high)], axis=0)
+    found = [(ids[:0], ids[:0])]
+    for members in np.split(order, np.flatnonzero(new) + 1):
+        one_block = low[members[0]] == high[members[0]]
+        middle = np.count_nonzero(block[members] == low[members[0]])
+        for at, member in enumerate(members[:middle]):
+            others = members[at + 1 if one_block else middle :]
+            others = others[classes[others] != classes[member]]
+            allowed = 2 * allowed_changes(np.maximum(sizes[others], sizes[member])) - np.abs(sizes[others] - sizes[member])
+            mine, theirs = profiles[member], profiles[others]
+            apart = (np.maximum(theirs, mine) - np.minimum(theirs, mine)).sum(axis=1, dtype=np.int64)
+            close = ids[others[apart <= allowed]]
+            found.append((np.maximum(close, ids[member]), np.minimum(close, ids[member])))
+    pairs = np.unique(np.stack([np.concatenate(column) for column in zip(*found)]), axis=1)
+    return pa.table({"node": pairs[0], "to": pairs[1]})
+
+
+def remaining_pairs(sketched: DataFrame, classes: DataFrame, path: str) -> DataFrame:
+    """Pairs (node, to) that share a sketch, are in different ``classes`` and may be linked."""
+    known = classes.select(F.col("node").alias("doc_id"), F.col("to").alias("class_id"))
+    posted = sketched.select("doc_id", "sketches").join(known, "doc_id", "left")
+    posted = posted.select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), F.explode("sketches").alias("sketch"))
+    sizes = posted.groupBy("sketch").agg(F.count("*").alias("size"), F.min("class_id").alias("a"), F.max("class_id").alias("b"))
+    # Up to three members have all been compared with each other.
+    mixed = sizes.where("size > 3 and a < b").select("sketch", F.ceil(F.col("size") / BLOCK).alias("blocks"), "size")
+    mixed.write.parquet(f"{path}/mixed")
+    mixed = sketched.sparkSession.read.parquet(f"{path}/mixed")
+    parts = 1 + (mixed.agg(F.sum(F.col("size") * F.col("blocks"))).first()[0] or 0) // PART_ROWS
+    members = posted.join(mixed, "sketch").withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks"))
+    members = members.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    members = members.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+    members = members.join(sketched.select("doc_id", "n_words", "profile"), "doc_id")
+    members = members.withColumn("part", F.pmod(F.xxhash64("sketch", "low", "high"), F.lit(parts)))
+    columns = ("part", "sketch", "low", "high", "block", "doc_id", "class_id", "n_words", "profile")
+    return members.select(*columns).groupBy("part").applyInArrow(_close_profiles, "node long, to long").distinct()
+
+
 def connected(links: DataFrame, path: str) -> DataFrame:
     """The smallest member (to) of each linked document's (node) component, for all but that member.
 
@@ -232,25 +300,33 @@ def _only_likely(texts: DataFrame, needed: DataFrame) -> DataFrame:
     return texts.where(is_marked(bucket))
 
 
+def linked_pairs(pairs: DataFrame, texts: DataFrame, path: str) -> DataFrame:
+    """Those of the stored ``pairs`` whose texts are linked."""
+    needed = pairs.select(F.explode(F.array("node", "to")).alias("doc_id")).distinct()
+    likely = _only_likely(texts, needed)
+    likely.join(needed, "doc_id", "left_semi").dropDuplicates(["doc_id"]).write.parquet(path)
+    words = texts.sparkSession.read.parquet(path)
+    for column in ("node", "to"):
+        pairs = pairs.join(words.select(F.col("doc_id").alias(column), F.col("text").alias(f"{column}_text")), column)
+    return pairs.select("node", "to", "node_text", "to_text").mapInArrow(_linked_rows, "node long, to long")
+
+
 def duplicate_classes(docs: DataFrame) -> DataFrame:
     """doc_id and class_id of every document; class_id is the smallest doc_id of its class."""
     spark, path = docs.sparkSession, work_dir(docs.sparkSession, "near-duplicates")
     texts = docs.select("doc_id", "text").where("text is not null")
-    texts.mapInArrow(_sketch_rows, "doc_id long, digest binary, sketches array<long>").write.parquet(f"{path}/sketches")
+    texts.mapInArrow(_sketch_rows, SKETCHED).write.parquet(f"{path}/sketches")
     sketched = spark.read.parquet(f"{path}/sketches")
     copies = sketched.groupBy("digest").agg(F.min("doc_id").alias("copy_of"))
     # Equal texts have equal sketches; any copy's will do.
     distinct = sketched.join(copies, "digest").where("doc_id = copy_of").dropDuplicates(["doc_id"])
     candidate_pairs(distinct).write.parquet(f"{path}/pairs")
     pairs = spark.read.parquet(f"{path}/pairs")
-    needed = pairs.select(F.explode(F.array("node", "to")).alias("doc_id")).distinct()
-    likely = _only_likely(texts, needed)
-    likely.join(needed, "doc_id", "left_semi").dropDuplicates(["doc_id"]).write.parquet(f"{path}/texts")
-    words = spark.read.parquet(f"{path}/texts")
-    for column in ("node", "to"):
-        pairs = pairs.join(words.select(F.col("doc_id").alias(column), F.col("text").alias(f"{column}_text")), column)
-    links = pairs.select("node", "to", "node_text", "to_text").mapInArrow(_linked_rows, "node long, to long")
-    classes = connected(links, f"{path}/links").select(F.col("node").alias("copy_of"), F.col("to").alias("class"))
+    classes = connected(linked_pairs(pairs, texts, f"{path}/texts"), f"{path}/links")
+    remaining_pairs(distinct, classes, path).join(pairs, ["node", "to"], "left_anti").write.parquet(f"{path}/remaining")
+    further = linked_pairs(spark.read.parquet(f"{path}/remaining"), texts, f"{path}/remaining-texts")
+    classes = connected(classes.union(further), f"{path}/classes")
+    classes = classes.select(F.col("node").alias("copy_of"), F.col("to").alias("class"))
     known = sketched.select("doc_id", "digest").join(copies, "digest").join(classes, "copy_of", "left")
     known = known.select("doc_id", F.coalesce("class", "copy_of").alias("class_id"))
     return known.union(docs.where("text is null").select("doc_id", F.col("doc_id").alias("class_id")))
