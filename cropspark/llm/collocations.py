@@ -28,9 +28,11 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
@@ -47,6 +49,9 @@ BITS, PIECE = 1 << 24, 1 << 15
 #: The rarest words of each language that the search opens first, and how much further it goes while phrases are missing.
 FIRST_OPEN, FURTHER = 4 * TOP, 32
 
+#: Bytes of texts or numbers that a task works on at once, if a single text is not longer.
+SLICE = 1 << 23
+
 #: Seed of Spark's own xxhash64, so that both sides give a word the same number.
 SEED = 42
 SPLIT = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ.,;:!?\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz" + b"\n" * 9)
@@ -63,11 +68,24 @@ class _Numbers(dict):
         return value
 
 
-def _number_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each text's words as numbers; the batch's first row also has the spelling of all its words."""
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, bool]]:
+    """Rows whose second column has about ``SLICE`` bytes, and whether they begin a batch."""
     for batch in batches:
-        known, numbers, sizes = _Numbers(), [], []
-        for text in batch.column(1):
+        sizes = pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy(zero_copy_only=False)
+        numbers = np.cumsum(sizes, dtype=np.int64) // SLICE
+        bounds = [0, *(np.flatnonzero(np.diff(numbers)) + 1), batch.num_rows]
+        for start, end in zip(bounds, bounds[1:]):
+            yield batch.slice(start, end - start), start == 0
+
+
+def _number_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each text's words as numbers; the first row of a slice also has the spelling of words new in the batch."""
+    known, spelled = _Numbers(), 0
+    for rows, begins in _slices(batches):
+        if begins:
+            known, spelled = _Numbers(), 0
+        numbers, sizes = [], []
+        for text in rows.column(1):
             words: list[bytes] = []
             pieces = 0
             for piece in (text.as_py() or "").encode().translate(SPLIT).split(b"\n"):
@@ -78,8 +96,10 @@ def _number_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                     pieces += 1
             numbers.append(np.fromiter(map(known.__getitem__, words), np.uint64, len(words)).tobytes())
             sizes.append(len(words) - pieces)
-        spelled = [[word.decode() for word in known if word], *[None] * (len(sizes) - 1)][: len(sizes)]
-        columns = [batch.column(0), pa.array(numbers, pa.binary()), pa.array(sizes, pa.int64()), pa.array(spelled, pa.list_(pa.string()))]
+        new = [word.decode() for word in islice(known, spelled, None) if word]
+        spelled = len(known)
+        columns = [rows.column(0), pa.array(numbers, pa.binary()), pa.array(sizes, pa.int64())]
+        columns.append(pa.array([new, *[None] * (len(sizes) - 1)][: len(sizes)], pa.list_(pa.string())))
         yield pa.RecordBatch.from_arrays(columns, ["lang", "numbers", "n_words", "spelled"])
 
 
@@ -115,10 +135,10 @@ def _growing(numbers: np.ndarray, size: int, lang: str, marks: dict[str, np.ndar
 
 
 def _count_phrases(batches: Iterator[pa.RecordBatch], size: int, marks: dict[str, np.ndarray]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        langs = np.array(batch.column(0).to_pylist(), object)
+    for rows, _ in _slices(batches):
+        langs = np.array(rows.column(0).to_pylist(), object)
         for lang in set(langs):
-            texts = batch.column(1).take(pa.array(np.flatnonzero(langs == lang)))
+            texts = rows.column(1).take(pa.array(np.flatnonzero(langs == lang)))
             numbers = np.concatenate([np.frombuffer(text.as_buffer(), np.uint64) for text in texts])
             at = _growing(numbers, size, lang, marks)
             keys, first, counts = np.unique(_keys(numbers, at, size, lang), return_index=True, return_counts=True)
@@ -204,12 +224,16 @@ class _Search:
 
     def spelled(self, found: DataFrame) -> DataFrame:
         """``found`` with each phrase as text."""
-        words = self.numbered.select(F.explode("spelled").alias("word")).distinct()
-        words = words.withColumn("number", F.unhex(F.lpad(F.hex(F.xxhash64("word")), 16, "0")))
+        # Stored, so that Spark knows how few words are needed before it looks for them.
+        found = self._stored(found, "leading")
         places = F.explode(F.sequence(F.lit(0), (F.octet_length("phrase") / 8).cast("int") - 1)).alias("place")
-        each = found.select("phrase", places).distinct().withColumn("number", _part(F.col("place"), F.lit(1))).join(words, "number")
+        each = found.select("phrase", places).distinct().withColumn("number", _part(F.col("place"), F.lit(1)))
+        each = self._stored(each, "leading-words")
+        words = self.numbered.where("spelled is not null").select(F.explode("spelled").alias("word"))
+        words = words.withColumn("number", F.unhex(F.lpad(F.hex(F.xxhash64("word")), 16, "0")))
+        words = words.join(each.select("number"), "number", "left_semi").distinct()
         in_order = F.array_sort(F.collect_list(F.struct("place", "word")))
-        texts = each.groupBy("phrase").agg(F.array_join(in_order["word"], " ").alias("text"))
+        texts = each.join(words, "number").groupBy("phrase").agg(F.array_join(in_order["word"], " ").alias("text"))
         return found.join(texts, "phrase").drop("phrase").withColumnRenamed("text", "phrase")
 
 
