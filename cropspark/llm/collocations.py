@@ -50,14 +50,14 @@ BITS, PIECE = 1 << 24, 1 << 15
 FIRST_OPEN, FURTHER = 4 * TOP, 32
 
 #: Bytes of texts or numbers that a task works on at once, if a single text is not longer.
-SLICE = 1 << 23
+SLICE = 1 << 21
 
 #: Seed of Spark's own xxhash64, so that both sides give a word the same number.
 SEED = 42
 SPLIT = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ.,;:!?\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz" + b"\n" * 9)
 
 NUMBERED = "lang string, numbers binary, n_words long, spelled array<string>"
-COUNTED = "lang string, phrase binary, key long, count long"
+COUNTED = "lang string, phrase binary, count long"
 
 
 class _Numbers(dict):
@@ -145,12 +145,24 @@ def _count_phrases(batches: Iterator[pa.RecordBatch], size: int, marks: dict[str
             # Big-endian, as Spark writes the hexadecimal digits of a number.
             phrases = numbers[at[first][:, None] + np.arange(size)].astype(">u8")
             phrases = pa.Array.from_buffers(pa.binary(8 * size), len(keys), [None, pa.py_buffer(phrases.tobytes())])
-            columns = [pa.repeat(lang, len(keys)), phrases.cast(pa.binary()), pa.array(keys.view(np.int64)), pa.array(counts)]
-            yield pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "key", "count"])
+            columns = [pa.repeat(lang, len(keys)), phrases.cast(pa.binary()), pa.array(counts)]
+            yield pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "count"])
 
 
-def _bitmap(rows: DataFrame) -> np.ndarray:
-    """A bitmap of ``BITS`` bits with the rows' keys marked."""
+def _phrase_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The keys of phrases of one size."""
+    for batch in batches:
+        langs = np.array(batch.column(0).to_pylist(), object)
+        for lang in set(langs):
+            phrases = batch.column(1).take(pa.array(np.flatnonzero(langs == lang))).to_pylist()
+            numbers = np.frombuffer(b"".join(phrases), ">u8").astype(np.uint64)
+            size = len(phrases[0]) // 8
+            yield pa.RecordBatch.from_arrays([pa.array(_keys(numbers, np.arange(0, len(numbers), size), size, lang).view(np.int64))], ["key"])
+
+
+def _bitmap(phrases: DataFrame) -> np.ndarray:
+    """A bitmap of ``BITS`` bits with the keys of phrases of one size marked."""
+    rows = phrases.select("lang", "phrase").mapInArrow(_phrase_keys, "key long")
     place = F.pmod("key", F.lit(BITS)) + 1
     pieces = rows.groupBy(F.bitmap_bucket_number(place).alias("piece")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
     bitmap = np.zeros((BITS // PIECE, PIECE // 8), np.uint8)
@@ -187,7 +199,7 @@ class _Search:
 
     def _count(self, size: int) -> None:
         found = self.numbered.select("lang", "numbers").mapInArrow(partial(_count_phrases, size=size, marks=self.marks), COUNTED)
-        found = found.groupBy("lang", "phrase").agg(F.first("key").alias("key"), F.sum("count").alias("count"))
+        found = found.groupBy("lang", "phrase").agg(F.sum("count").alias("count"))
         self._stored(found.where(F.col("count") >= self.least_count), f"phrases-{size}/{self.waves}")
 
     def open_words(self, words: DataFrame) -> None:
@@ -200,7 +212,7 @@ class _Search:
 
     def survivors(self, langs: DataFrame) -> DataFrame:
         """Score, cut and counts of the phrases between open words that no longer phrase stands for."""
-        counts = self.phrases(*range(1, self.longest + 1)).drop("key")
+        counts = self.phrases(*range(1, self.longest + 1))
         longer = self.phrases(*range(2, self.longest + 1)).withColumn("words", F.octet_length("phrase") / 8)
         words = F.col("words").cast("int")
         cuts = longer.select("*", F.explode(F.sequence(F.lit(1), words - 1)).alias("cut"))
@@ -247,7 +259,7 @@ def mine_collocations(docs: DataFrame, top: int = TOP, least_count: int = LEAST_
     langs = search.numbered.groupBy("lang").agg(F.sum("n_words").alias("n")).join(start, "lang").join(most, "lang")
     while True:
         langs = search._stored(langs, f"langs/{search.waves}")
-        search.open_words(search.words.join(langs, "lang").where("count <= ceiling").select("key"))
+        search.open_words(search.words.join(langs, "lang").where("count <= ceiling"))
         found = search._stored(search.survivors(langs.select("lang", "n", "ceiling")), f"survivors/{search.waves}")
         last = found.withColumn("place", F.row_number().over(by_score)).where(F.col("place") <= top)
         last = last.where(F.col("place") == top).select("lang", F.greatest("score", F.lit(1)).alias("last"))
