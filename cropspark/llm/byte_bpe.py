@@ -41,8 +41,10 @@ from cropspark.sources.tables import read_table
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 
-#: Encoded words, and pieces, that a worker remembers (about 60 MB each); beyond that it starts afresh.
-CACHE_SIZE = 400_000
+#: Encoded words and pieces that a worker remembers (about 40 MB); as many from before may be kept beside them.
+CACHE_SIZE = 200_000
+#: Pairs of neighbouring tokens whose compatibility is remembered.
+KNOWN_PAIRS = 500_000
 #: Longer ones are rare and not remembered, so the caches stay small.
 CACHED_CHARS = 64
 
@@ -52,16 +54,20 @@ SPACE_IN_RUN = regex.compile(r"\s (?!\S)").search
 
 
 class _Remembered(dict):
-    """Results of a function by argument; starts afresh when it is full."""
+    """Results of a function by argument; when it is full, those not asked for since the last time go."""
 
     def __init__(self, compute: Callable[[str], bytes]):
         super().__init__()
         self._compute = compute
+        self._earlier: dict[str, bytes] = {}
 
     def __missing__(self, key: str) -> bytes:
         if len(self) >= CACHE_SIZE:
+            self._earlier = dict(self)
             self.clear()
-        value = self._compute(key)
+        value = self._earlier.get(key)
+        if value is None:
+            value = self._compute(key)
         if len(key) <= CACHED_CHARS:
             self[key] = value
         return value
@@ -91,7 +97,6 @@ class ByteBpe:
             prefixes = (self.ranks.get(token[:n]) for n in range(len(token) - 1, 0, -1))
             self._shorter[rank] = next((p for p in prefixes if p in self._halves), None)
         self._automaton.make_automaton()
-        self._pieces = _Remembered(self._packed_piece)
         self._units = _Remembered(self._encode_unit)
 
     def _last_merge(self, token: bytes, rank: int) -> tuple[int, int] | None:
@@ -125,6 +130,8 @@ class ByteBpe:
         """Whether merging the two tokens' bytes together gives just these tokens."""
         known = self._compatible.get((left, right))
         if known is None:
+            if len(self._compatible) >= KNOWN_PAIRS:
+                self._compatible.clear()
             known = self._compatible[left, right] = self._stay_apart(left, right, len(self.ranks))
         return known
 
@@ -157,12 +164,13 @@ class ByteBpe:
                 token, last = shorter[last], tokens[-1] if tokens else None
         return tokens
 
-    def _packed_piece(self, piece: str) -> bytes:
-        tokens = self.encode_piece(piece.encode())
-        return struct.pack(f"<{len(tokens)}I", *tokens)
-
     def _encode_unit(self, unit: str) -> bytes:
-        return b"".join(map(self._pieces.__getitem__, self._find_pieces(unit)))
+        pieces = self._find_pieces(unit)
+        if len(pieces) > 1:
+            # A piece by itself is one piece again, so words and pieces share one memory.
+            return b"".join(map(self._units.__getitem__, pieces))
+        tokens = self.encode_piece(unit.encode())
+        return struct.pack(f"<{len(tokens)}I", *tokens)
 
     def encode(self, text: str | None) -> bytes:
         """The text's tokens as little-endian unsigned 32-bit integers.

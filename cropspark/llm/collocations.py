@@ -28,15 +28,15 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import islice
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from cropspark.llm.batches import slices
 from cropspark.session import work_dir
 from cropspark.sources.tables import read_table
 
@@ -68,39 +68,28 @@ class _Numbers(dict):
         return value
 
 
-def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, bool]]:
-    """Rows whose second column has about ``SLICE`` bytes, and whether they begin a batch."""
-    for batch in batches:
-        sizes = pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy(zero_copy_only=False)
-        numbers = np.cumsum(sizes, dtype=np.int64) // SLICE
-        bounds = [0, *(np.flatnonzero(np.diff(numbers)) + 1), batch.num_rows]
-        for start, end in zip(bounds, bounds[1:]):
-            yield batch.slice(start, end - start), start == 0
-
-
 def _number_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each text's words as numbers; the first row of a slice also has the spelling of words new in the batch."""
-    known, spelled = _Numbers(), 0
-    for rows, begins in _slices(batches):
-        if begins:
-            known, spelled = _Numbers(), 0
-        numbers, sizes = [], []
-        for text in rows.column(1):
-            words: list[bytes] = []
-            pieces = 0
-            for piece in (text.as_py() or "").encode().translate(SPLIT).split(b"\n"):
-                found = piece.split()
-                if found:
-                    words += found
-                    words.append(b"")
-                    pieces += 1
-            numbers.append(np.fromiter(map(known.__getitem__, words), np.uint64, len(words)).tobytes())
-            sizes.append(len(words) - pieces)
-        new = [word.decode() for word in islice(known, spelled, None) if word]
-        spelled = len(known)
-        columns = [rows.column(0), pa.array(numbers, pa.binary()), pa.array(sizes, pa.int64())]
-        columns.append(pa.array([new, *[None] * (len(sizes) - 1)][: len(sizes)], pa.list_(pa.string())))
-        yield pa.RecordBatch.from_arrays(columns, ["lang", "numbers", "n_words", "spelled"])
+    for batch in batches:
+        known, spelled = _Numbers(), 0
+        for rows in slices(batch, 1, SLICE):
+            numbers, sizes = [], []
+            for text in rows.column(1):
+                words: list[bytes] = []
+                pieces = 0
+                for piece in (text.as_py() or "").encode().translate(SPLIT).split(b"\n"):
+                    found = piece.split()
+                    if found:
+                        words += found
+                        words.append(b"")
+                        pieces += 1
+                numbers.append(np.fromiter(map(known.__getitem__, words), np.uint64, len(words)).tobytes())
+                sizes.append(len(words) - pieces)
+            new = [word.decode() for word in islice(known, spelled, None) if word]
+            spelled = len(known)
+            columns = [rows.column(0), pa.array(numbers, pa.binary()), pa.array(sizes, pa.int64())]
+            columns.append(pa.array([new, *[None] * (len(sizes) - 1)][: len(sizes)], pa.list_(pa.string())))
+            yield pa.RecordBatch.from_arrays(columns, ["lang", "numbers", "n_words", "spelled"])
 
 
 def _keys(numbers: np.ndarray, at: np.ndarray, size: int, lang: str) -> np.ndarray:
@@ -135,7 +124,7 @@ def _growing(numbers: np.ndarray, size: int, lang: str, marks: dict[str, np.ndar
 
 
 def _count_phrases(batches: Iterator[pa.RecordBatch], size: int, marks: dict[str, np.ndarray]) -> Iterator[pa.RecordBatch]:
-    for rows, _ in _slices(batches):
+    for rows in chain.from_iterable(slices(batch, 1, SLICE) for batch in batches):
         langs = np.array(rows.column(0).to_pylist(), object)
         for lang in set(langs):
             texts = rows.column(1).take(pa.array(np.flatnonzero(langs == lang)))

@@ -29,6 +29,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +37,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
+from cropspark.llm.batches import slices
 from cropspark.session import work_dir
 from cropspark.sources.tables import read_table
 
@@ -49,8 +51,10 @@ PAIR_BUCKETS = 1 << 20
 #: Rows in which the table of pair counts is added up.
 SLICES = 32
 FREQUENT = 5_000
-#: Pairs in one part of the shuffle, about 30 MB.
-PART_PAIRS = 2_000_000
+#: Pairs in one part of the shuffle, about 8 MB.
+PART_PAIRS = 500_000
+#: Bytes of texts whose pairs a task holds at once, if a single text is not longer.
+SLICE = 1 << 21
 
 
 def word_hashes(text: str) -> np.ndarray:
@@ -79,14 +83,14 @@ def _counted(hashes: np.ndarray, name: str) -> pa.RecordBatch:
 
 
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in chain.from_iterable(slices(batch, 0, SLICE) for batch in batches):
         yield _counted(np.concatenate([word_hashes(text.as_py() or "") for text in batch.column(0)]), "word")
 
 
 def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A task's counts of pairs by bucket, in slices."""
     table = np.zeros(PAIR_BUCKETS, np.int64)
-    for batch in batches:
+    for batch in chain.from_iterable(slices(batch, 0, SLICE) for batch in batches):
         table += np.bincount(_bucket(_text_pairs(batch.column(0))), minlength=PAIR_BUCKETS)
     slices = [part.tobytes() for part in np.split(table, SLICES)]
     yield pa.RecordBatch.from_arrays([pa.array(range(SLICES), pa.int64()), pa.array(slices)], ["slice", "counts"])
@@ -99,7 +103,7 @@ def _added(rows: pa.Table) -> pa.Table:
 
 def _frequent_pairs(batches: Iterator[pa.RecordBatch], buckets: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Counts of the pairs that fall into full buckets."""
-    for batch in batches:
+    for batch in chain.from_iterable(slices(batch, 0, SLICE) for batch in batches):
         pairs = _text_pairs(batch.column(0))
         yield _counted(pairs[buckets[_bucket(pairs)]], "pair")
 
@@ -169,8 +173,8 @@ PACKED = {**POSTED, **HASHES, **ALONE}
 
 
 def _post_pairs(batches: Iterator[pa.RecordBatch], counts: CorpusCounts, parts: int) -> Iterator[pa.RecordBatch]:
-    """A row for each part with the batch's pairs; one of them also has what the documents score without pairs."""
-    for batch in batches:
+    """Rows for each part with the pairs of a slice of texts; one of them also has what the documents score without pairs."""
+    for batch in chain.from_iterable(slices(batch, 1, SLICE) for batch in batches):
         ids = np.asarray(batch.column(0).to_pylist(), np.int64)
         sizes, scores = np.zeros(len(ids), np.int64), np.zeros(len(ids))
         posted = [(START[:0], START[:0], START[:0], ids[:0], ids[:0], ids[:0], ids[:0])]
