@@ -92,8 +92,8 @@ def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     table = np.zeros(PAIR_BUCKETS, np.int64)
     for batch in chain.from_iterable(slices(batch, 0, SLICE) for batch in batches):
         table += np.bincount(_bucket(_text_pairs(batch.column(0))), minlength=PAIR_BUCKETS)
-    slices = [part.tobytes() for part in np.split(table, SLICES)]
-    yield pa.RecordBatch.from_arrays([pa.array(range(SLICES), pa.int64()), pa.array(slices)], ["slice", "counts"])
+    packed = [part.tobytes() for part in np.split(table, SLICES)]
+    yield pa.RecordBatch.from_arrays([pa.array(range(SLICES), pa.int64()), pa.array(packed)], ["slice", "counts"])
 
 
 def _added(rows: pa.Table) -> pa.Table:
@@ -152,9 +152,9 @@ def count_corpus(docs: DataFrame, common: int = COMMON) -> CorpusCounts:
     hashes, counts = _by_hash(counted.where(F.col("count") > words // common), "word")
     logs = np.zeros(RARE + 1)
     logs[: len(counts)] = np.log(counts)
-    slices = texts.mapInArrow(_tally, "slice long, counts binary").groupBy("slice").applyInArrow(_added, "slice long, counts binary")
+    tallied = texts.mapInArrow(_tally, "slice long, counts binary").groupBy("slice").applyInArrow(_added, "slice long, counts binary")
     table = np.zeros((SLICES, PAIR_BUCKETS // SLICES), np.int64)
-    for row in slices.collect():
+    for row in tallied.collect():
         table[row.slice] = np.frombuffer(row.counts, np.int64)
     table = table.ravel()
     least = max(2, int(table.sum()) // FREQUENT)
