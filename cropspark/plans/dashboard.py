@@ -7,11 +7,15 @@ conditions), never over fact rows.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cropspark.functions.numeric import exact_mean, percent_of
+from cropspark.session import named_dir
 from cropspark.sources.tables import Star
+from cropspark.sources.versions import latest_version, publish_version
 
 
 def headline_stats(star: Star) -> DataFrame:
@@ -255,3 +259,41 @@ LEFT JOIN g ON g.season = s.season AND g.crop_name IS NOT DISTINCT FROM k.crop_n
 
 def run_seasonal_production(spark: SparkSession, base_dir: str) -> DataFrame:
     return seasonal_production(Star.load(spark, base_dir))
+
+
+# --- all panels as one published set ------------------------------------------------
+
+def dashboard_panels(star: Star) -> DataFrame:
+    """Every value that the dashboard shows, as (panel, series, label, value)."""
+    panels = {
+        "category_share": (category_share(star), None, "crop_category", "share_percent"),
+        "yield_by_year": (yield_by_year(star), None, "year", "mean_yield"),
+        "production_by_state": (production_by_state(star), None, "state_name", "production"),
+        "yield_by_weather": (yield_by_weather(star), None, "weather_condition", "percent_of_best"),
+        "seasonal_production": (seasonal_production(star), "crop_name", "season", "production"),
+        "top_crops": (top_crops(star), None, "crop_name", "production"),
+    }
+    headline = headline_stats(star)
+    figures = F.explode(F.array(*[F.struct(F.lit(c).alias("label"), F.col(c).cast("double").alias("value")) for c in headline.columns]))
+    rows = [headline.select(figures.alias("_figure")).select(F.lit("headline_stats").alias("panel"), F.lit(None).cast("string").alias("series"), "_figure.*")]
+    for panel, (data, series, label, value) in panels.items():
+        rows.append(
+            data.select(
+                F.lit(panel).alias("panel"),
+                (F.col(series) if series else F.lit(None).cast("string")).alias("series"),
+                F.col(label).cast("string").alias("label"),
+                F.col(value).cast("double").alias("value"),
+            )
+        )
+    return reduce(DataFrame.unionByName, rows)
+
+
+def refresh_dashboard(star: Star, location: str) -> DataFrame:
+    """Replace the panels stored at ``location`` as one set, and return them as readers see them."""
+    publish_version(dashboard_panels(star), location)
+    return latest_version(star.fact.sparkSession, location)
+
+
+def run_refresh_dashboard(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Publish all panels of these tables in the shared folder, where later sessions find them."""
+    return refresh_dashboard(Star.load(spark, base_dir), named_dir(spark, "dashboard", base_dir))

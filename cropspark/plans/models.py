@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import hashlib
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
@@ -20,6 +22,7 @@ from cropspark.streaming.jobs import start_stream
 from cropspark.streaming.sources import stream_table
 
 AREA = "Area_in_hectares"
+YEAR = "Crop_Year"
 
 
 def observations(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -245,6 +248,49 @@ def run_best_model(spark: SparkSession, base_dir: str) -> DataFrame:
     return report.where("is_best").select("model_name", "r2")
 
 
+# --- testing on coming years ---------------------------------------------------
+
+def _tested_year(rows: DataFrame, year: int, vocab: fx.Vocabularies) -> tuple:
+    """Fit on the rows before ``year`` and compare predictions for its rows with what was harvested."""
+    train, test = rows.where(F.col(YEAR) < year), rows.where(F.col(YEAR) == year)
+    prep = fx.fit_preparation(train, vocab)
+    scored = models.fit_model("linear_regression", prep, train).transform(test.withColumn("label", F.col(fx.LABEL).cast("double")))
+    missed = F.col("label") - F.col("prediction")
+    found = scored.agg(
+        F.sum(missed * missed).alias("squared_error"),
+        (F.var_pop("label") * F.count("*")).alias("squared_deviation"),
+        (F.min("label") < F.max("label")).alias("varies"),
+        F.avg(F.abs(missed)).alias("mean_absolute_error"),
+    ).first()
+    r2 = 1 - found.squared_error / found.squared_deviation if found.varies else None
+    return r2, found.mean_absolute_error
+
+
+def backtest(rows: DataFrame, vocab: fx.Vocabularies, least_rows: int = 100, parallel: int = 4) -> DataFrame:
+    """How well each year's production is predicted by a least-squares model of all earlier years.
+
+    Medians, modes, scales and coefficients all come from earlier rows only. A year is tested
+    if at least ``least_rows`` rows come before it. Years do not depend on each other, so
+    ``parallel`` of them are worked on at once.
+    """
+    years = rows.groupBy(YEAR).count().orderBy(YEAR).collect()
+    earlier = list(accumulate((row["count"] for row in years), initial=0))
+    tested = [(row[YEAR], before, row["count"]) for row, before in zip(years, earlier) if before >= least_rows]
+    with ThreadPoolExecutor(parallel) as threads:
+        scores = list(threads.map(lambda year: _tested_year(rows, year[0], vocab), tested))
+    schema = "crop_year int, train_rows long, test_rows long, r2 double, mean_absolute_error double"
+    return rows.sparkSession.createDataFrame([(*year, *score) for year, score in zip(tested, scores)], schema)
+
+
+def run_backtest_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The production model's error in every harvest year, trained on the years before it."""
+    vocab, path = vocabularies(spark, base_dir), work_dir(spark, "backtest")
+    usable, _ = fx.usable_rows(observations(spark, base_dir).where(F.col(YEAR).isNotNull()), vocab)
+    # Read once for every tested year, so only with the columns that the model needs.
+    usable.select(YEAR, fx.LABEL, *fx.FEATURES).write.parquet(path)
+    return backtest(spark.read.parquet(path), vocab)
+
+
 # --- scoring ---------------------------------------------------------------
 
 def rounded_form(prediction: str, area: str) -> tuple:

@@ -2,16 +2,18 @@
 
 Surrogate keys are ``xxhash64`` of the natural key with a null marker per
 column, computed row by row: assigning keys needs no shuffle, no global
-numbering and no lookup table, and a dimension is one ``distinct``. A hash can in
-principle collide, so every build runs the key checks below and reports any
-duplicate key instead of trusting it.
+numbering and no lookup table, and a dimension is one ``distinct``. Hashes of
+billions of rows can collide. Building the star therefore looks for keys that two
+dimension rows share and gives all but one of the rows another key.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
+from itertools import count
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,13 +26,15 @@ from cropspark.session import work_dir
 from cropspark.sources.tables import FACT_FOREIGN_KEYS, STAR_KEYS, Star, read_table
 
 
-def surrogate_key(*cols: str, floating: tuple[str, ...] = ()) -> Column:
+def surrogate_key(*cols: str, floating: tuple[str, ...] = (), attempt: int = 0) -> Column:
     """Hash key of a natural key; equal keys (nulls equal to nulls) hash equally.
 
+    Each ``attempt`` gives another hash, for keys that collide in the one before.
+
     Columns named in ``floating`` are doubles: -0.0 and 0.0 are equal keys, and
     so are all NaNs, so both are brought to one bit pattern before hashing.
     """
-    parts = []
+    parts = [F.lit(attempt)] if attempt else []
     for c in cols:
         value = F.col(c)
         if c in floating:
@@ -259,6 +263,7 @@ STAR_NATURAL_KEYS = {
     "region": ("region_key", ["State_Name", "District_Name"]),
     "weather": ("weather_key", ["temperature", "rainfall"]),
     "soil": ("soil_key", ["pH", "N", "P", "K"]),
+    "time": ("time_key", ["year"]),
 }
 
 
@@ -270,47 +275,63 @@ class BuiltStar:
     orphan_report: DataFrame
 
 
-def build_star(observations: DataFrame) -> tuple[DataFrame, dict[str, DataFrame]]:
-    """Flat observations to a fact table and five dimensions keyed by surrogate keys."""
-    floating = tuple(f.name for f in observations.schema.fields if f.dataType.typeName() in ("double", "float"))
-    keyed = observations.withColumns(
-        {key: surrogate_key(*cols, floating=floating) for key, cols in STAR_NATURAL_KEYS.values()}
-    ).withColumn("time_key", surrogate_key("Crop_Year"))
-    dims = {
-        f"dim_{name}": keyed.select(key, *cols).distinct() for name, (key, cols) in STAR_NATURAL_KEYS.items()
-    }
-    dims["dim_time"] = keyed.select("time_key", F.col("Crop_Year").alias("year")).distinct()
-    fact = keyed.select(
+def distinct_keys(dim: DataFrame, key: str, make_key: Callable[[int], Column], path: str) -> DataFrame:
+    """Write ``dim`` so that no two rows share a ``key``.
+
+    Where rows do, the smallest keeps the key and the others get that of the next attempt,
+    until all differ. Usually one check finds nothing and the first version stands.
+    """
+    spark, natural = dim.sparkSession, [c for c in dim.columns if c != key]
+    dim.write.mode("overwrite").parquet(path)
+    for attempt in count(1):
+        dim = spark.read.parquet(path)
+        shared = dim.groupBy(key).agg(F.count("*").alias("_rows"), F.min(F.struct(*natural)).alias("_first")).where("_rows > 1")
+        if shared.isEmpty():
+            return dim
+        stays = F.col("_rows").isNull() | F.struct(*natural).eqNullSafe(F.col("_first"))
+        moved = dim.join(shared, key, "left").withColumn(key, F.when(stays, F.col(key)).otherwise(make_key(attempt)))
+        path = f"{path}-{attempt}"
+        moved.select(*dim.columns).write.mode("overwrite").parquet(path)
+
+
+def write_star(
+    spark: SparkSession, observations: DataFrame, root: str, hash_key: Callable[..., Column] = surrogate_key
+) -> BuiltStar:
+    """Build, write and check a star: five dimensions, the fact and two reports."""
+    # The input feeds five dimensions and the fact: keep it once on the
+    # executors (memory, spilling to disk) instead of reading it six times.
+    observations = observations.persist(StorageLevel.MEMORY_AND_DISK)
+    floating = tuple(c for c, kind in observations.dtypes if kind in ("double", "float"))
+    fact, stored = observations.withColumn("year", F.col("Crop_Year").cast("int")), {}
+    for name, (key, natural) in STAR_NATURAL_KEYS.items():
+        make_key = partial(hash_key, *natural, floating=floating)
+        fact = fact.withColumn(key, make_key())
+        dim = distinct_keys(
+            fact.select(key, *natural).distinct(), key, lambda attempt, make_key=make_key: make_key(attempt=attempt), f"{root}/dim_{name}"
+        )
+        stored[f"dim_{name}"] = dim
+        moved = dim.where(F.col(key) != make_key())
+        if not moved.isEmpty():
+            moved = moved.select(*[F.col(c).alias(f"_{c}") for c in dim.columns])
+            same = reduce(Column.__and__, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in natural])
+            fact = fact.join(moved, same, "left").withColumn(key, F.coalesce(f"_{key}", key)).drop(*moved.columns)
+    fact.select(
         "_id",
         "crop_key",
         "region_key",
         "weather_key",
         "soil_key",
         "time_key",
-        F.col("Crop_Year").cast("int").alias("year"),
+        "year",
         F.col("Production_in_tons").cast("double").alias("production_tons"),
         F.col("Area_in_hectares").cast("double").alias("area_hectares"),
         safe_ratio(F.col("Production_in_tons"), F.col("Area_in_hectares")).alias("yield_per_hectare"),
-    )
-    return fact, dims
-
-
-def write_star(spark: SparkSession, observations: DataFrame, root: str) -> BuiltStar:
-    """Build, write and check a star: five dimensions, the fact and two reports."""
-    # The input feeds five dimensions and the fact: keep it once on the
-    # executors (memory, spilling to disk) instead of reading it six times.
-    observations = observations.persist(StorageLevel.MEMORY_AND_DISK)
-    fact, dims = build_star(observations)
-    for name, dim in dims.items():
-        dim.write.mode("overwrite").parquet(f"{root}/{name}")
-    fact.write.mode("overwrite").parquet(f"{root}/fact")
-    stored = {name: spark.read.parquet(f"{root}/{name}") for name in dims}
+    ).write.mode("overwrite").parquet(f"{root}/fact")
     stored_fact = spark.read.parquet(f"{root}/fact")
-    dim_keys = {f"dim_{n}": k for n, (k, _) in STAR_NATURAL_KEYS.items()} | {"dim_time": "time_key"}
+    dim_keys = {f"dim_{name}": key for name, (key, _) in STAR_NATURAL_KEYS.items()}
     keys = key_violations(stored, dim_keys)
     keys.write.mode("overwrite").parquet(f"{root}/report_key_violations")
-    fks = {k: f"dim_{n}" for n, (k, _) in STAR_NATURAL_KEYS.items()} | {"time_key": "dim_time"}
-    orphans = orphan_keys(stored_fact, stored, fks, dim_keys)
+    orphans = orphan_keys(stored_fact, stored, {key: dim for dim, key in dim_keys.items()}, dim_keys)
     orphans.write.mode("overwrite").parquet(f"{root}/report_orphan_keys")
     observations.unpersist()
     return BuiltStar(
@@ -330,9 +351,10 @@ def run_build_star(spark: SparkSession, base_dir: str) -> DataFrame:
 # --- normalized warehouse --------------------------------------------------
 
 def one_row_per_key(dim: DataFrame, key: str) -> DataFrame:
-    """The smallest row of every key that is not null."""
+    """The smallest row of every key that is not null, comparing columns in order, nulls last."""
     rest = [c for c in dim.columns if c != key]
-    rows = dim.where(F.col(key).isNotNull()).groupBy(key).agg(F.min(F.struct(*rest)).alias("_row"))
+    order = F.struct(*[part for c in rest for part in (F.col(c).isNull().alias(f"_no_{c}"), F.col(c))])
+    rows = dim.where(F.col(key).isNotNull()).groupBy(key).agg(F.min(order).alias("_row"))
     return rows.select(key, "_row.*").select(*dim.columns)
 
 

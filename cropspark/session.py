@@ -7,6 +7,7 @@ cluster names in ``spark.checkpoint.dir``. That folder must be on shared storage
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -92,3 +93,9 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of a job, under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/cropspark/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def named_dir(spark: SparkSession, name: str, base_dir: str) -> str:
+    """The one folder for results of this name over these tables; every session gets the same."""
+    tag = hashlib.sha1(base_dir.rstrip("/").encode()).hexdigest()[:12]
+    return f"{checkpoint_root(spark)}/cropspark/{name}-{tag}"

@@ -11,9 +11,9 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from cropspark.functions import semistructured as sx
 from cropspark.plans.semistructured import number_field_sql
@@ -24,13 +24,32 @@ from cropspark.streaming.sources import MESSAGE_SCHEMA, SENSOR_SCHEMA, stream_ta
 
 OUTPUT_MODES = ("append", "update", "complete")
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+MEMORY_STORE = "HDFSBackedStateStoreProvider"
+DISK_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
-def _trigger(writer, trigger: str | None):
+
+def _start(writer: DataStreamWriter, spark: SparkSession, trigger: str | None) -> StreamingQuery:
+    """Start a query whose state lies on the executors' disks instead of in their memory.
+
+    Deduplication and stream joins remember every key they have seen, which outgrows
+    memory. A store that the session names itself is kept; a restarted query goes on with
+    the store it began with.
+    """
     if trigger is None or trigger == "available_now":
-        return writer.trigger(availableNow=True)
-    if trigger == "once":
-        return writer.trigger(once=True)
-    return writer.trigger(processingTime=trigger)
+        writer = writer.trigger(availableNow=True)
+    elif trigger == "once":
+        writer = writer.trigger(once=True)
+    else:
+        writer = writer.trigger(processingTime=trigger)
+    store = spark.conf.get(STATE_STORE)
+    if not store.endswith(MEMORY_STORE):
+        return writer.start()
+    spark.conf.set(STATE_STORE, DISK_STORE)
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(STATE_STORE, store)
 
 
 def start_stream(
@@ -51,7 +70,7 @@ def start_stream(
     if sink == "csv":
         writer = writer.option("header", "true")
     writer = writer.options(**(options or {}))
-    return _trigger(writer, trigger).start()
+    return _start(writer, df.sparkSession, trigger)
 
 
 def stream_job(
@@ -93,38 +112,45 @@ def write_batches(
             batch.unpersist()
 
     writer = df.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
-    return _trigger(writer, trigger).start()
+    return _start(writer, df.sparkSession, trigger)
 
 
-def write_latest_result(df: DataFrame, path: str, checkpoint: str, trigger: str | None = "available_now") -> StreamingQuery:
-    """Keep the full result of an aggregate without a watermark (complete mode) at ``path``."""
+def write_updates(df: DataFrame, path: str, checkpoint: str, trigger: str | None = "available_now") -> StreamingQuery:
+    """Add the rows of an aggregate that a batch has changed (update mode); ``read_updates`` gives the latest ones."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
 
-    writer = df.writeStream.outputMode("complete").foreachBatch(write).option("checkpointLocation", checkpoint)
-    return _trigger(writer, trigger).start()
+    writer = df.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
+    return _start(writer, df.sparkSession, trigger)
 
 
-def read_batches(spark: SparkSession, path: str, latest_only: bool = False, schema=None) -> DataFrame:
-    """Rows written by ``write_batches`` / ``write_latest_result``; empty (with ``schema``) before any batch."""
+def read_batches(spark: SparkSession, path: str, schema=None, keep_batch: bool = False) -> DataFrame:
+    """Rows written by ``write_batches``; empty (with ``schema``) before any batch."""
     try:
         df = spark.read.parquet(path)
     except Exception as err:  # no batch has been written yet
         if schema is None or ("PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err)):
             raise
         return spark.createDataFrame([], schema)
-    if latest_only:
-        last = df.agg(F.max("batch")).first()[0]
-        df = df.where(F.col("batch") == last)
-    return df.drop("batch")
+    return df if keep_batch else df.drop("batch")
 
 
-def publish_to_kafka(records: DataFrame, bootstrap_servers: str, topic: str, checkpoint: str, output_mode: str = "update") -> StreamingQuery:
+def read_updates(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
+    """The latest version of each row written by ``write_updates``."""
+    rows = read_batches(spark, path, keep_batch=True)
+    values = [c for c in rows.columns if c not in (*keys, "batch")]
+    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch").alias("_latest"))
+    return latest.select(*keys, "_latest.*").select(*[c for c in rows.columns if c != "batch"])
+
+
+def publish_to_kafka(records: DataFrame, bootstrap_servers: str, topic: str, checkpoint: str, output_mode: str = "append") -> StreamingQuery:
     """Publish (key, value) text records to a topic (needs the Kafka connector).
 
-    Records of windows without a watermark change while messages come in; update mode
-    publishes each change under the window's key. Append mode needs a watermark.
+    Append mode publishes each record once. For statistics of time windows that means
+    after the watermark has passed the window's end, so the windows need a watermark (see
+    ``region_records``). Update mode needs none and publishes a window's record again,
+    under the same key, whenever messages change it.
     """
     return start_stream(
         records.select(F.col("key").cast("string"), F.col("value").cast("string")),
@@ -176,13 +202,23 @@ def region_window_stream(spark: SparkSession, base_dir: str, watermark: str | No
 
 
 def run_stream_window(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hourly statistics per region; each batch writes only the hours that its messages change."""
     root = work_dir(spark, "telemetry_hourly")
-    write_latest_result(region_window_stream(spark, base_dir), f"{root}/result", f"{root}/_checkpoint").awaitTermination()
-    return read_batches(spark, f"{root}/result", latest_only=True)
+    write_updates(region_window_stream(spark, base_dir), f"{root}/result", f"{root}/_checkpoint").awaitTermination()
+    return read_updates(spark, f"{root}/result", ["region_key", "window_start", "window_end"])
+
+
+def region_records(spark: SparkSession, base_dir: str, lateness: str = "2 days") -> DataFrame:
+    """A stream of (key, value) records for ``publish_to_kafka``, one for each region and hour.
+
+    An hour is final, and its record published, once messages ``lateness`` newer than its
+    end have arrived. Messages that come later still are not counted.
+    """
+    return telemetry.as_topic_records(region_window_stream(spark, base_dir, lateness))
 
 
 def run_stream_kafka_records(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Hourly region records as (key, value) text, ready for ``publish_to_kafka``."""
+    """The hourly region records as (key, value) text, for every hour read so far."""
     return telemetry.as_topic_records(run_stream_window(spark, base_dir))
 
 
@@ -235,8 +271,32 @@ def sensor_hourly(readings: DataFrame, watermark: str | None = None) -> DataFram
 
 def run_stream_sensor_hourly(spark: SparkSession, base_dir: str) -> DataFrame:
     root = work_dir(spark, "sensor_hourly")
-    write_latest_result(sensor_hourly(sensors(spark, base_dir)), f"{root}/result", f"{root}/_checkpoint").awaitTermination()
-    return read_batches(spark, f"{root}/result", latest_only=True)
+    write_updates(sensor_hourly(sensors(spark, base_dir)), f"{root}/result", f"{root}/_checkpoint").awaitTermination()
+    return read_updates(spark, f"{root}/result", ["sensor_id", "window_start", "window_end"])
+
+
+# --- station messages next to sensor readings ----------------------------------
+
+def match_sensors(
+    messages: DataFrame, readings: DataFrame, root: str, lateness: str | None = None
+) -> StreamingQuery:
+    """Join two streams: telemetry messages and the sensor readings of their region, at most an hour apart.
+
+    Both sides are remembered in state on disk, so a pair is found whichever of its rows
+    comes first and however late the other one is. ``lateness`` bounds the state: rows that
+    come later than that after newer ones may then find no partner.
+    """
+    parsed, _ = telemetry.parse_messages(telemetry.distinct_messages(messages))
+    if lateness:
+        parsed, readings = parsed.withWatermark("event_time", lateness), readings.withWatermark("reading_time", lateness)
+    return start_stream(telemetry.match_readings(parsed, readings), "parquet", f"{root}/_checkpoint", f"{root}/rows")
+
+
+def run_stream_match_sensors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Station and sensor temperatures of the same region and hour, from both streams."""
+    root = work_dir(spark, "matched_sensors")
+    match_sensors(messages(spark, base_dir), sensors(spark, base_dir), root).awaitTermination()
+    return spark.read.parquet(f"{root}/rows")
 
 
 # --- the same results as SQL over the exported tables ------------------------
@@ -318,74 +378,57 @@ FROM r GROUP BY sensor_id, time_bucket(INTERVAL 1 HOUR, reading_time)
 """
 
 
+STREAM_MATCH_SENSORS_SQL = f"""
+WITH m AS ({DISTINCT_PARSED_MESSAGES_SQL}),
+s AS (
+  SELECT sensor_id, timezone('UTC', reading_time) AS reading_time, {number_field_sql("temperature")},
+         CASE WHEN json_type(json_extract(j, '$.region_key')) IN ('UBIGINT', 'BIGINT')
+              THEN CAST(json_extract(j, '$.region_key') AS BIGINT) END AS region_key
+  FROM (SELECT *, CASE WHEN json_valid(metadata) THEN metadata END AS j FROM sensor_data))
+SELECT m.topic, m."partition", m."offset", m.station_id, m.event_time, m.region_key, s.sensor_id, s.reading_time,
+       m.temperature AS station_temperature, s.temperature AS sensor_temperature,
+       m.temperature - s.temperature AS temperature_difference
+FROM m JOIN s ON m.region_key = s.region_key
+  AND s.reading_time BETWEEN m.event_time - INTERVAL 1 HOUR AND m.event_time + INTERVAL 1 HOUR
+"""
+
+
 # --- gaps between a sensor's readings, found continuously ----------------------
 
-GAP_OUTPUT = "sensor_id string, gap_start_us long, gap_end_us long"
-GAP_STATE = "last_us long, pending array<long>"
-
-
-def _gap_step(gap_us: int):
-    """Per-sensor state step: order readings once the watermark has passed them."""
-    import pandas as pd
-
-    def step(key, batches, state):
-        (sensor,) = key
-        if state.exists:
-            last, pending = state.get
-            pending = list(pending or [])
-        else:
-            last, pending = None, []
-        if not state.hasTimedOut:
-            for batch in batches:
-                pending.extend(int(t) for t in batch["t"].dropna())
-        watermark_us = state.getCurrentWatermarkMs() * 1000
-        ready = sorted(t for t in pending if t <= watermark_us)
-        pending = [t for t in pending if t > watermark_us]
-        if last is not None:
-            # Readings older than the last ordered one came after the watermark
-            # passed them and cannot be placed any more.
-            ready = [t for t in ready if t >= last]
-        starts, ends = [], []
-        for t in ready:
-            if last is not None and t - last > gap_us:
-                starts.append(last)
-                ends.append(t)
-            last = t
-        state.update((last, pending))
-        if pending:
-            state.setTimeoutTimestamp(min(pending) // 1000 + 1)
-        yield pd.DataFrame({"sensor_id": [sensor] * len(starts), "gap_start_us": starts, "gap_end_us": ends})
-
-    return step
-
-
-def sensor_gaps_stream(readings: DataFrame, gap_minutes: int = 60, lateness: str = "3 days") -> DataFrame:
-    """Gaps longer than ``gap_minutes`` between consecutive readings of each sensor, as a stream.
-
-    Readings may arrive out of time order by up to ``lateness``. Each sensor's
-    not-yet-final readings are kept in state; once the event-time watermark has
-    passed them they are put in order and the gaps among them are emitted, so
-    every gap is emitted once, when it can no longer change. State per sensor
-    holds only the readings inside the lateness window.
+def reading_spans(readings: DataFrame, gap_minutes: int = 60) -> DataFrame:
+    """First and last reading of each sensor in every stretch of ``gap_minutes``.
+
+    Two readings in one such stretch are never further apart than a gap may be, so gaps
+    lie between stretches and these two times are all that has to be kept.
     """
-    from pyspark.sql.streaming.state import GroupStateTimeout
+    times = readings.where(F.col("reading_time").isNotNull()).select("sensor_id", F.unix_micros("reading_time").alias("t"))
+    stretch = F.floor(F.col("t") / F.lit(gap_minutes * 60_000_000)).alias("stretch")
+    return times.groupBy("sensor_id", stretch).agg(F.min("t").alias("first_us"), F.max("t").alias("last_us"))
 
-    rows = readings.select("sensor_id", "reading_time", F.unix_micros("reading_time").alias("t")).withWatermark(
-        "reading_time", lateness
-    )
-    gaps = rows.groupBy("sensor_id").applyInPandasWithState(
-        _gap_step(gap_minutes * 60_000_000), GAP_OUTPUT, GAP_STATE, "append", GroupStateTimeout.EventTimeTimeout
-    )
-    return gaps.select(
+
+def gaps_between_spans(spans: DataFrame, gap_minutes: int = 60) -> DataFrame:
+    """Gaps longer than ``gap_minutes``, from any number of ``reading_spans`` of the same stretches."""
+    merged = spans.groupBy("sensor_id", "stretch").agg(F.min("first_us").alias("first_us"), F.max("last_us").alias("last_us"))
+    before = F.lag("last_us").over(Window.partitionBy("sensor_id").orderBy("stretch"))
+    gap = F.col("first_us") - F.col("before_us")
+    return merged.withColumn("before_us", before).where(gap > gap_minutes * 60_000_000).select(
         "sensor_id",
-        F.timestamp_micros("gap_start_us").alias("gap_start"),
-        F.timestamp_micros("gap_end_us").alias("gap_end"),
-        ((F.col("gap_end_us") - F.col("gap_start_us")) / F.lit(60_000_000.0)).alias("gap_minutes"),
+        F.timestamp_micros("before_us").alias("gap_start"),
+        F.timestamp_micros("first_us").alias("gap_end"),
+        (gap / F.lit(60_000_000.0)).alias("gap_minutes"),
     )
 
 
+def record_spans(readings: DataFrame, root: str, gap_minutes: int = 60) -> StreamingQuery:
+    """Add the spans of each batch of a stream to ``spans`` under ``root``.
+
+    The stream needs no state: a late reading adds a span to its own stretch, however old.
+    """
+    return write_batches(readings, {"spans": lambda batch: reading_spans(batch, gap_minutes)}, root, f"{root}/_checkpoint")
+
+
 def run_stream_sensor_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stretches of more than an hour between a sensor's readings, from readings arriving as a stream."""
     root = work_dir(spark, "sensor_gaps")
-    q = start_stream(sensor_gaps_stream(sensors(spark, base_dir)), "parquet", f"{root}/_checkpoint", f"{root}/rows")
-    q.awaitTermination()
-    return spark.read.parquet(f"{root}/rows")
+    record_spans(sensors(spark, base_dir), root).awaitTermination()
+    return gaps_between_spans(read_batches(spark, f"{root}/spans"))

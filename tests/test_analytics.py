@@ -19,7 +19,6 @@ CASES = [
     (analytics.run_yield_trend_by_year, analytics.YIELD_TREND_BY_YEAR_SQL),
     (analytics.run_crop_ranking, analytics.CROP_RANKING_SQL),
     (analytics.run_running_production, analytics.RUNNING_PRODUCTION_SQL),
-    (analytics.run_top_crops_best_district, analytics.TOP_CROPS_BEST_DISTRICT_SQL),
     (dashboard.run_headline_stats, dashboard.HEADLINE_STATS_SQL),
     (dashboard.run_category_share, dashboard.CATEGORY_SHARE_SQL),
     (dashboard.run_yield_by_year, dashboard.YIELD_BY_YEAR_SQL),
@@ -227,3 +226,23 @@ def test_seasonal_production_of_an_empty_fact(spark, small_dir):
     star = Star.load(spark, small_dir)
     empty = dashboard.seasonal_production(replace(star, fact=star.fact.limit(0)))
     assert empty.columns == ["season", "crop_name", "production"] and empty.count() == 0
+
+
+def test_top_crops_name_the_district_with_the_best_yield(spark):
+    """Crops rank by production; the district by yield, however little it produces."""
+    facts = [
+        (1, 1, 1, 1, "90.00", "2"), (2, 1, 1, 1, "10.00", "4"), (3, 1, 2, 1, "1.00", "5"),
+        (4, 2, 1, 1, "50.00", "9"), (5, 2, 2, 1, "5.00", "9"), (6, 3, 1, 1, "7.00", None), (7, 3, 2, 2, "7.00", "1"),
+    ]
+    star = _tiny_star(
+        spark, facts, [(1, "rice", "cereal"), (2, "wheat", "cereal"), (3, "plum", "fruit")],
+        [(1, "s", "north", "z"), (2, "s", "south", "z")], [(1, 2000, "rabi"), (2, 2001, "rabi")],
+    )
+    columns = ("year", "crop_name", "yearly_production", "yearly_avg_yield", "production_rank", "yield_rank", "top_producing_district", "top_district_yield")
+    rows = [tuple(row[c] for c in columns) for row in analytics.top_crops_best_district(star, top_n=2).collect()]
+    assert rows == [
+        (2000, "rice", Decimal("101.00"), 4.0, 1, 2, "south", 5.0),
+        (2000, "wheat", Decimal("55.00"), 9.0, 2, 1, "north", 9.0),
+        (2000, "wheat", Decimal("55.00"), 9.0, 2, 1, "south", 9.0),
+        (2001, "plum", Decimal("7.00"), 1.0, 1, 1, "south", 1.0),
+    ]

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cropspark.ml import features as fx
 from cropspark.ml import models
 from cropspark.plans import models as jobs
+from cropspark.sources.tables import read_table
 
 
 @pytest.fixture(scope="module")
@@ -151,3 +152,38 @@ def test_unscorable_rows_are_counted(spark, small_dir):
         or (r.Crop is not None and r.Crop not in vocab.crops)
     )
     assert n == want
+
+
+def _plain_backtest(rows, vocab, year):
+    """R squared and mean absolute error of one year, by NumPy."""
+    vocabularies = {"State_Name": vocab.states, "Crop_Type": vocab.seasons, "Crop": vocab.crops}
+    train, test = [[r for r in rows if (r.Crop_Year < year if past else r.Crop_Year == year)] for past in (True, False)]
+    columns = []
+    for c in fx.FEATURES:
+        if c in vocabularies:
+            words = [r[c].lower() for r in train if r[c] is not None]
+            fill = max(sorted(set(words)), key=words.count)
+            columns.append([[float(vocabularies[c].index((r[c] or fill).lower())) for r in side] for side in (train, test)])
+        else:
+            fill = float(np.median([r[c] for r in train if r[c] is not None]))
+            columns.append([[fill if r[c] is None else r[c] for r in side] for side in (train, test)])
+    x, x_test = (np.column_stack([np.ones(len(side)), *[c[i] for c in columns]]) for i, side in enumerate((train, test)))
+    y, y_test = (np.array([r[fx.LABEL] for r in side]) for side in (train, test))
+    missed = y_test - x_test @ np.linalg.lstsq(x, y, rcond=None)[0]
+    return 1 - (missed**2).sum() / ((y_test - y_test.mean()) ** 2).sum(), np.abs(missed).mean()
+
+
+def test_backtest_learns_from_earlier_years_only(spark, small_dir):
+    vocab = jobs.vocabularies(spark, small_dir)
+    usable, _ = fx.usable_rows(read_table(spark, small_dir, "crop_observations").where("Crop_Year is not null"), vocab)
+    last = usable.selectExpr("max(Crop_Year) AS y").first().y
+    rows = usable.where(F.col("Crop_Year") >= last - 3).persist()
+    found = {r.crop_year: r for r in jobs.backtest(rows, vocab, least_rows=20).collect()}
+    plain = rows.collect()
+    for year, row in found.items():
+        r2, error = _plain_backtest(plain, vocab, year)
+        assert row.r2 == pytest.approx(r2, rel=1e-6) and row.mean_absolute_error == pytest.approx(error, rel=1e-6)
+        assert (row.train_rows, row.test_rows) == (sum(r.Crop_Year < year for r in plain), sum(r.Crop_Year == year for r in plain))
+    changed = rows.withColumn(fx.LABEL, F.when(F.col("Crop_Year") == last, F.col(fx.LABEL) * 9 + 1).otherwise(F.col(fx.LABEL)))
+    again = {r.crop_year: r for r in jobs.backtest(changed, vocab, least_rows=20).collect()}
+    assert len(found) >= 2 and all(again[year] == row for year, row in found.items() if year < last) and again[last] != found[last]

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import json
+import random
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
+from cropspark.plans import semistructured
 from cropspark.sources.tables import read_table
 from cropspark.streaming import jobs, telemetry
-from cropspark.streaming.sources import SENSOR_SCHEMA, stream_files
-from tests.conftest import rows_multiset
+from cropspark.streaming.sources import MESSAGE_SCHEMA, SENSOR_SCHEMA, stream_files
+from tests.conftest import assert_matches_sql, rows_multiset
 
 
 def _ms(df):
@@ -145,20 +149,70 @@ def test_topic_records_carry_the_window_rows(spark, small_dir):
         assert v["station_id_count"] == row.station_id_count
 
 
-def test_sensor_gaps_stream_equals_batch_for_final_gaps(spark, base):
-    import datetime as dt
-
-    from pyspark.sql import functions as F
+def test_gaps_of_late_readings_equal_the_batch_gaps(spark, base, tmp_path):
+    """Newer readings land first, in several files; a restart goes on with the older ones."""
+    raw = read_table(spark, base, "sensor_data")
+    middle = raw.selectExpr("percentile_approx(unix_micros(reading_time), 0.5) AS m").first().m
+    table, root = str(tmp_path / "sensor_data.parquet"), str(tmp_path / "gaps")
+    for half in (F.unix_micros("reading_time") >= middle, F.unix_micros("reading_time") < middle):
+        raw.where(half).repartition(3).write.mode("append").parquet(table)
+        jobs.record_spans(jobs.sensors(spark, str(tmp_path)), root).awaitTermination()
+    got = jobs.gaps_between_spans(jobs.read_batches(spark, f"{root}/spans"))
+    assert _ms(got) == _ms(semistructured.sensor_gaps(raw))
+
+
+def test_matched_sensors_equal_sql(spark, base):
+    assert_matches_sql(jobs.run_stream_match_sensors(spark, base), base, jobs.STREAM_MATCH_SENSORS_SQL)
+
+
+def test_matched_sensors_after_late_files_and_a_restart(spark, tmp_path):
+    """Each half of the readings lands with the other half of the messages."""
+    # Messages and readings are made up for the test.
+    start = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
+    draw = random.Random(3)
+    messages, readings = [], []
+    for number in range(240):
+        time, region = start + dt.timedelta(minutes=20 * draw.randint(0, 72)), draw.choice([1, 2, 2, None])
+        body = {"station_id": "S", "event_time": time.isoformat(), "region_key": region, "temperature": number}
+        messages.append((None, json.dumps(body).encode(), "t", number % 3, number, time, 0))
+        time, region = start + dt.timedelta(minutes=20 * draw.randint(0, 72)), draw.choice(["1", "2", '"2"', "2.5", "null"])
+        readings.append((f"s{number % 5}", time, '{"temperature": 5}', f'{{"region_key": {region}}}', "f"))
+    messages += messages[:40]
+    readings += readings[:40]
+    root = str(tmp_path / "matched")
+    for part in (0, 1):
+        spark.createDataFrame(messages[part::2], MESSAGE_SCHEMA).repartition(3).write.mode("append").parquet(str(tmp_path / "m"))
+        spark.createDataFrame(readings[part::2], SENSOR_SCHEMA).repartition(3).write.mode("append").parquet(str(tmp_path / "s"))
+        arriving = stream_files(spark, str(tmp_path / "m"), MESSAGE_SCHEMA, max_files_per_trigger=1)
+        jobs.match_sensors(arriving, stream_files(spark, str(tmp_path / "s"), SENSOR_SCHEMA), root).awaitTermination()
+    want = Counter()
+    for message in set(messages):
+        body = json.loads(message[1])
+        for sensor, time, _, metadata, _ in readings:
+            same = body["region_key"] is not None and json.loads(metadata)["region_key"] == body["region_key"]
+            if same and abs(time - message[5]) <= dt.timedelta(hours=1):
+                want[message[4], sensor, time.replace(tzinfo=None), body["temperature"] - 5.0] += 1
+    got = spark.read.parquet(f"{root}/rows").select("offset", "sensor_id", "reading_time", "temperature_difference")
+    assert _ms(got) == want and len(want) > 500
+
+
+def test_window_updates_replace_earlier_versions(spark, small_dir, tmp_path):
+    raw = _batch_messages(spark, small_dir)
+    raw.repartition(4).write.parquet(str(tmp_path / "m"))
+    stream = stream_files(spark, str(tmp_path / "m"), MESSAGE_SCHEMA, max_files_per_trigger=1)
+    parsed, _ = telemetry.parse_messages(telemetry.distinct_messages(stream))
+    jobs.write_updates(telemetry.hourly_region_stats(parsed), str(tmp_path / "out"), str(tmp_path / "c")).awaitTermination()
+    got = jobs.read_updates(spark, str(tmp_path / "out"), ["region_key", "window_start", "window_end"])
+    parsed, _ = telemetry.parse_messages(raw.dropDuplicates(["topic", "partition", "offset"]))
+    assert rows_multiset(got.collect()) == rows_multiset(telemetry.hourly_region_stats(parsed).collect())
 
-    from cropspark.plans import semistructured
 
-    got = jobs.run_stream_sensor_gaps(spark, base)
-    raw = read_table(spark, base, "sensor_data")
-    cut = raw.agg(F.max("reading_time")).first()[0] - dt.timedelta(days=3)
-    want = semistructured.sensor_gaps(raw).where(F.col("gap_end") <= F.lit(cut))
-    # Gaps ending within the lateness window of the newest reading are not final yet.
-    assert _ms(got.where(F.col("gap_end") <= F.lit(cut))) == _ms(want)
-    assert got.where(F.col("gap_end") > F.lit(cut)).count() <= semistructured.sensor_gaps(raw).count() - want.count()
+def test_published_records_are_final(spark, small_dir, tmp_path):
+    """In append mode every window comes once, and only after the watermark has passed it."""
+    records = jobs.region_records(spark, small_dir, "1 hour")
+    jobs.start_stream(records, "parquet", str(tmp_path / "c"), str(tmp_path / "out")).awaitTermination()
+    windows = spark.read.parquet(str(tmp_path / "out")).selectExpr("key", "get_json_object(value, '$.window_start') as start")
+    assert windows.count() == windows.distinct().count() > 0
 
 
 def test_messages_that_land_late_are_kept(spark, small_dir, tmp_path):

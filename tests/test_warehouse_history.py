@@ -105,6 +105,22 @@ def test_insert_then_delete(spark):
     assert [(r.inserts, r.deletes, r.total_rows) for r in hist] == [(1, 0, 1), (0, 1, 1)]
 
 
+def test_colliding_keys_are_replaced(spark, odd_dir, tmp_path):
+    """A hash with seven values makes nearly all keys collide; the star must still be the same."""
+
+    def weak_key(*cols, floating=(), attempt=0):
+        good = warehouse.surrogate_key(*cols, floating=floating, attempt=attempt)
+        return good if attempt > 1 else F.pmod(good, F.lit(7))
+
+    obs = read_table(spark, odd_dir, "crop_observations")
+    built = warehouse.write_star(spark, obs, str(tmp_path / "star"), weak_key)
+    assert built.key_report.count() == 0 and built.orphan_report.count() == 0 and built.fact.count() == obs.count()
+    plain = warehouse.run_build_star(spark, odd_dir)
+    for key in ("crop_key", "region_key", "weather_key", "soil_key"):
+        pairs = built.fact.select("_id", F.col(key).alias("one")).join(plain.select("_id", F.col(key).alias("other")), "_id").drop("_id").distinct()
+        assert pairs.count() == pairs.select("one").distinct().count() == pairs.select("other").distinct().count()
+
+
 def test_surrogate_keys_treat_signed_zero_and_nan_as_equal(spark):
     df = spark.createDataFrame([(0.0,), (-0.0,), (float("nan"),), (None,), (1.5,)], "t double")
     keys = [r[0] for r in df.select(warehouse.surrogate_key("t", floating=("t",))).collect()]
