@@ -13,15 +13,21 @@ diagonal and counts the words to insert, delete or replace. A pair is linked if
 ``MIN_SIMILARITY`` of the longer text stands unchanged. Linked documents form a class;
 exact copies are joined to it first, by a digest of their text, and cost no comparison.
 
-Where texts of several classes still share a sketch, as those with a common passage do,
-every pair of them from different classes is looked at. Each text has a profile, its
+Where texts of several classes still share a sketch, they are dealt into small groups by
+chance and compared with one member of the first and one of the last class in their group.
+That is repeated for as long as it joins many of them, so a large group of texts that differ
+from its ends, but not from each other, costs each member a few comparisons as well.
+
+What is left are mostly texts with a common passage. Of these, every pair from different
+classes is looked at. Each text has a profile, its
 number of words in each of ``PROFILE`` hash buckets. Profiles that are further apart than
 the allowed changes can bring them rule a pair out for certain; all others are aligned.
 So each pair that shares a sketch ends up in one class or is known not to be linked.
 
-Two texts with a share J of common k-mers share one sketch with a chance near J**2:
-with 32 sketches a pair with one word in 50 changed (J about 0.8) is missed less than
-once in 10**14 pairs, one with J = 0.5 once in 10,000.
+Two texts with a share J of common k-mers share one sketch with a chance near J**2. With 72
+sketches a pair with J = 0.8 (one word in 50 changed) is never missed in practice, and one
+with J = 0.5 less than once in 10**8 pairs. Where every fifth word is changed, at the limit
+of what counts as linked, J is about 0.2 and nine in ten pairs are found.
 
 Defined cases: a null text is like no other, its document a class of its own; empty
 texts are copies of each other. A text under five words is one k-mer. Rows that share
@@ -33,7 +39,9 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 from hashlib import blake2b
+from itertools import chain, count
 from zlib import crc32
 
 import numpy as np
@@ -42,12 +50,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cropspark.llm.batches import slices
 from cropspark.session import work_dir
 from cropspark.sources.tables import read_table
 
 SHINGLE_WORDS = 5
 SAMPLED = 2
-SKETCHES = 32
+SKETCHES = 72
 MIN_SIMILARITY = 0.8
 
 #: Marks for ids whose texts are compared (half a megabyte).
@@ -56,12 +65,19 @@ ID_BUCKETS = 1 << 22
 #: Buckets of a text's profile, one byte each.
 PROFILE = 128
 #: Members of a group whose profiles are compared in one go, and rows in one part of the shuffle.
-BLOCK, PART_ROWS = 1 << 10, 200_000
+BLOCK, PART_ROWS = 1 << 10, 50_000
+
+#: Members of the small groups that texts of several classes are dealt into.
+DEALT = 8
+#: Another round of small groups follows while at least one in so many comparisons joins two texts.
+WORTHWHILE = 8
 
 #: Half width of the first band; wider ones follow only where it cannot decide.
 BAND = 16
 #: Pairs aligned side by side, and array cells handled at once.
-LANES, CELLS = 64, 1 << 20
+LANES, CELLS = 512, 1 << 20
+#: Bytes of texts that a task compares at once, if a single pair is not longer.
+SLICE = 1 << 21
 
 _RANDOM = np.random.default_rng(7)
 _WORD_FACTORS = _RANDOM.integers(1, 1 << 63, SHINGLE_WORDS, np.uint64) | np.uint64(1)
@@ -123,7 +139,7 @@ SKETCHED = "doc_id long, digest binary, sketches array<long>, n_words long, prof
 
 
 def _sketch_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in chain.from_iterable(slices(batch, 1, SLICE) for batch in batches):
         texts = [value.as_py() for value in batch.column(1)]
         digests = pa.array([blake2b(text.encode(), digest_size=16).digest() for text in texts], pa.binary())
         words = [word_numbers(text) for text in texts]
@@ -175,6 +191,8 @@ def allowed_changes(longest: np.ndarray) -> np.ndarray:
 
 def linked(pairs: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
     """For each pair of word sequences, whether at least ``MIN_SIMILARITY`` of the longer one is unchanged."""
+    counted = {id(words): words for pair in pairs for words in pair}
+    counted = {number: Counter(words.tolist()) for number, words in counted.items()}
     longest = np.array([max(len(a), len(b)) for a, b in pairs])
     allowed = allowed_changes(longest)
     result = np.zeros(len(pairs), bool)
@@ -182,15 +200,17 @@ def linked(pairs: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
     for i, (a, b) in enumerate(pairs):
         if abs(len(a) - len(b)) <= allowed[i]:
             # Each change spares at most one word of the longer text.
-            common = (Counter(a.tolist()) & Counter(b.tolist())).total()
+            common = (counted[id(a)] & counted[id(b)]).total()
             if longest[i] - common <= allowed[i]:
                 undecided.append(i)
     band = BAND
     while undecided:
-        undecided.sort(key=lambda i: longest[i])
+        undecided.sort(key=lambda i: -longest[i])
         fitting = [i for i in undecided if abs(len(pairs[i][0]) - len(pairs[i][1])) <= band]
-        for start in range(0, len(fitting), LANES):
-            lanes = fitting[start : start + LANES]
+        while fitting:
+            # The first pair is the longest.
+            lanes = fitting[: min(LANES, max(1, CELLS // int(longest[fitting[0]] + 2 * band)))]
+            fitting = fitting[len(lanes) :]
             result[lanes] = aligned_distances([pairs[i] for i in lanes], band) <= allowed[lanes]
         # A way within the band that is too long may have a shorter one outside it.
         undecided = [i for i in undecided if not result[i] and band < allowed[i]]
@@ -199,9 +219,10 @@ def linked(pairs: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
 
 
 def _linked_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        texts = zip(batch.column(2), batch.column(3))
-        same = linked([(word_numbers(a.as_py()), word_numbers(b.as_py())) for a, b in texts])
+    for batch in chain.from_iterable(slices(batch, 2, SLICE) for batch in batches):
+        # A text is in many pairs where a passage is common.
+        numbers = lru_cache(None)(word_numbers)
+        same = linked([(numbers(a.as_py()), numbers(b.as_py())) for a, b in zip(batch.column(2), batch.column(3))])
         yield pa.RecordBatch.from_arrays(batch.columns[:2], ["node", "to"]).filter(pa.array(same))
 
 
@@ -237,14 +258,37 @@ def _close_profiles(rows: pa.Table) -> pa.Table:
     return pa.table({"node": pairs[0], "to": pairs[1]})
 
 
-def remaining_pairs(sketched: DataFrame, classes: DataFrame, path: str) -> DataFrame:
-    """Pairs (node, to) that share a sketch, are in different ``classes`` and may be linked."""
+def _shared_sketches(sketched: DataFrame, classes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Postings (doc_id, class_id, sketch), and the sketches that texts of several classes share, with their sizes."""
     known = classes.select(F.col("node").alias("doc_id"), F.col("to").alias("class_id"))
     posted = sketched.select("doc_id", "sketches").join(known, "doc_id", "left")
     posted = posted.select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), F.explode("sketches").alias("sketch"))
     sizes = posted.groupBy("sketch").agg(F.count("*").alias("size"), F.min("class_id").alias("a"), F.max("class_id").alias("b"))
     # Up to three members have all been compared with each other.
-    mixed = sizes.where("size > 3 and a < b").select("sketch", F.ceil(F.col("size") / BLOCK).alias("blocks"), "size")
+    return posted, sizes.where("size > 3 and a < b").select("sketch", "size")
+
+
+def dealt_pairs(sketched: DataFrame, classes: DataFrame, attempt: int) -> DataFrame:
+    """Pairs (node, to) of different classes, each with an end of a small group of texts that share a sketch.
+
+    A text's group depends on its id and the ``attempt``, so texts that share many sketches
+    meet the same ends in most of them.
+    """
+    posted, mixed = _shared_sketches(sketched, classes)
+    groups = F.pow(F.lit(2), F.floor(F.log2(F.greatest(F.col("size") / DEALT, F.lit(1))))).cast("long")
+    members = posted.join(mixed, "sketch").withColumn("group", F.pmod(F.xxhash64(F.lit(attempt), "doc_id"), groups))
+    ends = members.groupBy("sketch", "group").agg(
+        *[end(F.struct(F.col("class_id").alias("end_class"), F.col("doc_id").alias("end"))).alias(name) for name, end in (("first", F.min), ("last", F.max))]
+    )
+    ends = ends.where("first.end_class < last.end_class").select("sketch", "group", F.inline(F.array("first", "last")))
+    pairs = members.join(ends, ["sketch", "group"]).where("class_id <> end_class")
+    return pairs.select(F.greatest("doc_id", "end").alias("node"), F.least("doc_id", "end").alias("to")).distinct()
+
+
+def remaining_pairs(sketched: DataFrame, classes: DataFrame, path: str) -> DataFrame:
+    """Pairs (node, to) that share a sketch, are in different ``classes`` and may be linked."""
+    posted, mixed = _shared_sketches(sketched, classes)
+    mixed = mixed.withColumn("blocks", F.ceil(F.col("size") / BLOCK))
     mixed.write.parquet(f"{path}/mixed")
     mixed = sketched.sparkSession.read.parquet(f"{path}/mixed")
     parts = 1 + (mixed.agg(F.sum(F.col("size") * F.col("blocks"))).first()[0] or 0) // PART_ROWS
@@ -300,14 +344,18 @@ def _only_likely(texts: DataFrame, needed: DataFrame) -> DataFrame:
     return texts.where(is_marked(bucket))
 
 
-def linked_pairs(pairs: DataFrame, texts: DataFrame, path: str) -> DataFrame:
-    """Those of the stored ``pairs`` whose texts are linked."""
+def store_texts(pairs: DataFrame, texts: DataFrame, path: str) -> DataFrame:
+    """The texts of all documents in ``pairs``, written to ``path``."""
     needed = pairs.select(F.explode(F.array("node", "to")).alias("doc_id")).distinct()
     likely = _only_likely(texts, needed)
     likely.join(needed, "doc_id", "left_semi").dropDuplicates(["doc_id"]).write.parquet(path)
-    words = texts.sparkSession.read.parquet(path)
+    return texts.sparkSession.read.parquet(path)
+
+
+def linked_pairs(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """Those of the stored ``pairs`` whose texts are linked."""
     for column in ("node", "to"):
-        pairs = pairs.join(words.select(F.col("doc_id").alias(column), F.col("text").alias(f"{column}_text")), column)
+        pairs = pairs.join(texts.select(F.col("doc_id").alias(column), F.col("text").alias(f"{column}_text")), column)
     return pairs.select("node", "to", "node_text", "to_text").mapInArrow(_linked_rows, "node long, to long")
 
 
@@ -320,12 +368,27 @@ def duplicate_classes(docs: DataFrame) -> DataFrame:
     copies = sketched.groupBy("digest").agg(F.min("doc_id").alias("copy_of"))
     # Equal texts have equal sketches; any copy's will do.
     distinct = sketched.join(copies, "digest").where("doc_id = copy_of").dropDuplicates(["doc_id"])
-    candidate_pairs(distinct).write.parquet(f"{path}/pairs")
-    pairs = spark.read.parquet(f"{path}/pairs")
-    classes = connected(linked_pairs(pairs, texts, f"{path}/texts"), f"{path}/links")
-    remaining_pairs(distinct, classes, path).join(pairs, ["node", "to"], "left_anti").write.parquet(f"{path}/remaining")
-    further = linked_pairs(spark.read.parquet(f"{path}/remaining"), texts, f"{path}/remaining-texts")
-    classes = connected(classes.union(further), f"{path}/classes")
+
+    def stored(rows: DataFrame, name: str) -> DataFrame:
+        rows.write.parquet(f"{path}/{name}")
+        return spark.read.parquet(f"{path}/{name}")
+
+    pairs = stored(candidate_pairs(distinct), "pairs/0")
+    # Whoever shares a sketch is in these pairs, so no other texts are needed later.
+    texts = store_texts(pairs, texts, f"{path}/texts")
+    classes = connected(linked_pairs(pairs, texts), f"{path}/classes-0")
+    for attempt in count(1):
+        compared = spark.read.parquet(f"{path}/pairs/*")
+        pairs = stored(dealt_pairs(distinct, classes, attempt).join(compared, ["node", "to"], "left_anti"), f"pairs/{attempt}")
+        links = stored(linked_pairs(pairs, texts), f"links/{attempt}")
+        found = links.count()
+        if found:
+            classes = connected(classes.union(links), f"{path}/classes-{attempt}")
+        if found * WORTHWHILE <= pairs.count():
+            break
+    compared = spark.read.parquet(f"{path}/pairs/*")
+    pairs = stored(remaining_pairs(distinct, classes, path).join(compared, ["node", "to"], "left_anti"), "remaining")
+    classes = connected(classes.union(linked_pairs(pairs, texts)), f"{path}/classes")
     classes = classes.select(F.col("node").alias("copy_of"), F.col("to").alias("class"))
     known = sketched.select("doc_id", "digest").join(copies, "digest").join(classes, "copy_of", "left")
     known = known.select("doc_id", F.coalesce("class", "copy_of").alias("class_id"))
