@@ -19,10 +19,10 @@ That is repeated for as long as it joins many of them, so a large group of texts
 from its ends, but not from each other, costs each member a few comparisons as well.
 
 What is left are mostly texts with a common passage. Of these, every pair from different
-classes is looked at. Each text has a profile, its
-number of words in each of ``PROFILE`` hash buckets. Profiles that are further apart than
-the allowed changes can bring them rule a pair out for certain; all others are aligned.
-So each pair that shares a sketch ends up in one class or is known not to be linked.
+classes is looked at. Each text has a profile, its number of words in each of ``PROFILE`` hash
+buckets. Profiles that are further apart than the allowed changes can bring them rule a pair
+out for certain; all others are aligned. So each pair that shares a sketch ends up in one
+class or is known not to be linked.
 
 Two texts with a share J of common k-mers share one sketch with a chance near J**2. With 72
 sketches a pair with J = 0.8 (one word in 50 changed) is never missed in practice, and one
@@ -226,12 +226,16 @@ def _linked_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays(batch.columns[:2], ["node", "to"]).filter(pa.array(same))
 
 
-def candidate_pairs(sketched: DataFrame) -> DataFrame:
-    """Pairs (node, to) of documents, each with the two ends of the groups that share a sketch with it."""
+def shared_sketches(sketched: DataFrame) -> DataFrame:
+    """Each document's sketches (doc_id, sketch) that others have too, with the smallest and largest id and the number of those who do."""
     posted = sketched.select("doc_id", F.explode("sketches").alias("sketch"))
-    groups = posted.groupBy("sketch").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
-    ends = F.explode(F.array("first", "last")).alias("end")
-    pairs = posted.join(groups, "sketch").select("doc_id", ends).where("doc_id <> end")
+    groups = posted.groupBy("sketch").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.count("*").alias("size"))
+    return posted.join(groups.where("first < last"), "sketch")
+
+
+def candidate_pairs(shared: DataFrame) -> DataFrame:
+    """Pairs (node, to) of documents, each with the two ends of the groups that share a sketch with it."""
+    pairs = shared.select("doc_id", F.explode(F.array("first", "last")).alias("end")).where("doc_id <> end")
     return pairs.select(F.greatest("doc_id", "end").alias("node"), F.least("doc_id", "end").alias("to")).distinct()
 
 
@@ -258,25 +262,23 @@ def _close_profiles(rows: pa.Table) -> pa.Table:
     return pa.table({"node": pairs[0], "to": pairs[1]})
 
 
-def _shared_sketches(sketched: DataFrame, classes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Postings (doc_id, class_id, sketch), and the sketches that texts of several classes share, with their sizes."""
+def _mixed_sketches(shared: DataFrame, classes: DataFrame) -> DataFrame:
+    """Those of the ``shared`` sketches that texts of several ``classes`` have: doc_id, class_id, sketch and its size."""
     known = classes.select(F.col("node").alias("doc_id"), F.col("to").alias("class_id"))
-    posted = sketched.select("doc_id", "sketches").join(known, "doc_id", "left")
-    posted = posted.select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), F.explode("sketches").alias("sketch"))
+    posted = shared.select("doc_id", "sketch").join(known, "doc_id", "left")
+    posted = posted.withColumn("class_id", F.coalesce("class_id", "doc_id"))
     sizes = posted.groupBy("sketch").agg(F.count("*").alias("size"), F.min("class_id").alias("a"), F.max("class_id").alias("b"))
-    # Up to three members have all been compared with each other.
-    return posted, sizes.where("size > 3 and a < b").select("sketch", "size")
+    return posted.join(sizes.where("a < b").select("sketch", "size"), "sketch")
 
 
-def dealt_pairs(sketched: DataFrame, classes: DataFrame, attempt: int) -> DataFrame:
+def dealt_pairs(shared: DataFrame, classes: DataFrame, attempt: int) -> DataFrame:
     """Pairs (node, to) of different classes, each with an end of a small group of texts that share a sketch.
 
     A text's group depends on its id and the ``attempt``, so texts that share many sketches
     meet the same ends in most of them.
     """
-    posted, mixed = _shared_sketches(sketched, classes)
     groups = F.pow(F.lit(2), F.floor(F.log2(F.greatest(F.col("size") / DEALT, F.lit(1))))).cast("long")
-    members = posted.join(mixed, "sketch").withColumn("group", F.pmod(F.xxhash64(F.lit(attempt), "doc_id"), groups))
+    members = _mixed_sketches(shared, classes).withColumn("group", F.pmod(F.xxhash64(F.lit(attempt), "doc_id"), groups))
     ends = members.groupBy("sketch", "group").agg(
         *[end(F.struct(F.col("class_id").alias("end_class"), F.col("doc_id").alias("end"))).alias(name) for name, end in (("first", F.min), ("last", F.max))]
     )
@@ -285,14 +287,12 @@ def dealt_pairs(sketched: DataFrame, classes: DataFrame, attempt: int) -> DataFr
     return pairs.select(F.greatest("doc_id", "end").alias("node"), F.least("doc_id", "end").alias("to")).distinct()
 
 
-def remaining_pairs(sketched: DataFrame, classes: DataFrame, path: str) -> DataFrame:
-    """Pairs (node, to) that share a sketch, are in different ``classes`` and may be linked."""
-    posted, mixed = _shared_sketches(sketched, classes)
-    mixed = mixed.withColumn("blocks", F.ceil(F.col("size") / BLOCK))
-    mixed.write.parquet(f"{path}/mixed")
-    mixed = sketched.sparkSession.read.parquet(f"{path}/mixed")
-    parts = 1 + (mixed.agg(F.sum(F.col("size") * F.col("blocks"))).first()[0] or 0) // PART_ROWS
-    members = posted.join(mixed, "sketch").withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks"))
+def remaining_pairs(sketched: DataFrame, shared: DataFrame, classes: DataFrame, path: str) -> DataFrame:
+    """Pairs (node, to) that have one of the ``shared`` sketches in common, are in different ``classes`` and may be linked."""
+    _mixed_sketches(shared, classes).withColumn("blocks", F.ceil(F.col("size") / BLOCK)).write.parquet(f"{path}/mixed")
+    members = sketched.sparkSession.read.parquet(f"{path}/mixed")
+    parts = 1 + (members.agg(F.sum("blocks")).first()[0] or 0) // PART_ROWS
+    members = members.withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks"))
     members = members.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
     members = members.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
     members = members.join(sketched.select("doc_id", "n_words", "profile"), "doc_id")
@@ -373,13 +373,16 @@ def duplicate_classes(docs: DataFrame) -> DataFrame:
         rows.write.parquet(f"{path}/{name}")
         return spark.read.parquet(f"{path}/{name}")
 
-    pairs = stored(candidate_pairs(distinct), "pairs/0")
+    shared = stored(shared_sketches(distinct), "shared")
+    pairs = stored(candidate_pairs(shared), "pairs/0")
     # Whoever shares a sketch is in these pairs, so no other texts are needed later.
     texts = store_texts(pairs, texts, f"{path}/texts")
     classes = connected(linked_pairs(pairs, texts), f"{path}/classes-0")
+    # Up to three documents have all been compared with each other.
+    crowded = shared.where("size > 3")
     for attempt in count(1):
         compared = spark.read.parquet(f"{path}/pairs/*")
-        pairs = stored(dealt_pairs(distinct, classes, attempt).join(compared, ["node", "to"], "left_anti"), f"pairs/{attempt}")
+        pairs = stored(dealt_pairs(crowded, classes, attempt).join(compared, ["node", "to"], "left_anti"), f"pairs/{attempt}")
         links = stored(linked_pairs(pairs, texts), f"links/{attempt}")
         found = links.count()
         if found:
@@ -387,7 +390,7 @@ def duplicate_classes(docs: DataFrame) -> DataFrame:
         if found * WORTHWHILE <= pairs.count():
             break
     compared = spark.read.parquet(f"{path}/pairs/*")
-    pairs = stored(remaining_pairs(distinct, classes, path).join(compared, ["node", "to"], "left_anti"), "remaining")
+    pairs = stored(remaining_pairs(distinct, crowded, classes, path).join(compared, ["node", "to"], "left_anti"), "remaining")
     classes = connected(classes.union(linked_pairs(pairs, texts)), f"{path}/classes")
     classes = classes.select(F.col("node").alias("copy_of"), F.col("to").alias("class"))
     known = sketched.select("doc_id", "digest").join(copies, "digest").join(classes, "copy_of", "left")
