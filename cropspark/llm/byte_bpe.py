@@ -41,8 +41,8 @@ from cropspark.sources.tables import read_table
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 
-#: Encoded words and pieces that a worker remembers (about 40 MB); as many from before may be kept beside them.
-CACHE_SIZE = 200_000
+#: Encoded words and pieces that a worker remembers (about 60 MB); as many from before may be kept beside them.
+CACHE_SIZE = 300_000
 #: Pairs of neighbouring tokens whose compatibility is remembered.
 KNOWN_PAIRS = 500_000
 #: Longer ones are rare and not remembered, so the caches stay small.
