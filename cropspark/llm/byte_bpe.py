@@ -202,16 +202,19 @@ def read_rank_file(tokenizer_dir: str | None = None, name: str = RANKS_FILE) ->
         return file.read()
 
 
-def _with_binary(df: DataFrame, source: str, target: str, convert: Callable[[object], list[bytes]]) -> DataFrame:
-    """``df`` with ``target`` (binary) computed from ``source`` batch by batch."""
-    kept = df.drop(target) if target != source else df
+def _with_binary(df: DataFrame, source: str, targets: list[str], convert: Callable[[pa.Array], list[list[bytes]]]) -> DataFrame:
+    """``df`` with the ``targets`` (binary) computed from ``source`` batch by batch."""
+    kept = df.drop(*[target for target in targets if target != source])
+    schema = StructType([*kept.schema.fields])
+    for target in targets:
+        schema.add(target, BinaryType())
 
     def batches(given: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in given:
-            made = pa.array(convert(batch.column(batch.schema.get_field_index(source))), pa.binary())
-            yield pa.RecordBatch.from_arrays([*batch.columns, made], [*batch.schema.names, target])
+            made = [pa.array(column, pa.binary()) for column in convert(batch.column(batch.schema.get_field_index(source)))]
+            yield pa.RecordBatch.from_arrays([*batch.columns, *made], [*batch.schema.names, *targets])
 
-    return kept.mapInArrow(batches, StructType([*kept.schema.fields]).add(target, BinaryType()))
+    return kept.mapInArrow(batches, schema)
 
 
 def encode_texts(docs: DataFrame, rank_file: bytes, text_col: str = "text", pattern: str = SPLIT_PATTERN) -> DataFrame:
@@ -219,9 +222,9 @@ def encode_texts(docs: DataFrame, rank_file: bytes, text_col: str = "text", patt
 
     def convert(texts):
         encode = _codec(rank_file, pattern).encode
-        return [encode(text.as_py()) for text in texts]
+        return [[encode(text.as_py()) for text in texts]]
 
-    return _with_binary(docs, text_col, "tokens", convert)
+    return _with_binary(docs, text_col, ["tokens"], convert)
 
 
 def decode_tokens(encoded: DataFrame, rank_file: bytes) -> DataFrame:
@@ -229,9 +232,20 @@ def decode_tokens(encoded: DataFrame, rank_file: bytes) -> DataFrame:
 
     def convert(tokens):
         decode = _codec(rank_file, SPLIT_PATTERN).decode
-        return [decode(value.as_py()) for value in tokens]
+        return [[decode(value.as_py()) for value in tokens]]
 
-    return _with_binary(encoded, "tokens", "decoded", convert)
+    return _with_binary(encoded, "tokens", ["decoded"], convert)
+
+
+def round_trip(docs: DataFrame, rank_file: bytes) -> DataFrame:
+    """``docs`` with each text's ``tokens`` and their bytes, ``decoded``, by one Python worker a task instead of two."""
+
+    def convert(texts):
+        codec = _codec(rank_file, SPLIT_PATTERN)
+        tokens = [codec.encode(text.as_py()) for text in texts]
+        return [tokens, [codec.decode(value) for value in tokens]]
+
+    return _with_binary(docs, "text", ["tokens", "decoded"], convert)
 
 
 def token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -241,8 +255,7 @@ def token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     rank_file = read_rank_file()
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    encoded = encode_texts(docs, rank_file).drop("text")
-    return decode_tokens(encoded, rank_file).select(
+    return round_trip(docs, rank_file).select(
         "doc_id",
         (F.octet_length("tokens") / 4).cast("long").alias("n_tokens"),
         F.sha2("tokens", 256).alias("ids_sha256"),
