@@ -6,15 +6,16 @@ shared again among the others.
 
 Selection: every source's documents stand in a fixed pseudo-random order, end to end,
 as one stream of words. The mix takes the stream up to the source's target, from its
-start again where the target is larger than the source. So taken words equal the
-targets exactly; the one document at which a source's budget ends is cut after its
-last budgeted word.
+start again where the target is larger than the source. Documents are never cut: the one
+at which a source's budget ends is taken whole or left out, whichever comes nearer to the
+target.
 
 Shards: a source's taken words are cut into blocks. A tree splits the blocks among the
 output shards: at each node a multivariate hypergeometric draw decides how many of each
 source's blocks go left, exactly as if all blocks had been shuffled and dealt, so every
 shard is a fair sample of the mix and no block is used twice. Within a source a keyed
 permutation says which blocks those are, and documents are shuffled inside their shard.
+A document belongs to the block in which it begins.
 
 The driver holds one number for each source and shard; a shard has ``SHARD_WORDS``
 words, about half a gigabyte of text. Documents themselves are only ever grouped in
@@ -134,26 +135,44 @@ def plan_mix(sized: DataFrame, weights: tuple[float, ...] = WEIGHTS, shard_words
     return MixPlan(sources, starts, buckets, split_blocks(blocks, max(1, round(sum(targets) / shard_words))))
 
 
+def permuted(places: np.ndarray, count: int, key: int) -> np.ndarray:
+    """Where a keyed pseudo-random permutation of 0 to ``count`` - 1 puts each place.
+
+    A Feistel network permutes the next power of four; places that leave the range go
+    through it again until they are back. No table of all places is needed.
+    """
+    half = max(1, (int(count - 1).bit_length() + 1) // 2)
+    mask = np.uint64((1 << half) - 1)
+    keys = np.random.default_rng([SEED, key]).integers(1, 1 << 62, 6, np.uint64)
+    out, open_places = places.astype(np.uint64), np.arange(len(places))
+    while len(open_places):
+        left, right = out[open_places] >> np.uint64(half), out[open_places] & mask
+        for round_key in keys:
+            mixed = (right + round_key) * np.uint64(0x9E3779B97F4A7C15)
+            left, right = right, left ^ ((mixed ^ mixed >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9) >> np.uint64(32) & mask)
+        out[open_places] = left << np.uint64(half) | right
+        open_places = open_places[out[open_places] >= count]
+    return out.astype(np.int64)
+
+
 def _shard_finder(shard_ends: np.ndarray):
     """A function from a source's number and a word's place in the mix to the shard that gets its block."""
     blocks = np.maximum(shard_ends[:, -1], 1)
-    # A step without a common divisor with the number of blocks visits each block once.
-    steps = [next(step for step in range(int(n * 0.618) + 1, 2 * int(n) + 2) if np.gcd(step, n) == 1) for n in blocks]
 
     @F.pandas_udf("int")
     def shard(source: pd.Series, word: pd.Series) -> pd.Series:
         found = np.zeros(len(source), np.int32)
         for number in source.unique():
             rows = (source == number).to_numpy()
-            places = word[rows].to_numpy() // BLOCK_WORDS * steps[number] % blocks[number]
-            found[rows] = np.searchsorted(shard_ends[number], places, side="right")
+            places = np.minimum(word[rows].to_numpy() // BLOCK_WORDS, blocks[number] - 1)
+            found[rows] = np.searchsorted(shard_ends[number], permuted(places, int(blocks[number]), int(number)), side="right")
         return pd.Series(found)
 
     return shard
 
 
 def mix(sized: DataFrame, plan: MixPlan) -> DataFrame:
-    """``sized`` with source_size, target, taken, and ``parts``: (words, shard) of each pass that takes the document."""
+    """``sized`` with source_size, target, taken, and ``parts``: the shard of each pass that takes the document."""
     added = ["source_size", "target", "taken", "parts"]
     given = sized.drop(*added)
     docs = _with_source(given.withColumn("__bucket", _bucket(plan.buckets)), plan.sources)
@@ -165,12 +184,12 @@ def mix(sized: DataFrame, plan: MixPlan) -> DataFrame:
     parts = []
     for number in range(MAX_PASSES):
         start = F.col("__start") + F.col("source_size") * number
-        words = F.greatest(F.lit(0), F.least("size", F.round("target").cast("long") - start))
         docs = docs.withColumn(f"__shard_{number}", find_shard("__source", start))
-        parts.append(F.struct(words.alias("words"), F.col(f"__shard_{number}").alias("shard")))
-    docs = docs.withColumn("parts", F.filter(F.array(*parts), lambda part: part["words"] > 0))
-    taken = F.aggregate("parts", F.lit(0).cast("long"), lambda total, part: total + part["words"])
-    return docs.withColumn("taken", taken).select(*given.columns, *added)
+        # Taking a document is nearer to the target than leaving it when its middle lies before the target.
+        wanted = (F.col("size") > 0) & (start + F.col("size") / 2 <= F.col("target"))
+        parts.append(F.when(wanted, F.col(f"__shard_{number}")))
+    docs = docs.withColumn("parts", F.array_compact(F.array(*parts)))
+    return docs.withColumn("taken", F.size("parts") * F.col("size")).select(*given.columns, *added)
 
 
 def count_words(docs: DataFrame) -> DataFrame:
@@ -187,18 +206,13 @@ def mixed_texts(docs: DataFrame) -> DataFrame:
     """
     plan = plan_mix(count_words(docs))
     packed = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), F.struct("*").alias("__row"))
-    taken = mix(packed, plan).select("size", "__row", F.posexplode("parts").alias("__pass", "__part"))
+    taken = mix(packed, plan).select("__row", F.posexplode("parts").alias("__pass", "__shard"))
     order = F.xxhash64("__row.doc_id", "__pass", F.lit(SEED + 2))
-    dealt = taken.withColumn("__order", order).repartition("__part.shard", F.pmod("__order", F.lit(SLICES)))
-    words = F.regexp_extract_all("__row.text", F.lit(rf"[\x20\x09-\x0D]*{WORD}"), F.lit(0))
-    beginning = F.array_join(F.slice(words, 1, F.col("__part.words").cast("int")), "")
-    text = F.when(F.col("__part.words") < F.col("size"), beginning).otherwise(F.col("__row.text"))
-    rows = dealt.sortWithinPartitions("__part.shard", "__order")
-    return rows.select(*(text.alias(c) if c == "text" else F.col("__row")[c].alias(c) for c in docs.columns))
+    dealt = taken.withColumn("__order", order).repartition("__shard", F.pmod("__order", F.lit(SLICES)))
+    return dealt.sortWithinPartitions("__shard", "__order").select("__row.*")
 
 
 def document_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every document, how many of its words the mix takes, and into which shards."""
     sized = count_words(read_table(spark, tables_dir, "documents"))
-    shards = F.transform("parts", lambda part: part["shard"]).alias("shards")
-    return mix(sized, plan_mix(sized)).select("doc_id", "size", "source_size", "target", "taken", shards)
+    return mix(sized, plan_mix(sized)).select("doc_id", "size", "source_size", "target", "taken", F.col("parts").alias("shards"))

@@ -37,7 +37,8 @@ ASSIGNED_VALUE_CHARS = 6
 ACCESS_KEY = r"AKIA[A-Z0-9]{16,}"
 HEXADECIMAL = r"[0-9a-f]{24,}"
 #: Runs of characters that encoded keys consist of.
-KEY_LIKE = r"[A-Za-z0-9+/_=-]{20,}"
+KEY_CHARACTER = "[A-Za-z0-9+/_=-]"
+KEY_LIKE = KEY_CHARACTER + "{20,}"
 
 #: Kinds in the order in which spans that start together are listed.
 KINDS = ["assign", "access", "hex", "random"]
@@ -57,36 +58,49 @@ LOG_STEP, LEAST_LOG = 0.05, -60.0
 
 REPLACEMENT = "[secret]"
 
+#: Positions are summed up in chunks of so many matches.
+CHUNK = 256
 
-def _starts(text: Column, pattern: str, matches: Column) -> Column:
-    """The first positions of a pattern's matches, from the lengths of what lies between them."""
-    between = F.split(text, pattern, -1)
-    lengths = F.zip_with(
-        F.slice(between, 1, F.size(matches)),
-        matches,
-        lambda gap, match: F.struct(F.length(gap).alias("gap"), F.length(match).alias("match")),
-    )
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<int>").alias("starts"))
-    return F.aggregate(
-        lengths,
-        start,
-        lambda state, x: F.struct(
-            (state["at"] + x["gap"] + x["match"]).alias("at"),
-            F.array_append(state["starts"], state["at"] + x["gap"]).alias("starts"),
+#: Private-use characters: one stands for key characters inside an assignment, the other for the first where a text has it.
+COVERED, OTHER = "\ue000", "\ue001"
+
+
+def _running_sums(values: Column) -> Column:
+    """Sums of the first 1, 2, ... values, chunk by chunk, so that no long array is copied for each value."""
+
+    def sums(part: Column) -> Column:
+        none = F.array().cast("array<int>")
+        return F.aggregate(part, none, lambda done, x: F.array_append(done, x + F.coalesce(F.try_element_at(done, F.lit(-1)), F.lit(0))))
+
+    starts = F.sequence(F.lit(1), F.greatest(F.size(values), F.lit(1)), F.lit(CHUNK))
+    chunks = F.transform(starts, lambda start: sums(F.slice(values, start, CHUNK)))
+    return _let(
+        chunks,
+        lambda chunks: F.flatten(
+            F.zip_with(
+                chunks,
+                sums(F.transform(chunks, lambda chunk: F.coalesce(F.try_element_at(chunk, F.lit(-1)), F.lit(0)))),
+                lambda chunk, end: F.transform(chunk, lambda x: x + end - F.element_at(chunk, -1)),
+            )
         ),
-        lambda state: state["starts"],
     )
 
 
+def _ends(text: Column, pattern: str, matches: Column) -> Column:
+    """Where a pattern's matches end, from the lengths of what lies between them."""
+    gaps = F.slice(F.split(text, pattern, -1), 1, F.size(matches))
+    return _let(F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match)), _running_sums)
+
+
 def _located(text: Column, pattern: str, matches: Column, passes: Column, kind: str) -> Column:
     """Spans of the matches whose flag in ``passes`` is true."""
     spans = F.zip_with(
-        _starts(text, pattern, matches),
+        _ends(text, pattern, matches),
         F.arrays_zip(matches.alias("match"), passes.alias("passes")),
-        lambda start, found: F.struct(
-            start.alias("start"),
+        lambda end, found: F.struct(
+            (end - F.length(found["match"])).alias("start"),
             F.lit(KINDS.index(kind)).alias("order"),
-            (start + F.length(found["match"])).alias("end"),
+            end.alias("end"),
             found["passes"].alias("passes"),
         ),
     )
@@ -209,6 +223,13 @@ def _drawn(token: Column, limits: dict[int, float]) -> Column:
     return F.when(_mixed(token), randomness_log_p(token) > limit).otherwise(False)
 
 
+def _written(text: Column, pattern: str, matches: Column, passes: Column, change) -> Column:
+    """``text`` with ``change`` applied to every match whose flag in ``passes`` is true."""
+    new = F.zip_with(matches, passes, lambda match, ok: F.when(ok, change(match)).otherwise(match))
+    pieces = F.zip_with(F.split(text, pattern, -1), new, lambda gap, match: F.array(gap, F.coalesce(match, F.lit(""))))
+    return F.when(F.exists(passes, lambda ok: ok), F.array_join(F.flatten(pieces), "")).otherwise(text)
+
+
 def _passing(text: Column, limits: dict[int, float]) -> dict[str, Column]:
     """By kind, a flag for each match of its pattern: whether it is a secret."""
     found = {kind: F.col(f"__found_{kind}") for kind in KINDS}
@@ -233,13 +254,26 @@ def find_secrets(docs: DataFrame, limits: dict[int, float]) -> DataFrame:
     found = docs.drop("secrets").withColumns(
         {f"__found_{kind}": F.regexp_extract_all(text, F.lit(pattern), F.lit(0)) for kind, pattern in PATTERNS.items()}
     )
-    found = found.withColumns({f"__passes_{kind}": flags for kind, flags in _passing(text, limits).items()})
-    spans = {kind: _located(text, PATTERNS[kind], F.col(f"__found_{kind}"), F.col(f"__passes_{kind}"), kind) for kind in KINDS}
-    found = found.withColumns({"__base": F.concat(spans["assign"], spans["access"], spans["hex"]), "__drawn": spans["random"]})
-    apart = F.filter(
-        "__drawn", lambda d: ~F.exists("__base", lambda b: (b["start"] < d["end"]) & (d["start"] < b["end"]))
+    passing = _passing(text, limits)
+    found = found.withColumns({f"__passes_{kind}": passing[kind] for kind in KINDS[:3]})
+    # Known formats other than assignments lie inside one key-like string. Assignments can reach over several, so their
+    # key characters are covered in a text of the same length, whose key-like strings then show what an assignment touches.
+    plain = F.translate(text, COVERED, OTHER)
+    covered = _written(
+        plain, ASSIGNED, F.col("__found_assign"), F.col("__passes_assign"), lambda match: F.regexp_replace(match, KEY_CHARACTER, COVERED)
     )
-    return found.select(*docs.drop("secrets").columns, F.array_sort(F.concat("__base", apart)).alias("secrets"))
+    touched = F.regexp_extract_all(covered, F.lit(KEY_LIKE.replace("[", f"[{COVERED}")), F.lit(0))
+    found = found.withColumn("__touched", F.when(F.size("__found_random") > 0, touched).otherwise(F.array().cast("array<string>")))
+    apart = F.zip_with(
+        "__found_random",
+        "__touched",
+        lambda token, seen: F.when(F.contains(seen, F.lit(COVERED)) | token.rlike(HEXADECIMAL) | token.rlike(ACCESS_KEY), False).otherwise(
+            _drawn(token, limits)
+        ),
+    )
+    found = found.withColumn("__passes_random", apart)
+    spans = {kind: _located(text, PATTERNS[kind], F.col(f"__found_{kind}"), F.col(f"__passes_{kind}"), kind) for kind in KINDS}
+    return found.select(*docs.drop("secrets").columns, F.array_sort(F.concat(*spans.values())).alias("secrets"))
 
 
 def redact(docs: DataFrame, limits: dict[int, float]) -> DataFrame:
@@ -249,11 +283,8 @@ def redact(docs: DataFrame, limits: dict[int, float]) -> DataFrame:
         text = F.coalesce("text", F.lit(""))
         found = docs.withColumn(f"__found_{kind}", F.regexp_extract_all(text, F.lit(PATTERNS[kind]), F.lit(0)))
         found = found.withColumn(f"__passes_{kind}", _passing(text, limits)[kind])
-        written = F.zip_with(f"__found_{kind}", f"__passes_{kind}", lambda match, ok: F.when(ok, REPLACEMENT).otherwise(match))
-        between = F.split(text, PATTERNS[kind], -1)
-        joined = F.array_join(F.flatten(F.zip_with(between, written, lambda gap, new: F.array(gap, F.coalesce(new, F.lit(""))))), "")
-        changed = F.when(F.exists(f"__passes_{kind}", lambda ok: ok), joined).otherwise(F.col("text"))
-        docs = found.withColumn("text", changed).select(*columns)
+        changed = _written(text, PATTERNS[kind], F.col(f"__found_{kind}"), F.col(f"__passes_{kind}"), lambda _: F.lit(REPLACEMENT))
+        docs = found.withColumn("text", F.when(F.col("text").isNotNull(), changed)).select(*columns)
     return docs
 
 

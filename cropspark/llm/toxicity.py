@@ -65,20 +65,28 @@ HOMOGLYPHS = {
 }
 
 
-def _folding() -> dict[int, str]:
-    table = {}
-    for code in range(0x250):
-        plain = unicodedata.normalize("NFKD", chr(code))[0]
-        table[code] = plain if plain.isalpha() else " "
-    return table | {ord(sign): letter for sign, letter in (LEET | HOMOGLYPHS).items()}
+class _Folding(dict):
+    """What ``str.translate`` writes for each character; worked out when it is first met."""
 
+    def __missing__(self, code: int) -> str:
+        sign = chr(code)
+        plain, category = unicodedata.normalize("NFKD", sign)[0], unicodedata.category(sign)
+        if plain.isascii() and plain.isalpha():
+            self[code] = plain.lower()
+        elif sign.isalpha():
+            self[code] = plain if code < 0x250 else sign
+        else:
+            # Marks belong to their letter, invisible signs to their word; everything else ends a word.
+            self[code] = "" if category == "Cf" or 0x300 <= code < 0x370 else sign if category[0] == "M" else " "
+        return self[code]
 
-FOLDING = _folding()
+
+FOLDING = _Folding({ord(sign): letter for sign, letter in (LEET | HOMOGLYPHS).items()})
 
 
 def fold(text: str | None) -> str:
     """The text's words in plain small letters, each between two blanks."""
-    return f" {' '.join((text or '').lower().translate(FOLDING).split())} "
+    return f" {' '.join(unicodedata.normalize('NFC', text or '').lower().translate(FOLDING).split())} "
 
 
 @dataclass(frozen=True)

@@ -15,7 +15,7 @@ rows leave its task. Pivots are at most ``PIVOTS`` different vectors among the
 vectors of similar length, as embeddings are.
 
 Defined cases: vectors that are null, empty, zero, hold a null or non-finite number or
-have another length than the pivots take no part, neither as query nor as candidate.
+have another than the most frequent length take no part, neither as query nor as candidate.
 A query is never its own neighbour; equal scores rank by id. With fewer candidates than
 ``neighbours`` all are returned. An empty table or query set gives an empty result. Other
 columns do not matter.
@@ -126,10 +126,12 @@ def _search(batches: Iterator[pa.RecordBatch], pivots: np.ndarray, neighbours: i
 
 def nearest(queries: DataFrame, vectors: DataFrame, neighbours: int = NEIGHBOURS) -> DataFrame:
     """query_id, rank, vec_id and score of each query's nearest vectors; both tables as ``usable`` returns them."""
+    lengths = vectors.groupBy(F.size("embedding").alias("width")).count().orderBy(F.desc("count"), "width").first()
+    width = lengths.width if lengths else 1
+    vectors = vectors.where(F.size("embedding") == width)
     sample = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(PIVOT_SAMPLE).collect()
-    width = len(sample[0].embedding) if sample else 1
     # A vector that many rows share is one pivot.
-    distinct = dict.fromkeys(tuple(row.embedding) for row in sample if len(row.embedding) == width)
+    distinct = dict.fromkeys(tuple(row.embedding) for row in sample)
     pivots = np.array(list(distinct)[:PIVOTS]).reshape(-1, width)
 
     def packed(rows: DataFrame, size: int, most_copies: int | None) -> tuple[DataFrame, int]:
