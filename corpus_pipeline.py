@@ -11,6 +11,11 @@
 Every stage but the last returns the columns of ``documents``, with ``n_chars`` brought
 up to date where texts changed. Each stage's result is stored before the next one
 reads it, so a lost executor costs at most one stage, and no text is processed twice.
+
+Defined cases: null and empty texts fail the quality rules; very long texts go through
+whole. Of equal documents the one with the smallest id stays. An empty table gives an
+empty result with the same columns. Columns of other names, also such as stages use
+themselves, are carried along unchanged.
 """
 
 from __future__ import annotations
@@ -29,7 +34,7 @@ def _with_lengths(docs: DataFrame) -> DataFrame:
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     model = quality_rules.fit(docs, quality_rules.trusted_ids(spark, tables_dir))
-    return quality_rules.judge(docs, model).where("kept").select(*docs.columns)
+    return quality_rules.keep_good(docs, model)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
