@@ -81,7 +81,7 @@ class ByteBpe:
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
         self.token_bytes = {rank: token for token, rank in self.ranks.items()}
         self._find_pieces = regex.compile(pattern).findall
-        self._compatible: dict[tuple[int, int], bool] = {}
+        self._compatible: dict[tuple[int, int], bool]
         self._halves: dict[int, tuple[int, int] | None] = {}
         self._shorter: dict[int, int | None] = {}
         self._automaton = ahocorasick.Automaton()
@@ -97,7 +97,12 @@ class ByteBpe:
             prefixes = (self.ranks.get(token[:n]) for n in range(len(token) - 1, 0, -1))
             self._shorter[rank] = next((p for p in prefixes if p in self._halves), None)
         self._automaton.make_automaton()
+        self.forget()
+
+    def forget(self) -> None:
+        """Give up the memory of remembered words and pairs."""
         self._units = _Remembered(self._encode_unit)
+        self._compatible = {}
 
     def _last_merge(self, token: bytes, rank: int) -> tuple[int, int] | None:
         """The two tokens whose merge completes ``token``; null where merging never makes it."""
@@ -202,8 +207,14 @@ def read_rank_file(tokenizer_dir: str | None = None, name: str = RANKS_FILE) ->
         return file.read()
 
 
-def _with_binary(df: DataFrame, source: str, targets: list[str], convert: Callable[[pa.Array], list[list[bytes]]]) -> DataFrame:
-    """``df`` with the ``targets`` (binary) computed from ``source`` batch by batch."""
+def _with_binary(
+    df: DataFrame,
+    source: str,
+    targets: list[str],
+    convert: Callable[[pa.Array], list[list[bytes]]],
+    finish: Callable[[], None] = lambda: None,
+) -> DataFrame:
+    """``df`` with the ``targets`` (binary) computed from ``source`` batch by batch; ``finish`` runs at the end of each task."""
     kept = df.drop(*[target for target in targets if target != source])
     schema = StructType([*kept.schema.fields])
     for target in targets:
@@ -213,18 +224,22 @@ def _with_binary(df: DataFrame, source: str, targets: list[str], convert: Callab
         for batch in given:
             made = [pa.array(column, pa.binary()) for column in convert(batch.column(batch.schema.get_field_index(source)))]
             yield pa.RecordBatch.from_arrays([*batch.columns, *made], [*batch.schema.names, *targets])
+        finish()
 
     return kept.mapInArrow(batches, schema)
 
 
 def encode_texts(docs: DataFrame, rank_file: bytes, text_col: str = "text", pattern: str = SPLIT_PATTERN) -> DataFrame:
-    """``docs`` with each text's tokens in a binary column ``tokens``."""
+    """``docs`` with each text's tokens in a binary column ``tokens``.
+
+    Python workers outlive their tasks, so each task gives its memory back to the jobs that follow.
+    """
 
     def convert(texts):
         encode = _codec(rank_file, pattern).encode
         return [[encode(text.as_py()) for text in texts]]
 
-    return _with_binary(docs, text_col, ["tokens"], convert)
+    return _with_binary(docs, text_col, ["tokens"], convert, lambda: _codec(rank_file, pattern).forget())
 
 
 def decode_tokens(encoded: DataFrame, rank_file: bytes) -> DataFrame:
