@@ -30,13 +30,13 @@ def grants_table(spark: SparkSession, grants: Mapping[str, Sequence[str]] = ROLE
     return spark.createDataFrame(rows, "role string, permission string")
 
 
-def access_decisions(
+def decided_requests(
     spark: SparkSession,
     requests: DataFrame,
     users: DataFrame,
     grants: Mapping[str, Sequence[str]] = ROLE_PERMISSIONS,
 ) -> DataFrame:
-    """Whether each request's user holds the requested permission at request time.
+    """``requests`` with their user's ``role`` and ``revoked_at``, and whether they are ``allowed``.
 
     Users are matched exactly on user_id; a revoked user is denied from the
     revocation time on. Roles and permissions compare exactly. The grants table
@@ -49,12 +49,45 @@ def access_decisions(
     joined = requests.join(u, "user_id", "left").join(granted, ["role", "permission"], "left")
     active = F.col("revoked_at").isNull() | (F.col("revoked_at") > F.col("requested_at"))
     allowed = F.coalesce(F.col("granted"), F.lit(False)) & active
-    return joined.select(
-        "request_id",
+    return joined.withColumn("allowed", F.coalesce(allowed, F.lit(False))).drop("granted")
+
+
+def access_decisions(
+    spark: SparkSession,
+    requests: DataFrame,
+    users: DataFrame,
+    grants: Mapping[str, Sequence[str]] = ROLE_PERMISSIONS,
+) -> DataFrame:
+    """Whether each request's user holds the requested permission at request time."""
+    return decided_requests(spark, requests, users, grants).select("request_id", "user_id", "permission", "role", "allowed")
+
+
+def access_review(
+    spark: SparkSession,
+    requests: DataFrame,
+    users: DataFrame,
+    grants: Mapping[str, Sequence[str]] = ROLE_PERMISSIONS,
+) -> DataFrame:
+    """What each user asked for, got and never used, so that unneeded rights can be withdrawn.
+
+    Requests are counted per user before users without any are added. Users whom only the
+    requests name have no role; requests that name nobody form one row.
+    """
+    asked = decided_requests(spark, requests, users, grants).groupBy("user_id").agg(
+        F.count_if("allowed").alias("allowed_requests"),
+        F.count_if(~F.col("allowed")).alias("denied_requests"),
+        F.count_if(F.col("requested_at") >= F.col("revoked_at")).alias("after_revocation"),
+        F.collect_set(F.when(F.col("allowed"), F.col("permission"))).alias("used"),
+    )
+    none = F.array().cast("array<string>")
+    held = F.coalesce(*[F.when(F.col("role") == role, F.array(*map(F.lit, perms))) for role, perms in grants.items()], none)
+    counts = ("allowed_requests", "denied_requests", "after_revocation")
+    return users.select("user_id", "role", "revoked_at").join(asked, "user_id", "full").select(
         "user_id",
-        "permission",
         "role",
-        F.coalesce(allowed, F.lit(False)).alias("allowed"),
+        "revoked_at",
+        *[F.coalesce(c, F.lit(0).cast("long")).alias(c) for c in counts],
+        F.array_sort(F.array_except(held, F.coalesce("used", none))).alias("unused_permissions"),
     )
 
 

@@ -113,6 +113,29 @@ LEFT JOIN g ON g.role = u.role AND g.permission = r.permission
 """
 
 
+def run_access_review(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Allowed, refused and late requests of every user, and the permissions they never used."""
+    return governance.access_review(spark, read_table(spark, base_dir, "access_requests"), users(spark, base_dir))
+
+
+ACCESS_REVIEW_SQL = f"""
+WITH g(role, permissions) AS (VALUES
+  ('admin', ['admin', 'delete', 'export', 'read', 'write']), ('data_scientist', ['export', 'read', 'write']),
+  ('analyst', ['export', 'read']), ('viewer', ['read'])),
+d AS ({ACCESS_DECISIONS_SQL}),
+a AS (
+  SELECT d.user_id, COUNT(*) FILTER (allowed) AS allowed_requests, COUNT(*) FILTER (NOT allowed) AS denied_requests,
+         COUNT(*) FILTER (r.requested_at >= u.revoked_at) AS after_revocation,
+         list(DISTINCT d.permission) FILTER (allowed) AS used
+  FROM d JOIN access_requests r USING (request_id) LEFT JOIN app_users u ON d.user_id = u.user_id GROUP BY d.user_id)
+SELECT COALESCE(u.user_id, a.user_id) AS user_id, u.role, timezone('UTC', u.revoked_at) AS revoked_at,
+       COALESCE(allowed_requests, 0) AS allowed_requests, COALESCE(denied_requests, 0) AS denied_requests,
+       COALESCE(after_revocation, 0) AS after_revocation,
+       list_filter(COALESCE(permissions, []), lambda p: NOT list_contains(COALESCE(used, []), p)) AS unused_permissions
+FROM app_users u FULL JOIN a ON u.user_id = a.user_id LEFT JOIN g ON g.role = u.role
+"""
+
+
 def audit_log(spark: SparkSession, base_dir: str, path: str) -> DataFrame:
     governance.append_audit(spark, read_table(spark, base_dir, "access_requests"), path)
     return spark.read.parquet(path).select(
