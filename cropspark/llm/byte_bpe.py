@@ -23,6 +23,7 @@ are replaced.
 from __future__ import annotations
 
 import base64
+import gc
 import os
 import struct
 from collections.abc import Callable, Iterator
@@ -36,6 +37,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructType
 
+from cropspark.llm.batches import limit_batches
 from cropspark.sources.tables import read_table
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -226,9 +228,16 @@ def _with_binary(
             yield pa.RecordBatch.from_arrays([*batch.columns, *made], [*batch.schema.names, *targets])
         finish()
 
+    limit_batches(df.sparkSession)
     return kept.mapInArrow(batches, schema)
 
 
+def _forget_codecs() -> None:
+    _codec.cache_clear()
+    # What a codec remembers refers back to it.
+    gc.collect()
+
+
 def encode_texts(docs: DataFrame, rank_file: bytes, text_col: str = "text", pattern: str = SPLIT_PATTERN) -> DataFrame:
     """``docs`` with each text's tokens in a binary column ``tokens``.
 
@@ -239,7 +248,7 @@ def encode_texts(docs: DataFrame, rank_file: bytes, text_col: str = "text", patt
         encode = _codec(rank_file, pattern).encode
         return [[encode(text.as_py()) for text in texts]]
 
-    return _with_binary(docs, text_col, ["tokens"], convert, lambda: _codec(rank_file, pattern).forget())
+    return _with_binary(docs, text_col, ["tokens"], convert, _forget_codecs)
 
 
 def decode_tokens(encoded: DataFrame, rank_file: bytes) -> DataFrame:

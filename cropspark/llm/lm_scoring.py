@@ -37,7 +37,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from cropspark.llm.batches import slices
+from cropspark.llm.batches import limit_batches, slices
 from cropspark.session import work_dir
 from cropspark.sources.tables import read_table
 
@@ -144,6 +144,7 @@ def _by_hash(rows: DataFrame, name: str) -> tuple[np.ndarray, np.ndarray]:
 def count_corpus(docs: DataFrame, common: int = COMMON) -> CorpusCounts:
     """Counts over every text; the driver gets at most ``common`` words and ``FREQUENT`` pairs."""
     spark, stored = docs.sparkSession, work_dir(docs.sparkSession, "word-counts")
+    limit_batches(spark)
     texts = docs.select("text")
     counted = texts.mapInArrow(_word_counts, "word long, count long").groupBy("word").agg(F.sum("count").alias("count"))
     counted.write.parquet(stored)

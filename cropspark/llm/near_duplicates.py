@@ -50,7 +50,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cropspark.llm.batches import slices
+from cropspark.llm.batches import limit_batches, slices
 from cropspark.session import work_dir
 from cropspark.sources.tables import read_table
 
@@ -362,6 +362,7 @@ def linked_pairs(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 def duplicate_classes(docs: DataFrame) -> DataFrame:
     """doc_id and class_id of every document; class_id is the smallest doc_id of its class."""
     spark, path = docs.sparkSession, work_dir(docs.sparkSession, "near-duplicates")
+    limit_batches(spark)
     texts = docs.select("doc_id", "text").where("text is not null")
     texts.mapInArrow(_sketch_rows, SKETCHED).write.parquet(f"{path}/sketches")
     sketched = spark.read.parquet(f"{path}/sketches")
