@@ -299,8 +299,6 @@ def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     found = find_secrets(docs, dismissal_limits(docs)).select("doc_id", "secrets")
     base = F.filter("secrets", lambda s: s["order"] < KINDS.index("random"))
-    counts = [
-        F.size(F.filter("secrets", lambda s, order=order: s["order"] == order)).cast("long").alias(f"n_{kind}")
-        for order, kind in enumerate(KINDS[:3])
-    ]
+    kinds = F.transform(base, lambda s: s["order"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, order))).cast("long").alias(f"n_{kind}") for order, kind in enumerate(KINDS[:3])]
     return found.select("doc_id", *counts, F.sha2(_listed(base), 256).alias("base_sha256"), _listed(F.col("secrets")).alias("spans"))
