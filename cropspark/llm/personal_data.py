@@ -245,8 +245,6 @@ def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = find_personal_data(docs, learn_field(docs)).withColumn("base", F.filter("spans", lambda s: s["by_pattern"]))
     names = F.array(*map(F.lit, KINDS))
     listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", names[s["kind"]], s["start"], s["end"])), ",")
-    counts = [
-        F.size(F.filter("base", lambda s, number=number: s["kind"] == number)).cast("long").alias(f"n_{kind}")
-        for number, kind in enumerate(KINDS)
-    ]
+    kinds = F.transform("base", lambda s: s["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, number))).cast("long").alias(f"n_{kind}") for number, kind in enumerate(KINDS)]
     return found.select("doc_id", *counts, F.sha2(listed("base"), 256).alias("base_sha256"), listed("spans").alias("spans"))
