@@ -8,9 +8,8 @@ trusted model, divided by their number, so that long and short documents compare
 Every document is then held against one fixed threshold; nothing is drawn at
 random, so a rerun keeps the same documents.
 
-The corpus model counts every document. The trusted model is fitted on at most
-``TRUSTED_DOCUMENTS`` documents (those with the smallest hashes of their ids),
-which bounds what is broadcast. One in ``HELD_OUT`` of them is left out of the model
+The corpus model counts every document, the trusted model every trusted one. One in
+``HELD_OUT`` trusted documents, by the hash of its id, is left out of the trusted model
 and sets the threshold: ``SPREADS`` standard deviations below their mean score, so a
 document is rejected only if it is far stranger than trusted text is.
 
@@ -37,7 +36,6 @@ from cropspark.llm.batches import limit_batches, slices
 from cropspark.sources.tables import read_table
 
 FEATURES = 1 << 16
-TRUSTED_DOCUMENTS = 20_000
 HELD_OUT = 4
 SPREADS = 5.0
 
@@ -122,10 +120,9 @@ def _scores(batches: Iterator[pa.RecordBatch], model: QualityModel) -> Iterator[
 def fit(docs: DataFrame, trusted_ids: DataFrame) -> QualityModel:
     """Count both models over ``docs`` (doc_id, text); ``trusted_ids`` has the doc_id of trusted ones."""
     limit_batches(docs.sparkSession)
-    chosen = trusted_ids.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRUSTED_DOCUMENTS)
-    chosen = chosen.withColumn("held_out", F.pmod(F.xxhash64("doc_id"), F.lit(HELD_OUT)) == 0)
-    # Bounded by TRUSTED_DOCUMENTS rows of a number and a flag each.
-    flagged = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id", "left")
+    trusted = trusted_ids.select("doc_id").distinct().withColumn("held_out", F.pmod(F.xxhash64("doc_id"), F.lit(HELD_OUT)) == 0)
+    # Spark sends the ids to the texts where they are few, and shuffles both where they are not.
+    flagged = docs.select("doc_id", "text").join(trusted, "doc_id", "left")
     counted = (
         flagged.select("text", ~F.col("held_out"))
         .mapInArrow(_count_features, "feature long, corpus long, trusted long")
