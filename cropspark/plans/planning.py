@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -70,28 +75,38 @@ def candidate_crops(crop: DataFrame, vocab: fx.Vocabularies) -> list[tuple[int,
     return [(place, name, expected[name]) for place, name in enumerate(vocab.crops) if name in expected]
 
 
+def _best_in_turn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of neighbouring rows (_id, place, predicted_yield, attainment) of one field, the best."""
+    for batch in batches:
+        keys = batch.column(0)
+        begins = pc.fill_null(pc.not_equal(keys[1:], keys[: max(len(keys) - 1, 0)]), True)
+        fields = np.concatenate([np.zeros(min(len(keys), 1), int), np.cumsum(begins.to_numpy(zero_copy_only=False))])
+        place, attainment = (batch.column(name).to_numpy(zero_copy_only=False) for name in ("place", "attainment"))
+        order = np.lexsort((place, -attainment, fields))
+        yield batch.take(pa.array(order[np.unique(fields[order], return_index=True)[1]]))
+
+
 def recommend_crops(model: PipelineModel, fields: DataFrame, crop: DataFrame, vocab: fx.Vocabularies) -> DataFrame:
     """For each field the crop whose predicted yield is highest, measured by what that crop normally yields.
 
     Every field is scored with every candidate in place of its own crop. A field's candidates
-    stay in one task, which passes on only the best of them.
+    follow each other in one task, which passes on only the best of them before anything is
+    sorted or shuffled.
     """
     schema = "array<struct<place: int, name: string, expected: double>>"
     crops = F.array(*[F.struct(*map(F.lit, candidate)) for candidate in candidate_crops(crop, vocab)]).cast(schema)
     fields = fields.withColumn("Crop", F.lit(None).cast("string"))
     fields = fields.where((F.col(AREA) > 0) & ~F.isnan(AREA) & fx.encodable(fields, vocab)).select("_id", *fx.FEATURES)
-    planted = fields.withColumn("_crop", F.explode(crops)).withColumn("Crop", F.col("_crop.name"))
+    planted = fields.select("*", F.posexplode(crops).alias("place", "_crop")).withColumn("Crop", F.col("_crop.name"))
     predicted = F.col("prediction") / F.col(AREA)
     scored = model.transform(planted).where(~F.isnan("prediction"))
-    choice = F.struct(
-        (predicted / F.col("_crop.expected")).alias("attainment"),
-        (-F.col("_crop.place")).alias("place"),
-        F.col("_crop.name").alias("recommended_crop"),
-        predicted.alias("predicted_yield"),
-        F.col("_crop.expected").alias("expected_yield"),
+    scored = scored.select("_id", "place", predicted.alias("predicted_yield"), (predicted / F.col("_crop.expected")).alias("attainment"))
+    leading = scored.mapInArrow(_best_in_turn, scored.schema)
+    choice = F.struct("attainment", (-F.col("place")).alias("place"), "predicted_yield")
+    best = leading.groupBy("_id").agg(F.max(choice).alias("best")).withColumn("_crop", crops[-F.col("best.place")])
+    return best.select(
+        "_id", F.col("_crop.name").alias("recommended_crop"), "best.predicted_yield", F.col("_crop.expected").alias("expected_yield"), "best.attainment"
     )
-    best = scored.groupBy("_id").agg(F.max(choice).alias("best"))
-    return best.select("_id", *[f"best.{c}" for c in ("recommended_crop", "predicted_yield", "expected_yield", "attainment")])
 
 
 def run_recommend_crops(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ import datetime as dt
 import json
 from decimal import Decimal
 
+import pyarrow as pa
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
@@ -97,6 +98,15 @@ def test_no_other_crop_attains_more(spark, small_dir):
     assert all(row.attainment == pytest.approx(best[key][0]) for key, row in found.items())
 
 
+def test_one_crop_of_each_field_goes_on():
+    """Also where a field's rows are dealt over two batches; of equal crops the first stays."""
+    columns = {"_id": ["a", "a", "a", "b", None, None], "place": [0, 1, 2, 0, 0, 1], "predicted_yield": [1.0, 2, 2, 3, 4, 5], "attainment": [1.0, 2, 2, 3, 4, 5]}
+    batch = pa.RecordBatch.from_pydict(columns)
+    first, second, empty = planning._best_in_turn([batch, batch.slice(2), batch.slice(6)])
+    assert first.column("place").to_pylist()[:2] == [1, 0] and second.column("place").to_pylist()[:2] == [2, 0]
+    assert empty.num_rows == 0
+
+
 def test_documents_are_loaded_once(spark, base, tmp_path):
     root, star, docs = str(tmp_path), Star.load(spark, base), read_table(spark, base, "crop_observations")
     loading.open_warehouse(star, root)
