@@ -24,18 +24,15 @@ def merge_changes(fact: DataFrame, changes: DataFrame, key: str = "yield_id", pa
 
     Rows that repeat a key are all updated or deleted alike. A key that only the log holds
     becomes a new row with nulls in the columns that the log lacks. The log is reduced to one
-    row a key first; where that is small, Spark sends it to the fact's tasks and the fact is
-    not shuffled.
+    row a key first. Each task looks its facts up in a hash table of its share of these rows,
+    so no task sorts facts or holds the whole log.
     """
     latest = changes.groupBy(key).agg(F.max_by(F.struct("op", *payload), "change_id").alias("_change"))
-    merged = fact.join(latest, key, "left").where("_change is null or _change.op <> 'D'")
+    merged = fact.join(latest.hint("shuffle_hash"), key, "full").where("_change is null or _change.op <> 'D'")
     changed = F.col("_change").isNotNull()
     updated = {c: F.when(changed, F.col(f"_change.{c}")).otherwise(F.col(c)).alias(c) for c in payload}
-    merged = merged.select(*[updated.get(c, F.col(c)) for c in fact.columns])
-    stored = fact.select(key).join(latest.select(key), key, "left_semi").distinct()
-    new = latest.where("_change.op <> 'D'").join(stored, key, "left_anti").select(key, *[f"_change.{c}" for c in payload])
-    types = dict(fact.dtypes)
-    return merged.union(new.select(*[(F.col(c) if c in new.columns else F.lit(None)).cast(types[c]).alias(c) for c in fact.columns]))
+    updated[key] = F.col(key).cast(dict(fact.dtypes)[key]).alias(key)
+    return merged.select(*[updated.get(c, F.col(c)) for c in fact.columns])
 
 
 def run_merge_yield_changes(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -54,6 +54,18 @@ def test_merge_takes_the_latest_change_of_repeated_rows(spark):
     )
 
 
+def test_merging_never_sorts_the_facts(spark, sf_dir):
+    tables = [read_table(spark, sf_dir, name) for name in ("fact_crop_yield", "yield_changes")]
+    bound = "spark.sql.autoBroadcastJoinThreshold"
+    given = spark.conf.get(bound)
+    spark.conf.set(bound, "-1")
+    try:
+        plan = maintenance.merge_changes(*tables)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(bound, given)
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_repair_accounts_for_every_row_and_is_stable(spark, base, tmp_path):
     star = Star.load(spark, base)
     repaired = maintenance.repair_star(spark, star, str(tmp_path / "one"))
