@@ -29,7 +29,7 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cropspark.llm.batches import limit_batches, slices
@@ -88,15 +88,22 @@ def hashed_ngrams(words: list[bytes]) -> np.ndarray:
 
 
 def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row for each feature that a task has seen: its number, count, and count in trusted documents."""
-    corpus, trusted = np.zeros(FEATURES, np.int64), np.zeros(FEATURES, np.int64)
+    """One row for each feature that a task has seen: its number and count."""
+    counts = np.zeros(FEATURES, np.int64)
     for batch in chain.from_iterable(slices(batch, 0, SLICE_BYTES) for batch in batches):
         texts = [hashed_ngrams((text.as_py() or "").encode().split()) for text in batch.column(0)]
-        corpus += np.bincount(np.concatenate(texts), minlength=FEATURES)
-        chosen = [ngrams for ngrams, trust in zip(texts, batch.column(1).to_pylist()) if trust]
-        trusted += np.bincount(np.concatenate([texts[0][:0], *chosen]), minlength=FEATURES)
-    seen = np.flatnonzero(corpus)
-    yield pa.RecordBatch.from_arrays([pa.array(x) for x in (seen, corpus[seen], trusted[seen])], ["feature", "corpus", "trusted"])
+        counts += np.bincount(np.concatenate(texts), minlength=FEATURES)
+    seen = np.flatnonzero(counts)
+    yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(counts[seen])], ["feature", "n"])
+
+
+def feature_counts(texts: DataFrame) -> np.ndarray:
+    """How often each feature occurs in a column of texts."""
+    counted = texts.mapInArrow(_count_features, "feature long, n long").groupBy("feature").agg(F.sum("n").alias("n"))
+    found = counted.toPandas()  # at most FEATURES rows
+    counts = np.zeros(FEATURES)
+    counts[found.feature] = found.n
+    return counts
 
 
 @dataclass(frozen=True)
@@ -117,27 +124,26 @@ def _scores(batches: Iterator[pa.RecordBatch], model: QualityModel) -> Iterator[
         yield pa.RecordBatch.from_arrays([pa.array(scores, pa.float64())], ["score"])
 
 
+def trusted_texts(docs: DataFrame, trusted: DataFrame, chosen: Column) -> DataFrame:
+    """The texts of the ``chosen`` rows of ``trusted`` (one row a doc_id).
+
+    Texts are looked up in a hash table of the ids instead of sorted, and the same way at any
+    size, so disk and memory grow in step with the documents.
+    """
+    return docs.select("doc_id", "text").join(trusted.where(chosen).hint("shuffle_hash"), "doc_id").select("text")
+
+
 def fit(docs: DataFrame, trusted_ids: DataFrame) -> QualityModel:
     """Count both models over ``docs`` (doc_id, text); ``trusted_ids`` has the doc_id of trusted ones."""
     limit_batches(docs.sparkSession)
     trusted = trusted_ids.select("doc_id").distinct().withColumn("held_out", F.pmod(F.xxhash64("doc_id"), F.lit(HELD_OUT)) == 0)
-    # Spark sends the ids to the texts where they are few, and shuffles both where they are not.
-    flagged = docs.select("doc_id", "text").join(trusted, "doc_id", "left")
-    counted = (
-        flagged.select("text", ~F.col("held_out"))
-        .mapInArrow(_count_features, "feature long, corpus long, trusted long")
-        .groupBy("feature")
-        .agg(F.sum("corpus").alias("corpus"), F.sum("trusted").alias("trusted"))
-        .toPandas()  # at most FEATURES rows
-    )
-    corpus, trusted = np.ones(FEATURES), np.ones(FEATURES)
-    corpus[counted.feature] += counted.corpus
-    trusted[counted.feature] += counted.trusted
-    if not counted.trusted.sum():
+    known = feature_counts(trusted_texts(docs, trusted, ~F.col("held_out")))
+    if not known.any():
         return QualityModel(np.zeros(FEATURES), -np.inf)
-    ratios = np.log(trusted / trusted.sum()) - np.log(corpus / corpus.sum())
+    known, corpus = known + 1, feature_counts(docs.select("text")) + 1
+    ratios = np.log(known / known.sum()) - np.log(corpus / corpus.sum())
     unlimited = QualityModel(ratios, -np.inf)
-    scores = flagged.where("held_out").select("text").mapInArrow(partial(_scores, model=unlimited), "score double")
+    scores = trusted_texts(docs, trusted, F.col("held_out")).mapInArrow(partial(_scores, model=unlimited), "score double")
     held_out, mean, spread = scores.agg(F.count("score"), F.mean("score"), F.stddev_pop("score")).first()
     # One score has no spread to set a threshold by.
     return QualityModel(ratios, -np.inf if held_out < 2 else mean - SPREADS * spread)
