@@ -6,22 +6,24 @@ hashes them in the order in which they stand in the text. Two texts share a sket
 only if they have the same passages in the same order, so sketches follow edit
 similarity, where plain MinHash sees only which passages occur.
 
-Texts that share a sketch are first compared with the smallest and the largest id among
-those that share it, so a group of a thousand copies costs two comparisons a member and
-sketch at most. Every comparison aligns the two word sequences in a band around the
+The smallest and the largest id among the texts that share a sketch are its ends. Each text
+is first compared with the end that it has most sketches in common with, so a group of a
+thousand copies costs one comparison a member. Every comparison aligns the two word sequences in a band around the
 diagonal and counts the words to insert, delete or replace. A pair is linked if at least
 ``MIN_SIMILARITY`` of the longer text stands unchanged. Linked documents form a class;
 exact copies are joined to it first, by a digest of their text, and cost no comparison.
 
 Where texts of several classes still share a sketch, they are dealt into small groups by
-chance and compared with one member of the first and one of the last class in their group.
-That is repeated for as long as it joins many of them, so a large group of texts that differ
-from its ends, but not from each other, costs each member a few comparisons as well.
+chance, whose ends are one member of the first and one of the last class in the group, and
+each text is again compared with one end. That is repeated for as long as it joins many of
+them, so a large group of texts that differ from its ends, but not from each other, costs
+each member a few comparisons as well.
 
 What is left are mostly texts with a common passage. Of these, every pair from different
 classes is looked at. Each text has a profile, its number of words in each of ``PROFILE`` hash
 buckets. Profiles that are further apart than the allowed changes can bring them rule a pair
-out for certain; all others are aligned. So each pair that shares a sketch ends up in one
+out for certain; all others are aligned. With that many buckets different words seldom meet
+in one, so few pairs are aligned that have too few words in common. So each pair that shares a sketch ends up in one
 class or is known not to be linked.
 
 Two texts with a share J of common k-mers share one sketch with a chance near J**2. With 72
@@ -47,6 +49,7 @@ from zlib import crc32
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,15 +65,15 @@ MIN_SIMILARITY = 0.8
 #: Marks for ids whose texts are compared (half a megabyte).
 ID_BUCKETS = 1 << 22
 
-#: Buckets of a text's profile, one byte each.
-PROFILE = 128
+#: Buckets of a text's profile, one byte each, and of the short form that is compared first.
+PROFILE, SHORT_PROFILE = 1 << 11, 1 << 7
 #: Members of a group whose profiles are compared in one go, and rows in one part of the shuffle.
-BLOCK, PART_ROWS = 1 << 10, 50_000
+BLOCK, PART_ROWS = 1 << 10, 25_000
 
 #: Members of the small groups that texts of several classes are dealt into.
 DEALT = 8
 #: Another round of small groups follows while at least one in so many comparisons joins two texts.
-WORTHWHILE = 8
+WORTHWHILE = 64
 
 #: Half width of the first band; wider ones follow only where it cannot decide.
 BAND = 16
@@ -132,23 +135,29 @@ def order_sketches(words: np.ndarray) -> np.ndarray:
 
 def profile(words: np.ndarray) -> bytes:
     """Words in each bucket, up to 255; cutting higher counts never sets two profiles further apart."""
-    return np.minimum(np.bincount(words % PROFILE, minlength=PROFILE), 255).astype(np.uint8).tobytes()
+    # Checksums of words that differ in a few letters only are related; mixed ones are not.
+    buckets = _mixed(words.astype(np.uint64)) % np.uint64(PROFILE)
+    return np.minimum(np.bincount(buckets.astype(np.int64), minlength=PROFILE), 255).astype(np.uint8).tobytes()
 
 
-SKETCHED = "doc_id long, digest binary, sketches array<long>, n_words long, profile binary"
+SKETCHED = "doc_id long, digest binary, sketches array<long>"
 
 
 def _sketch_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in chain.from_iterable(slices(batch, 1, SLICE) for batch in batches):
         texts = [value.as_py() for value in batch.column(1)]
         digests = pa.array([blake2b(text.encode(), digest_size=16).digest() for text in texts], pa.binary())
-        words = [word_numbers(text) for text in texts]
-        sketches = [order_sketches(numbers).view(np.int64) for numbers in words]
+        sketches = [order_sketches(word_numbers(text)).view(np.int64) for text in texts]
         offsets = pa.array(np.arange(0, len(texts) * SKETCHES + 1, SKETCHES), pa.int32())
         lists = pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(sketches)))
-        sizes, profiles = pa.array([len(numbers) for numbers in words], pa.int64()), pa.array(map(profile, words), pa.binary())
-        names = ["doc_id", "digest", "sketches", "n_words", "profile"]
-        yield pa.RecordBatch.from_arrays([batch.column(0), digests, lists, sizes, profiles], names)
+        yield pa.RecordBatch.from_arrays([batch.column(0), digests, lists], ["doc_id", "digest", "sketches"])
+
+
+def _profile_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in chain.from_iterable(slices(batch, 1, SLICE) for batch in batches):
+        words = [word_numbers(text.as_py()) for text in batch.column(1)]
+        sizes, profiles = pa.array(map(len, words), pa.int64()), pa.array(map(profile, words), pa.binary())
+        yield pa.RecordBatch.from_arrays([batch.column(0), sizes, profiles], ["doc_id", "n_words", "profile"])
 
 
 def aligned_distances(pairs: list[tuple[np.ndarray, np.ndarray]], band: int) -> np.ndarray:
@@ -233,33 +242,52 @@ def shared_sketches(sketched: DataFrame) -> DataFrame:
     return posted.join(groups.where("first < last"), "sketch")
 
 
-def candidate_pairs(shared: DataFrame) -> DataFrame:
-    """Pairs (node, to) of documents, each with the two ends of the groups that share a sketch with it."""
-    pairs = shared.select("doc_id", F.explode(F.array("first", "last")).alias("end")).where("doc_id <> end")
+def likeliest_pairs(ends: DataFrame) -> DataFrame:
+    """Pairs (node, to) of each doc_id with that ``end`` of its groups which comes most often."""
+    counted = ends.where("doc_id <> end").groupBy("doc_id", "end").agg((-F.count("*")).alias("rarity"))
+    pairs = counted.groupBy("doc_id").agg(F.min(F.struct("rarity", "end")).alias("best")).select("doc_id", "best.end")
     return pairs.select(F.greatest("doc_id", "end").alias("node"), F.least("doc_id", "end").alias("to")).distinct()
 
 
+def candidate_pairs(shared: DataFrame) -> DataFrame:
+    """Pairs (node, to) of documents, each with one end of the groups that share a sketch with it."""
+    return likeliest_pairs(shared.select("doc_id", F.explode(F.array("first", "last")).alias("end")))
+
+
 def _close_profiles(rows: pa.Table) -> pa.Table:
     """Pairs (node, to) of different classes whose profiles do not rule out a link, among members of the same two blocks."""
-    names = ("sketch", "low", "high", "block", "doc_id", "class_id", "n_words")
-    sketch, low, high, block, ids, classes, sizes = (rows[name].to_numpy() for name in names)
+    ids, classes, sizes = (rows[name].to_numpy() for name in ("doc_id", "class_id", "n_words"))
     profiles = np.frombuffer(b"".join(rows["profile"].to_pylist()), np.uint8).reshape(-1, PROFILE)
+    short = np.minimum(profiles.reshape(len(ids), -1, SHORT_PROFILE).sum(axis=1, dtype=np.int64), 255).astype(np.uint8)
+
+    def close(counts: np.ndarray, one: np.ndarray | int, other: np.ndarray) -> np.ndarray:
+        allowed = 2 * allowed_changes(np.maximum(sizes[one], sizes[other])) - np.abs(sizes[one] - sizes[other])
+        mine, theirs = counts[one], counts[other]
+        return (np.maximum(theirs, mine) - np.minimum(theirs, mine)).sum(axis=1, dtype=np.int64) <= allowed
+
+    places = rows["places"].combine_chunks()
+    owners, places = pc.list_parent_indices(places).to_numpy(), pc.list_flatten(places)
+    sketch, low, high, block = (places.field(name).to_numpy() for name in ("sketch", "low", "high", "block"))
     order = np.lexsort((block, high, low, sketch))
     new = np.any([np.diff(column[order]) != 0 for column in (sketch, low, high)], axis=0)
-    found = [(ids[:0], ids[:0])]
+    found = [np.zeros(0, np.int64)]
     for members in np.split(order, np.flatnonzero(new) + 1):
         one_block = low[members[0]] == high[members[0]]
         middle = np.count_nonzero(block[members] == low[members[0]])
-        for at, member in enumerate(members[:middle]):
-            others = members[at + 1 if one_block else middle :]
-            others = others[classes[others] != classes[member]]
-            allowed = 2 * allowed_changes(np.maximum(sizes[others], sizes[member])) - np.abs(sizes[others] - sizes[member])
-            mine, theirs = profiles[member], profiles[others]
-            apart = (np.maximum(theirs, mine) - np.minimum(theirs, mine)).sum(axis=1, dtype=np.int64)
-            close = ids[others[apart <= allowed]]
-            found.append((np.maximum(close, ids[member]), np.minimum(close, ids[member])))
-    pairs = np.unique(np.stack([np.concatenate(column) for column in zip(*found)]), axis=1)
-    return pa.table({"node": pairs[0], "to": pairs[1]})
+        texts = owners[members]
+        for at, text in enumerate(texts[:middle]):
+            others = texts[at + 1 if one_block else middle :]
+            others = others[classes[others] != classes[text]]
+            others = others[close(short, text, others)]
+            found.append(np.maximum(others, text) * len(ids) + np.minimum(others, text))
+    # Texts that share many sketches meet in many groups.
+    found = np.unique(np.concatenate(found))
+    one, other = np.divmod(found, len(ids))
+    step = CELLS // PROFILE
+    kept = [close(profiles, one[at : at + step], other[at : at + step]) for at in range(0, len(found), step)]
+    kept = np.concatenate([np.zeros(0, bool), *kept])
+    one, other = ids[one[kept]], ids[other[kept]]
+    return pa.table({"node": np.maximum(one, other), "to": np.minimum(one, other)})
 
 
 def _mixed_sketches(shared: DataFrame, classes: DataFrame) -> DataFrame:
@@ -272,7 +300,7 @@ def _mixed_sketches(shared: DataFrame, classes: DataFrame) -> DataFrame:
 
 
 def dealt_pairs(shared: DataFrame, classes: DataFrame, attempt: int) -> DataFrame:
-    """Pairs (node, to) of different classes, each with an end of a small group of texts that share a sketch.
+    """Pairs (node, to) of different classes, each text with one end of its small groups of texts that share a sketch.
 
     A text's group depends on its id and the ``attempt``, so texts that share many sketches
     meet the same ends in most of them.
@@ -283,22 +311,23 @@ def dealt_pairs(shared: DataFrame, classes: DataFrame, attempt: int) -> DataFram
         *[end(F.struct(F.col("class_id").alias("end_class"), F.col("doc_id").alias("end"))).alias(name) for name, end in (("first", F.min), ("last", F.max))]
     )
     ends = ends.where("first.end_class < last.end_class").select("sketch", "group", F.inline(F.array("first", "last")))
-    pairs = members.join(ends, ["sketch", "group"]).where("class_id <> end_class")
-    return pairs.select(F.greatest("doc_id", "end").alias("node"), F.least("doc_id", "end").alias("to")).distinct()
+    return likeliest_pairs(members.join(ends, ["sketch", "group"]).where("class_id <> end_class"))
 
 
-def remaining_pairs(sketched: DataFrame, shared: DataFrame, classes: DataFrame, path: str) -> DataFrame:
+def remaining_pairs(texts: DataFrame, shared: DataFrame, classes: DataFrame, path: str) -> DataFrame:
     """Pairs (node, to) that have one of the ``shared`` sketches in common, are in different ``classes`` and may be linked."""
     _mixed_sketches(shared, classes).withColumn("blocks", F.ceil(F.col("size") / BLOCK)).write.parquet(f"{path}/mixed")
-    members = sketched.sparkSession.read.parquet(f"{path}/mixed")
+    members = texts.sparkSession.read.parquet(f"{path}/mixed")
+    profiles = _only_likely(texts, members).mapInArrow(_profile_rows, "doc_id long, n_words long, profile binary")
     parts = 1 + (members.agg(F.sum("blocks")).first()[0] or 0) // PART_ROWS
     members = members.withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks"))
     members = members.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
     members = members.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-    members = members.join(sketched.select("doc_id", "n_words", "profile"), "doc_id")
     members = members.withColumn("part", F.pmod(F.xxhash64("sketch", "low", "high"), F.lit(parts)))
-    columns = ("part", "sketch", "low", "high", "block", "doc_id", "class_id", "n_words", "profile")
-    return members.select(*columns).groupBy("part").applyInArrow(_close_profiles, "node long, to long").distinct()
+    # A text's profile goes to each part once, however many of its sketches are there.
+    places = F.collect_list(F.struct("sketch", "low", "high", "block")).alias("places")
+    members = members.groupBy("part", "doc_id", "class_id").agg(places).join(profiles, "doc_id")
+    return members.groupBy("part").applyInArrow(_close_profiles, "node long, to long").distinct()
 
 
 def connected(links: DataFrame, path: str) -> DataFrame:
@@ -379,11 +408,9 @@ def duplicate_classes(docs: DataFrame) -> DataFrame:
     # Whoever shares a sketch is in these pairs, so no other texts are needed later.
     texts = store_texts(pairs, texts, f"{path}/texts")
     classes = connected(linked_pairs(pairs, texts), f"{path}/classes-0")
-    # Up to three documents have all been compared with each other.
-    crowded = shared.where("size > 3")
     for attempt in count(1):
         compared = spark.read.parquet(f"{path}/pairs/*")
-        pairs = stored(dealt_pairs(crowded, classes, attempt).join(compared, ["node", "to"], "left_anti"), f"pairs/{attempt}")
+        pairs = stored(dealt_pairs(shared, classes, attempt).join(compared, ["node", "to"], "left_anti"), f"pairs/{attempt}")
         links = stored(linked_pairs(pairs, texts), f"links/{attempt}")
         found = links.count()
         if found:
@@ -391,7 +418,7 @@ def duplicate_classes(docs: DataFrame) -> DataFrame:
         if found * WORTHWHILE <= pairs.count():
             break
     compared = spark.read.parquet(f"{path}/pairs/*")
-    pairs = stored(remaining_pairs(distinct, crowded, classes, path).join(compared, ["node", "to"], "left_anti"), "remaining")
+    pairs = stored(remaining_pairs(texts, shared, classes, path).join(compared, ["node", "to"], "left_anti"), "remaining")
     classes = connected(classes.union(linked_pairs(pairs, texts)), f"{path}/classes")
     classes = classes.select(F.col("node").alias("copy_of"), F.col("to").alias("class"))
     known = sketched.select("doc_id", "digest").join(copies, "digest").join(classes, "copy_of", "left")
